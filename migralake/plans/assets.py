@@ -19,6 +19,7 @@ from ..functions.text import pad_number
 from ..operators.lookup import lookup_default
 from ..operators.numbering import max_id, number_rows
 from ..sources.tables import SourceTables
+from ..sources.targets import TargetStore
 
 MONEY = "decimal(38,4)"
 LEDGER_COLUMNS = ["codigo_mov", "hash_sinc", "codigo_pat_mov", "empresa_mov", "tipo_mov", "data_mov",
@@ -297,6 +298,85 @@ def transfer_flows(src: SourceTables) -> DataFrame:
                  F.countDistinct("transfbemitemincorporacaoid").alias("n_assets")))
 
 
+# ---------------------------------------------------------------- loads
+
+# Completion flags of the asset parameters, set once the register has been derived
+# from the ledger: the account correlation is done and the chart of accounts is mapped.
+PARAMETER_FLAGS = ("correlacao_pcasp_ok", "correlacao_planocontas")
+LEDGER_TABLE = "asset_ledger"
+
+
+def write_ledger(store: TargetStore, ledger: DataFrame) -> DataFrame:
+    """Write the ledger with one versioned folder per movement-kind slice; return it read back."""
+    for key, kinds in SLICES.items():
+        store.replace_slice(LEDGER_TABLE, key, ledger.where(F.col("tipo_mov").isin(*kinds)))
+    return store.read_slices(LEDGER_TABLE, list(SLICES))
+
+
+def reload_ledger_slice(store: TargetStore, src: SourceTables, key: str) -> DataFrame:
+    """Rebuild one slice from the sources and swap it in; the other slices keep their ids.
+
+    New rows are numbered 1..n in load order after the largest id of the other
+    slices. The new slice is written to a new version before it becomes current, so
+    the ledger being read is never overwritten, and an empty slice replaces the old
+    one with an empty version.
+    """
+    if key not in SLICES:
+        raise ValueError(f"unknown ledger slice {key!r}; expected one of {sorted(SLICES)}")
+    others = [k for k in SLICES if k != key and store.exists(store.slice_name(LEDGER_TABLE, k))]
+    base = max_id(store.read_slices(LEDGER_TABLE, others), "codigo_mov") if others else 0
+    events = ledger_events(src, (key,))
+    numbered = number_rows(events, _load_order(events), "codigo_mov", start=base + 1)
+    store.replace_slice(LEDGER_TABLE, key, numbered.withColumn("hash_sinc", F.col("codigo_mov"))
+                        .select(*LEDGER_COLUMNS))
+    return store.read_slices(LEDGER_TABLE, list(SLICES))
+
+
+def apply_backfill(store: TargetStore, src: SourceTables) -> tuple[DataFrame, DataFrame]:
+    """Rewind the A slice and the register to the pre-transfer location and account."""
+    fix = backfill(src)
+    a_events = backfilled_ledger(src).where(F.col("tipo_mov") == "A")
+    store.replace_slice(LEDGER_TABLE, "A", a_events)
+    reg = (asset_register(src).drop("codigo_set_pat", "codigo_cpl_pat")
+           .join(fix.select("codigo_pat", "codigo_set_pat", "codigo_cpl_pat"), "codigo_pat", "left"))
+    register = store.replace("asset_register", reg.select(*REGISTER_COLUMNS))
+    return fix, register
+
+
+def apply_state(store: TargetStore, src: SourceTables) -> DataFrame:
+    """Fold the ledger into the register and set the parameter completion flags."""
+    state = current_state(src)
+    reg = (store.read("asset_register").drop("valatu_pat", "codigo_cpl_pat")
+           .join(state.select("codigo_pat", "valatu_pat", "codigo_cpl_pat", "dtlan_rev", "dtbai_pat",
+                              "codigo_bai_pat"), "codigo_pat", "left"))
+    store.replace("asset_register_state", reg)
+    flags = src.spark.createDataFrame([tuple("S" for _ in PARAMETER_FLAGS)],
+                                      ", ".join(f"{f} string" for f in PARAMETER_FLAGS))
+    store.replace("asset_parameters", flags)
+    return state
+
+
+def migrate_assets(store: TargetStore, src: SourceTables) -> dict[str, DataFrame]:
+    """Every fixed-asset job in order: register, events, ledger, backfill, state, resequence."""
+    out = {"asset_conditions": store.replace("asset_conditions", asset_conditions(src)),
+           "asset_groups": store.replace("asset_groups", asset_groups(src)),
+           "asset_locations": store.replace("asset_locations", asset_locations(src)),
+           "asset_register": store.replace("asset_register", asset_register(src).select(*REGISTER_COLUMNS)),
+           "revaluation_amount_rejects": store.replace("revaluation_amount_rejects", revaluation_rejects(src))}
+    out["asset_ledger"] = write_ledger(store, asset_ledger(src))
+    out["asset_origin_backfill"], out["asset_register"] = apply_backfill(store, src)
+    out["asset_current_state"] = apply_state(store, src)
+    out["asset_ledger_resequence"] = store.replace("asset_ledger_resequenced", resequenced_ledger(src))
+    return out
+
+
+def migration_summary(results: dict[str, DataFrame]) -> DataFrame:
+    """One row per written target with its row count (each count reads the written table)."""
+    spark = next(iter(results.values())).sparkSession
+    rows = [(name, df.count()) for name, df in results.items()]
+    return spark.createDataFrame(rows, "target string, rows long")
+
+
 # ---------------------------------------------------------------- queries
 
 def run_asset_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,11 +388,12 @@ def run_asset_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_asset_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return asset_locations(SourceTables(spark, source_dir))
+    return TargetStore(spark).replace("asset_locations", asset_locations(SourceTables(spark, source_dir)))
 
 
 def run_asset_register(spark: SparkSession, source_dir: str) -> DataFrame:
-    return asset_register(SourceTables(spark, source_dir)).select(*REGISTER_COLUMNS)
+    register = asset_register(SourceTables(spark, source_dir)).select(*REGISTER_COLUMNS)
+    return TargetStore(spark).replace("asset_register", register)
 
 
 def run_asset_acquisitions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,20 +413,34 @@ def run_revaluation_amount_rejects(spark: SparkSession, source_dir: str) -> Data
 
 
 def run_asset_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return asset_ledger(SourceTables(spark, source_dir))
+    return write_ledger(TargetStore(spark), asset_ledger(SourceTables(spark, source_dir))).select(*LEDGER_COLUMNS)
+
+
+def run_asset_ledger_slice_reload(spark: SparkSession, source_dir: str, kind: str = "R") -> DataFrame:
+    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    write_ledger(store, asset_ledger(src))
+    reloaded = reload_ledger_slice(store, src, kind)
+    return reloaded.select("codigo_mov", "tipo_mov", "codigo_pat_mov", "valor_mov")
 
 
 def run_asset_origin_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    return backfill(SourceTables(spark, source_dir))
+    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    store.replace("asset_register", asset_register(src).select(*REGISTER_COLUMNS))
+    write_ledger(store, asset_ledger(src))
+    return apply_backfill(store, src)[0]
 
 
 def run_asset_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_state(SourceTables(spark, source_dir)).select(*STATE_COLUMNS)
+    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    store.replace("asset_register", asset_register(src).select(*REGISTER_COLUMNS))
+    apply_backfill(store, src)
+    return apply_state(store, src).select(*STATE_COLUMNS)
 
 
 def run_asset_ledger_resequence(spark: SparkSession, source_dir: str) -> DataFrame:
-    return resequenced_ledger(SourceTables(spark, source_dir)).select(
-        "codigo_mov", "hash_sinc", "codigo_pat_mov", "tipo_mov", "data_mov")
+    resequenced = resequenced_ledger(SourceTables(spark, source_dir))
+    written = TargetStore(spark).replace("asset_ledger_resequenced", resequenced)
+    return written.select("codigo_mov", "hash_sinc", "codigo_pat_mov", "tipo_mov", "data_mov")
 
 
 def run_ledger_append_numbering(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -358,3 +453,7 @@ def run_book_value_by_account(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_asset_transfer_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     return transfer_flows(SourceTables(spark, source_dir))
+
+
+def run_asset_migration_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return migration_summary(migrate_assets(TargetStore(spark), SourceTables(spark, source_dir)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.amounts import safe_ratio
 from ..operators.merge import merge_accumulate
 from ..sources.tables import SourceTables
+from ..sources.targets import TargetStore
 from .catalog import catalog_crosswalk
 from .requests import distinct_lines
 from .tenders import bid_rounds, item_status, latest_tender, tender_item_details, tenders
@@ -176,7 +177,7 @@ def tender_modality_summary(src: SourceTables) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def run_awards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return awards(SourceTables(spark, source_dir)).select(*AWARD_COLUMNS)
+    return TargetStore(spark).replace("awards", awards(SourceTables(spark, source_dir)).select(*AWARD_COLUMNS))
 
 
 def run_award_allocations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,11 +185,18 @@ def run_award_allocations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_price_registry(spark: SparkSession, source_dir: str) -> DataFrame:
-    return price_registry(SourceTables(spark, source_dir))[1]
+    header, lines = price_registry(SourceTables(spark, source_dir))
+    store = TargetStore(spark)
+    store.replace("price_registry_headers", header)
+    store.replace("price_registry_history", lines)
+    return store.replace("price_registry_lines", lines)
 
 
 def run_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return amendments(SourceTables(spark, source_dir))
+    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    store.replace("award_allocations", amended_allocations(src))
+    amended = store.replace("amended_awards", amended_awards(src).select(*AWARD_COLUMNS))
+    return amended.select("numlic", "item", "codif", "qtdadt", "vaunadt", "vatoadt")
 
 
 def run_supplier_award_totals(spark: SparkSession, source_dir: str) -> DataFrame:

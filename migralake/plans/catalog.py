@@ -16,6 +16,7 @@ from ..functions.text import cut, hidden_flag, pad_number
 from ..operators.numbering import number_rows
 from ..operators.quarantine import first_failing_rule
 from ..sources.tables import SourceTables
+from ..sources.targets import TargetStore
 
 
 def group_code(path: Column) -> Column:
@@ -181,10 +182,24 @@ def material_rejects(src: SourceTables) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-# ---------------------------------------------------------------- queries
+# ---------------------------------------------------------------- loads and queries
+
+def load_catalog(src: SourceTables, store: TargetStore) -> DataFrame:
+    """Full reload of the group, subgroup and catalogue targets and the material quarantine.
+
+    Each target is replaced by a new version, so any number of reruns leaves the
+    same state; the catalogue is returned as read back from its target.
+    """
+    store.replace("material_groups", material_groups(src.hierarquia))
+    store.replace("material_subgroups", material_subgroups(src.hierarquia))
+    loaded = store.replace("material_catalog", catalog(src))
+    store.replace("material_quarantine", material_rejects(src))
+    return loaded
+
 
 def run_material_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    return material_groups(SourceTables(spark, source_dir).hierarquia)
+    groups = material_groups(SourceTables(spark, source_dir).hierarquia)
+    return TargetStore(spark).replace("material_groups", groups)
 
 
 def run_material_subgroups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,7 +207,13 @@ def run_material_subgroups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_material_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return catalog(SourceTables(spark, source_dir))
+    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    store.replace("material_quarantine", material_rejects(src))
+    return store.replace("material_catalog", catalog(src))
+
+
+def run_catalog_full_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_catalog(SourceTables(spark, source_dir), TargetStore(spark)).select("codreduz", "cadpro")
 
 
 def run_catalog_overflow_subgroups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,4 +229,6 @@ def run_material_code_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_material_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return material_rejects(SourceTables(spark, source_dir))
+    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    store.replace("material_catalog", catalog(src))
+    return store.replace("material_quarantine", material_rejects(src))

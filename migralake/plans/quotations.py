@@ -14,6 +14,7 @@ from ..functions.text import cut, pad_number, year_suffix
 from ..operators.numbering import number_rows
 from ..operators.quarantine import keep_unique
 from ..sources.tables import SourceTables
+from ..sources.targets import TargetStore
 from .catalog import catalog_crosswalk
 from .requests import distinct_lines
 
@@ -304,15 +305,24 @@ def material_demand_by_year(src: SourceTables) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def run_quote_headers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quote_headers(SourceTables(spark, source_dir))
+    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    good, rejects = quote_headers_split(src)
+    store.replace("quote_header_rejects", rejects)
+    loaded = store.replace("quote_headers", good.select(*HEADER_COLUMNS))
+    store.replace("quote_header_crosswalk", loaded.groupBy("ugid", "flg_cotacao", "id_ant")
+                  .agg(F.max("id_cadorc").alias("id_cadorc")))
+    return loaded
 
 
 def run_demand_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return demand_lines(SourceTables(spark, source_dir))
+    return TargetStore(spark).replace("demand_lines", demand_lines(SourceTables(spark, source_dir)))
 
 
 def run_quote_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quote_items(SourceTables(spark, source_dir))
+    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    items, rejects, _ = quote_items_split(src)
+    store.replace("quote_item_rejects", rejects)
+    return store.replace("quote_items", quote_items(src))
 
 
 def run_quote_supplier_totals(spark: SparkSession, source_dir: str) -> DataFrame:

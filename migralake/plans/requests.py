@@ -15,6 +15,7 @@ from ..functions.text import document_number
 from ..operators.numbering import number_rows
 from ..operators.quarantine import first_failing_rule
 from ..sources.tables import SourceTables
+from ..sources.targets import TargetStore
 
 LINE_KEY = ["itemcompraid", "itemcompraversao"]
 
@@ -96,7 +97,11 @@ def run_request_line_numbering(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def run_request_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return request_line_checks(SourceTables(spark, source_dir))
+    store = TargetStore(spark)
+    checks = store.replace("request_line_checks", request_line_checks(SourceTables(spark, source_dir)))
+    good = store.replace("request_lines", checks.where(F.col("good")))
+    rejects = store.replace("request_line_rejects", checks.where(~F.col("good")))
+    return good.unionByName(rejects)
 
 
 def run_document_numbers(spark: SparkSession, source_dir: str) -> DataFrame:

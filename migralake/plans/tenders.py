@@ -15,6 +15,7 @@ from ..functions.text import pad_number, year_suffix, yes_no
 from ..operators.merge import merge_insert_missing, merge_update
 from ..operators.quarantine import keep_unique
 from ..sources.tables import SourceTables
+from ..sources.targets import TargetStore
 from .quotations import demand_lines, quote_headers
 from .requests import distinct_lines
 
@@ -232,7 +233,7 @@ def tender_register(src: SourceTables, existing: DataFrame | None = None) -> Dat
 # ---------------------------------------------------------------- queries
 
 def run_tenders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tenders(SourceTables(spark, source_dir)).select(*TENDER_COLUMNS)
+    return TargetStore(spark).replace("tenders", tenders(SourceTables(spark, source_dir)).select(*TENDER_COLUMNS))
 
 
 def run_tender_counters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,7 +245,9 @@ def run_link_quotes_to_tenders(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def run_tender_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tender_items(SourceTables(spark, source_dir))
+    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    store.replace("tender_item_rejects", tender_items_split(src)[1])
+    return store.replace("tender_items", tender_items(src))
 
 
 def run_tender_lots(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,11 +255,17 @@ def run_tender_lots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_tender_item_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tender_item_details(SourceTables(spark, source_dir))
+    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    new = tender_items(src).select("numlic", "item", F.col("item").alias("item_cadprolic"),
+                                   "codreduz", "codccusto", "quan")
+    return store.insert_missing("tender_item_details", new, ["numlic", "item"]).select(*DETAIL_COLUMNS)
 
 
 def run_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return proposals(SourceTables(spark, source_dir))
+    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    good, rejects = proposals_split(src)
+    store.replace("proposal_rejects", rejects)
+    return store.replace("proposals", good)
 
 
 def run_tender_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,4 +285,5 @@ def run_final_bids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_tender_register(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tender_register(SourceTables(spark, source_dir))
+    new = latest_tender(SourceTables(spark, source_dir)).select(*REGISTER_COLUMNS)
+    return TargetStore(spark).insert_missing("tender_register", new, ["numlic"]).select(*REGISTER_COLUMNS)

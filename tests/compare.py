@@ -14,7 +14,9 @@ from migralake.sources.schemas import SOURCE_SCHEMAS
 def normalise(value):
     if isinstance(value, bool) or value is None:
         return value
-    if isinstance(value, (int, float, decimal.Decimal)):
+    if isinstance(value, float):
+        return float(f"{value:.9g}")
+    if isinstance(value, (int, decimal.Decimal)):
         f = float(value)
         return int(f) if f.is_integer() else round(f, 4)
     if isinstance(value, (datetime.date, str)):

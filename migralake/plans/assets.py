@@ -388,12 +388,12 @@ def run_asset_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_asset_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TargetStore(spark).replace("asset_locations", asset_locations(SourceTables(spark, source_dir)))
+    return TargetStore.for_source(spark, source_dir).replace("asset_locations", asset_locations(SourceTables(spark, source_dir)))
 
 
 def run_asset_register(spark: SparkSession, source_dir: str) -> DataFrame:
     register = asset_register(SourceTables(spark, source_dir)).select(*REGISTER_COLUMNS)
-    return TargetStore(spark).replace("asset_register", register)
+    return TargetStore.for_source(spark, source_dir).replace("asset_register", register)
 
 
 def run_asset_acquisitions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,25 +413,25 @@ def run_revaluation_amount_rejects(spark: SparkSession, source_dir: str) -> Data
 
 
 def run_asset_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return write_ledger(TargetStore(spark), asset_ledger(SourceTables(spark, source_dir))).select(*LEDGER_COLUMNS)
+    return write_ledger(TargetStore.for_source(spark, source_dir), asset_ledger(SourceTables(spark, source_dir))).select(*LEDGER_COLUMNS)
 
 
 def run_asset_ledger_slice_reload(spark: SparkSession, source_dir: str, kind: str = "R") -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
     write_ledger(store, asset_ledger(src))
     reloaded = reload_ledger_slice(store, src, kind)
     return reloaded.select("codigo_mov", "tipo_mov", "codigo_pat_mov", "valor_mov")
 
 
 def run_asset_origin_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
     store.replace("asset_register", asset_register(src).select(*REGISTER_COLUMNS))
     write_ledger(store, asset_ledger(src))
     return apply_backfill(store, src)[0]
 
 
 def run_asset_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
     store.replace("asset_register", asset_register(src).select(*REGISTER_COLUMNS))
     apply_backfill(store, src)
     return apply_state(store, src).select(*STATE_COLUMNS)
@@ -439,7 +439,7 @@ def run_asset_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_asset_ledger_resequence(spark: SparkSession, source_dir: str) -> DataFrame:
     resequenced = resequenced_ledger(SourceTables(spark, source_dir))
-    written = TargetStore(spark).replace("asset_ledger_resequenced", resequenced)
+    written = TargetStore.for_source(spark, source_dir).replace("asset_ledger_resequenced", resequenced)
     return written.select("codigo_mov", "hash_sinc", "codigo_pat_mov", "tipo_mov", "data_mov")
 
 
@@ -456,4 +456,4 @@ def run_asset_transfer_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_asset_migration_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    return migration_summary(migrate_assets(TargetStore(spark), SourceTables(spark, source_dir)))
+    return migration_summary(migrate_assets(TargetStore.for_source(spark, source_dir), SourceTables(spark, source_dir)))

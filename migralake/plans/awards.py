@@ -177,7 +177,7 @@ def tender_modality_summary(src: SourceTables) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def run_awards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TargetStore(spark).replace("awards", awards(SourceTables(spark, source_dir)).select(*AWARD_COLUMNS))
+    return TargetStore.for_source(spark, source_dir).replace("awards", awards(SourceTables(spark, source_dir)).select(*AWARD_COLUMNS))
 
 
 def run_award_allocations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,14 +186,14 @@ def run_award_allocations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_price_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     header, lines = price_registry(SourceTables(spark, source_dir))
-    store = TargetStore(spark)
+    store = TargetStore.for_source(spark, source_dir)
     store.replace("price_registry_headers", header)
     store.replace("price_registry_history", lines)
     return store.replace("price_registry_lines", lines)
 
 
 def run_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
     store.replace("award_allocations", amended_allocations(src))
     amended = store.replace("amended_awards", amended_awards(src).select(*AWARD_COLUMNS))
     return amended.select("numlic", "item", "codif", "qtdadt", "vaunadt", "vatoadt")

@@ -199,7 +199,7 @@ def load_catalog(src: SourceTables, store: TargetStore) -> DataFrame:
 
 def run_material_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = material_groups(SourceTables(spark, source_dir).hierarquia)
-    return TargetStore(spark).replace("material_groups", groups)
+    return TargetStore.for_source(spark, source_dir).replace("material_groups", groups)
 
 
 def run_material_subgroups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,13 +207,13 @@ def run_material_subgroups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_material_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
     store.replace("material_quarantine", material_rejects(src))
     return store.replace("material_catalog", catalog(src))
 
 
 def run_catalog_full_reload(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_catalog(SourceTables(spark, source_dir), TargetStore(spark)).select("codreduz", "cadpro")
+    return load_catalog(SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)).select("codreduz", "cadpro")
 
 
 def run_catalog_overflow_subgroups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,6 +229,6 @@ def run_material_code_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_material_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
     store.replace("material_catalog", catalog(src))
     return store.replace("material_quarantine", material_rejects(src))

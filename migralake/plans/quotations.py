@@ -305,7 +305,7 @@ def material_demand_by_year(src: SourceTables) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def run_quote_headers(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
     good, rejects = quote_headers_split(src)
     store.replace("quote_header_rejects", rejects)
     loaded = store.replace("quote_headers", good.select(*HEADER_COLUMNS))
@@ -315,11 +315,11 @@ def run_quote_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_demand_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TargetStore(spark).replace("demand_lines", demand_lines(SourceTables(spark, source_dir)))
+    return TargetStore.for_source(spark, source_dir).replace("demand_lines", demand_lines(SourceTables(spark, source_dir)))
 
 
 def run_quote_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
     items, rejects, _ = quote_items_split(src)
     store.replace("quote_item_rejects", rejects)
     return store.replace("quote_items", quote_items(src))

@@ -97,7 +97,7 @@ def run_request_line_numbering(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def run_request_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TargetStore(spark)
+    store = TargetStore.for_source(spark, source_dir)
     checks = store.replace("request_line_checks", request_line_checks(SourceTables(spark, source_dir)))
     good = store.replace("request_lines", checks.where(F.col("good")))
     rejects = store.replace("request_line_rejects", checks.where(~F.col("good")))

@@ -98,4 +98,5 @@ def run_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_procurement_migration_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    return migration_summary(migrate_procurement(TargetStore(spark), SourceTables(spark, source_dir)))
+    store = TargetStore.for_source(spark, source_dir)
+    return migration_summary(migrate_procurement(store, SourceTables(spark, source_dir)))

@@ -126,7 +126,7 @@ def tender_items_split(src: SourceTables) -> tuple[DataFrame, DataFrame, DataFra
                                  [F.col("item_dem").asc_nulls_first(), F.col("lotelic").asc_nulls_first(),
                                   F.col("codreduz").asc_nulls_first(), F.col("codccusto").asc_nulls_first(),
                                   F.col("quan").asc_nulls_first(), F.col("vaun").asc_nulls_first(),
-                                  F.col("vato").asc_nulls_first()], null_reason="null_key")
+                                  F.col("vato").asc_nulls_first()], null_reason=None)
         cols = ["numlic", "item", "lotelic", "item_dem", "codreduz", "codccusto", "quan", "vaun", "vato"]
         return good.select(*cols), dups, grouped
     return src.derived("tender_items", build)
@@ -176,7 +176,7 @@ def proposals_split(src: SourceTables) -> tuple[DataFrame, DataFrame]:
         good, dups = keep_unique(grouped, ["numlic", "itemp", "codif"],
                                  [F.col("vaun1").asc_nulls_first(), F.col("lotelic").asc_nulls_first(),
                                   F.col("quan1").asc_nulls_first(), F.col("vato1").asc_nulls_first()],
-                                 null_reason="null_key")
+                                 null_reason=None)
         return good.select(*PROPOSAL_COLUMNS), dups
     return src.derived("proposals", build)
 
@@ -233,7 +233,7 @@ def tender_register(src: SourceTables, existing: DataFrame | None = None) -> Dat
 # ---------------------------------------------------------------- queries
 
 def run_tenders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TargetStore(spark).replace("tenders", tenders(SourceTables(spark, source_dir)).select(*TENDER_COLUMNS))
+    return TargetStore.for_source(spark, source_dir).replace("tenders", tenders(SourceTables(spark, source_dir)).select(*TENDER_COLUMNS))
 
 
 def run_tender_counters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,7 +245,7 @@ def run_link_quotes_to_tenders(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def run_tender_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
     store.replace("tender_item_rejects", tender_items_split(src)[1])
     return store.replace("tender_items", tender_items(src))
 
@@ -255,14 +255,14 @@ def run_tender_lots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_tender_item_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
     new = tender_items(src).select("numlic", "item", F.col("item").alias("item_cadprolic"),
                                    "codreduz", "codccusto", "quan")
     return store.insert_missing("tender_item_details", new, ["numlic", "item"]).select(*DETAIL_COLUMNS)
 
 
 def run_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore(spark)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
     good, rejects = proposals_split(src)
     store.replace("proposal_rejects", rejects)
     return store.replace("proposals", good)
@@ -286,4 +286,4 @@ def run_final_bids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_tender_register(spark: SparkSession, source_dir: str) -> DataFrame:
     new = latest_tender(SourceTables(spark, source_dir)).select(*REGISTER_COLUMNS)
-    return TargetStore(spark).insert_missing("tender_register", new, ["numlic"]).select(*REGISTER_COLUMNS)
+    return TargetStore.for_source(spark, source_dir).insert_missing("tender_register", new, ["numlic"]).select(*REGISTER_COLUMNS)

@@ -49,6 +49,20 @@ class TargetStore:
         self.spark = spark
         self.root = (root or target_root(spark)).rstrip("/")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, source_dir: str) -> "TargetStore":
+        """The store of the migration of one source extract.
+
+        Targets built from different extracts live in separate folders under the
+        target root, so insert-only loads of one extract never see another's rows.
+        """
+        import hashlib
+
+        clean = source_dir.rstrip("/")
+        label = "".join(ch for ch in clean.rsplit("/", 1)[-1] if ch.isalnum() or ch in "._-") or "source"
+        digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
+        return cls(spark, f"{target_root(spark)}/{label}-{digest}")
+
     # -------------------------------------------------------------- versions
     def _log(self, name: str) -> str:
         return f"{self.root}/{name}/_log"

@@ -28,8 +28,27 @@ def round_half_up(col: Column, scale: int) -> Column:
     return F.round(col, scale)
 
 
+def rounded_ratio(total: Column, divisor: Column, scale: int) -> Column:
+    """``total / divisor`` rounded to ``scale`` places, halves away from zero, computed exactly.
+
+    Decimal division in Spark first rounds the quotient to a fixed scale (6 places
+    once precision runs out), so rounding that again can move a value such as
+    4733.9349999 up to 4733.94. Instead the rounded value is an integral
+    quotient: units = floor((2 |t| 10^scale + |d|) / (2 |d|)), where the floor is
+    taken exactly as (n - pmod(n, m)) / m. NULL when the divisor is 0 or NULL.
+    """
+    factor = 10 ** scale
+    t, d = F.abs(total), F.abs(divisor)
+    n = t * F.lit(2 * factor) + d
+    m = d * F.lit(2)
+    units = F.try_divide(n - F.pmod(n, m), m)
+    sign = F.when((total < 0) != (divisor < 0), F.lit(-1)).otherwise(F.lit(1))
+    value = (sign * units.cast("decimal(38,0)")) / F.lit(factor)
+    return F.when(divisor.isNotNull() & (divisor != F.lit(0)) & total.isNotNull(),
+                  value.cast(f"decimal(38,{max(scale, 4)})"))
+
+
 def safe_ratio(total: Column, divisor: Column, scale: int, default=None) -> Column:
-    """``round(total / divisor, scale)``; ``default`` when the divisor is 0 or NULL."""
+    """``round(total / divisor, scale)`` exactly; ``default`` when the divisor is 0 or NULL."""
     ok = divisor.isNotNull() & (divisor != F.lit(0))
-    value = F.round(F.try_divide(total, divisor), scale)
-    return F.when(ok, value).otherwise(F.lit(default))
+    return F.when(ok, rounded_ratio(total, divisor, scale)).otherwise(F.lit(default))

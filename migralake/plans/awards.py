@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.amounts import safe_ratio
+from ..functions.amounts import rounded_ratio, safe_ratio
 from ..operators.merge import merge_accumulate
 from ..sources.tables import SourceTables
 from ..sources.targets import TargetStore
@@ -112,7 +112,7 @@ def amended_awards(src: SourceTables) -> DataFrame:
         hit = F.coalesce(F.col("__amended"), F.lit(False))
         q = F.col("__q").cast("decimal(38,4)")
         v = F.col("__v").cast("decimal(38,4)")
-        price = F.when(q == 0, F.lit(None)).otherwise(F.round(F.try_divide(v, q), 4))
+        price = rounded_ratio(v, q, 4)
         return amended.select(
             *[c for c in base.columns if c not in ("qtdadt", "vaunadt", "vatoadt")],
             F.when(hit, q).otherwise(F.col("qtdadt")).cast("decimal(38,4)").alias("qtdadt"),

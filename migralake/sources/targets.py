@@ -14,7 +14,7 @@ and a reader holding the previous version keeps reading intact files.
 Tables split into slices (for example the asset ledger by movement kind) keep one
 such versioned folder per slice, so reloading a slice rewrites only that slice.
 
-The root is the ``migralake.target.dir`` setting of the session; without it, a
+The root is the ``spark.migralake.target.dir`` setting of the session; without it, a
 folder for this application under the shared checkpoint folder is used.
 """
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .session import checkpoint_dir
 
-TARGET_DIR_CONF = "migralake.target.dir"
+TARGET_DIR_CONF = "spark.migralake.target.dir"
 _LOG_SCHEMA = "stamp long, path string, rows long"
 
 

@@ -16,7 +16,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="migralake-tests-")
     session = build_session(master="local[*]", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-                                   "migralake.target.dir": f"{scratch}/targets"})
+                                   "spark.migralake.target.dir": f"{scratch}/targets"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

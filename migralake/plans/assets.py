@@ -306,6 +306,16 @@ PARAMETER_FLAGS = ("correlacao_pcasp_ok", "correlacao_planocontas")
 LEDGER_TABLE = "asset_ledger"
 
 
+def load_register(store: TargetStore, src: SourceTables) -> DataFrame:
+    """Write the register and let later jobs read the written copy."""
+    return src.pin("asset_register", store.replace("asset_register", asset_register(src).select(*REGISTER_COLUMNS)))
+
+
+def load_ledger(store: TargetStore, src: SourceTables) -> DataFrame:
+    """Write the numbered ledger by slice and let later jobs read the written copy."""
+    return src.pin("asset_ledger", write_ledger(store, asset_ledger(src)).select(*LEDGER_COLUMNS))
+
+
 def write_ledger(store: TargetStore, ledger: DataFrame) -> DataFrame:
     """Write the ledger with one versioned folder per movement-kind slice; return it read back."""
     for key, kinds in SLICES.items():
@@ -360,10 +370,10 @@ def migrate_assets(store: TargetStore, src: SourceTables) -> dict[str, DataFrame
     """Every fixed-asset job in order: register, events, ledger, backfill, state, resequence."""
     out = {"asset_conditions": store.replace("asset_conditions", asset_conditions(src)),
            "asset_groups": store.replace("asset_groups", asset_groups(src)),
-           "asset_locations": store.replace("asset_locations", asset_locations(src)),
-           "asset_register": store.replace("asset_register", asset_register(src).select(*REGISTER_COLUMNS)),
+           "asset_locations": src.pin("asset_locations", store.replace("asset_locations", asset_locations(src))),
            "revaluation_amount_rejects": store.replace("revaluation_amount_rejects", revaluation_rejects(src))}
-    out["asset_ledger"] = write_ledger(store, asset_ledger(src))
+    out["asset_register"] = load_register(store, src)
+    out["asset_ledger"] = load_ledger(store, src)
     out["asset_origin_backfill"], out["asset_register"] = apply_backfill(store, src)
     out["asset_current_state"] = apply_state(store, src)
     out["asset_ledger_resequence"] = store.replace("asset_ledger_resequenced", resequenced_ledger(src))
@@ -425,14 +435,15 @@ def run_asset_ledger_slice_reload(spark: SparkSession, source_dir: str, kind: st
 
 def run_asset_origin_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
-    store.replace("asset_register", asset_register(src).select(*REGISTER_COLUMNS))
-    write_ledger(store, asset_ledger(src))
+    load_register(store, src)
+    load_ledger(store, src)
     return apply_backfill(store, src)[0]
 
 
 def run_asset_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
-    store.replace("asset_register", asset_register(src).select(*REGISTER_COLUMNS))
+    load_register(store, src)
+    load_ledger(store, src)
     apply_backfill(store, src)
     return apply_state(store, src).select(*STATE_COLUMNS)
 

@@ -194,8 +194,9 @@ def run_price_registry(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
     src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
+    src.pin("awards", store.replace("awards", awards(src).select(*AWARD_COLUMNS)))
+    amended = src.pin("amended_awards", store.replace("amended_awards", amended_awards(src).select(*AWARD_COLUMNS)))
     store.replace("award_allocations", amended_allocations(src))
-    amended = store.replace("amended_awards", amended_awards(src).select(*AWARD_COLUMNS))
     return amended.select("numlic", "item", "codif", "qtdadt", "vaunadt", "vatoadt")
 
 

@@ -63,7 +63,7 @@ def migrate_procurement(store: TargetStore, src: SourceTables) -> dict[str, Data
     headers, header_rejects = quotations.quote_headers_split(src)
     out["quote_headers"] = store.replace("quote_headers", headers.select(*quotations.HEADER_COLUMNS))
     out["quote_header_rejects"] = store.replace("quote_header_rejects", header_rejects)
-    out["demand_lines"] = store.replace("demand_lines", quotations.demand_lines(src))
+    out["demand_lines"] = src.pin("demand_lines", store.replace("demand_lines", quotations.demand_lines(src)))
     items, item_rejects, _ = quotations.quote_items_split(src)
     out["quote_items"] = store.replace("quote_items", items)
     out["quote_item_rejects"] = store.replace("quote_item_rejects", item_rejects)
@@ -80,12 +80,12 @@ def migrate_procurement(store: TargetStore, src: SourceTables) -> dict[str, Data
     out["tender_sessions"] = store.replace("tender_sessions", tenders.tender_sessions(src))
     out["item_status"] = store.replace("item_status", tenders.item_status(src))
     out["bid_rounds"] = store.replace("bid_rounds", tenders.bid_rounds(src))
-    out["awards"] = store.replace("awards", awards.awards(src).select(*awards.AWARD_COLUMNS))
+    out["awards"] = src.pin("awards", store.replace("awards", awards.awards(src).select(*awards.AWARD_COLUMNS)))
     header, lines = awards.price_registry(src)
     out["price_registry_headers"] = store.replace("price_registry_headers", header)
     out["price_registry_lines"] = store.replace("price_registry_lines", lines)
-    out["amended_awards"] = store.replace("amended_awards",
-                                          awards.amended_awards(src).select(*awards.AWARD_COLUMNS))
+    out["amended_awards"] = src.pin("amended_awards", store.replace(
+        "amended_awards", awards.amended_awards(src).select(*awards.AWARD_COLUMNS)))
     out["award_allocations"] = store.replace("award_allocations", awards.amended_allocations(src))
     out["load_reconciliation"] = store.replace("load_reconciliation", load_reconciliation(src))
     return out

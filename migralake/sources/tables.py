@@ -56,6 +56,15 @@ class SourceTables:
             self._derived[key] = build()
         return self._derived[key]
 
+    def pin(self, key: str, value: object) -> object:
+        """Replace an intermediate result by its written copy.
+
+        Jobs that run after a target is loaded then read the loaded table instead of
+        recomputing the plan behind it, which also cuts the lineage at that point.
+        """
+        self._derived[key] = value
+        return value
+
 
 def open_sources(spark: SparkSession, root: str) -> SourceTables:
     return SourceTables(spark, root)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from .session import checkpoint_dir
 
 TARGET_DIR_CONF = "spark.migralake.target.dir"
-_LOG_SCHEMA = "stamp long, path string, rows long"
+_LOG_SCHEMA = "stamp long, path string"
 
 
 def target_root(spark: SparkSession) -> str:
@@ -48,6 +48,8 @@ class TargetStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or target_root(spark)).rstrip("/")
+        # Versions this store has written or looked up, so each log is read at most once.
+        self._current: dict[str, str | None] = {}
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "TargetStore":
@@ -69,12 +71,14 @@ class TargetStore:
 
     def current_path(self, name: str) -> str | None:
         """Folder of the latest committed version, or None when there is none."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log(name))
-            row = log.agg(F.max_by("path", "stamp").alias("path")).first()
-        except AnalysisException:
-            return None
-        return row["path"] if row is not None else None
+        if name not in self._current:
+            try:
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log(name))
+                row = log.agg(F.max_by("path", "stamp").alias("path")).first()
+            except AnalysisException:
+                row = None
+            self._current[name] = row["path"] if row is not None else None
+        return self._current[name]
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -101,11 +105,10 @@ class TargetStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        written = self.spark.read.schema(df.schema).parquet(path)
-        rows = written.count() if not partition_by else None
-        entry = self.spark.createDataFrame([(stamp, path, rows)], _LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(stamp, path)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log(name))
-        return written
+        self._current[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def insert_missing(self, name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert-only load: rows of ``df`` whose key is absent are added, others are left alone.

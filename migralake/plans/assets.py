@@ -359,11 +359,12 @@ def apply_state(store: TargetStore, src: SourceTables) -> DataFrame:
     reg = (store.read("asset_register").drop("valatu_pat", "codigo_cpl_pat")
            .join(state.select("codigo_pat", "valatu_pat", "codigo_cpl_pat", "dtlan_rev", "dtbai_pat",
                               "codigo_bai_pat"), "codigo_pat", "left"))
-    store.replace("asset_register_state", reg)
+    written = store.replace("asset_register_state", reg)
     flags = src.spark.createDataFrame([tuple("S" for _ in PARAMETER_FLAGS)],
                                       ", ".join(f"{f} string" for f in PARAMETER_FLAGS))
     store.replace("asset_parameters", flags)
-    return state
+    # The register holds one row per asset, so its written copy carries the state as loaded.
+    return written.select(*STATE_COLUMNS)
 
 
 def migrate_assets(store: TargetStore, src: SourceTables) -> dict[str, DataFrame]:

@@ -165,11 +165,15 @@ def code_lookup(src: SourceTables) -> DataFrame:
 QUARANTINE_REASONS = ("no_hierarchy", "no_description", "code_collision")
 
 
-def material_rejects(src: SourceTables) -> DataFrame:
-    """Materials the catalogue cannot load, with their first reason."""
+def material_rejects(src: SourceTables, loaded: DataFrame | None = None) -> DataFrame:
+    """Materials the catalogue cannot load, with their first reason.
+
+    ``loaded`` is the catalogue as written, when it has been; the collision flags are
+    then read from it instead of numbering the materials again.
+    """
     m = src.material.select("materialid", "materialhierarquiaid", "materialdescricao")
     h = src.hierarquia.select(F.col("hierarquiaid").alias("__h"))
-    cat = material_catalog(src).select(F.col("codreduz").alias("__c"), "colisao")
+    cat = (loaded if loaded is not None else material_catalog(src)).select(F.col("codreduz").alias("__c"), "colisao")
     tagged = (m.join(h, m["materialhierarquiaid"] == h["__h"], "left")
               .join(cat, m["materialid"] == cat["__c"], "left"))
     desc = F.col("materialdescricao")
@@ -193,7 +197,7 @@ def load_catalog(src: SourceTables, store: TargetStore) -> DataFrame:
     store.replace("material_groups", material_groups(src.hierarquia))
     store.replace("material_subgroups", material_subgroups(src.hierarquia))
     loaded = store.replace("material_catalog", catalog(src))
-    store.replace("material_quarantine", material_rejects(src))
+    store.replace("material_quarantine", material_rejects(src, loaded))
     return loaded
 
 
@@ -208,8 +212,9 @@ def run_material_subgroups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_material_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
-    store.replace("material_quarantine", material_rejects(src))
-    return store.replace("material_catalog", catalog(src))
+    loaded = store.replace("material_catalog", catalog(src))
+    store.replace("material_quarantine", material_rejects(src, loaded))
+    return loaded
 
 
 def run_catalog_full_reload(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -230,5 +235,5 @@ def run_material_code_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_material_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
-    store.replace("material_catalog", catalog(src))
-    return store.replace("material_quarantine", material_rejects(src))
+    loaded = store.replace("material_catalog", catalog(src))
+    return store.replace("material_quarantine", material_rejects(src, loaded))

@@ -19,11 +19,17 @@ from .assets import migration_summary
 
 
 def _count_row(target: str, offered: DataFrame, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """One reconciliation row from three global counts, computed as Spark aggregates."""
-    s = offered.agg(F.count(F.lit(1)).alias("source_rows"))
-    ld = loaded.agg(F.count(F.lit(1)).alias("loaded"))
-    q = quarantined.agg(F.count(F.lit(1)).alias("quarantined"))
-    row = s.crossJoin(ld).crossJoin(q)
+    """One reconciliation row from three global counts, computed as Spark aggregates.
+
+    Each input is reduced to a one-row partial count; the three rows are stacked and
+    summed, so no input is ever joined to another.
+    """
+    zero = F.lit(0).cast("long")
+    parts = [offered.agg(F.count(F.lit(1)).alias("source_rows"), zero.alias("loaded"), zero.alias("quarantined")),
+             loaded.agg(zero.alias("source_rows"), F.count(F.lit(1)).alias("loaded"), zero.alias("quarantined")),
+             quarantined.agg(zero.alias("source_rows"), zero.alias("loaded"), F.count(F.lit(1)).alias("quarantined"))]
+    row = parts[0].unionByName(parts[1]).unionByName(parts[2]).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("source_rows", "loaded", "quarantined")])
     rejected = F.col("source_rows") - F.col("loaded")
     return row.select(
         F.lit(target).alias("target"), F.col("source_rows"), F.col("loaded"), rejected.alias("rejected"),

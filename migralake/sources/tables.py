@@ -39,7 +39,12 @@ class SourceTables:
             if self._reader is not None:
                 df = self._reader(self.spark, name)
             elif self.root is not None:
-                df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+                # The declared schema spares a footer scan over every file of the table
+                # and fixes the column types the jobs are written against.
+                reader = self.spark.read
+                if name in schemas.SOURCE_SCHEMAS:
+                    reader = reader.schema(schemas.SOURCE_SCHEMAS[name])
+                df = reader.parquet(f"{self.root}/{name}.parquet")
             else:
                 raise KeyError(f"no source for table {name}")
             self._frames[name] = df

@@ -100,3 +100,18 @@ def test_flagged_winner_is_copied_not_the_lowest(spark):
     src = sources(spark, pedidocompra=pedido, itemcompra=lines, itemcompracotacao=offers)
     got = {(r["codif"], r["ganhou"], r["vlrganhou"]) for r in quotations.quote_offers(src).collect()}
     assert got == {(1, 2, D("10")), (2, 2, D("10"))}
+
+
+def test_load_reconciliation_balances(spark, data_root):
+    from migralake.plans import runs
+    from migralake.sources.tables import SourceTables
+
+    for folder in ("sf0.001", "odd"):
+        src = SourceTables(spark, f"{data_root}/{folder}")
+        rows = {r["target"]: r for r in runs.load_reconciliation(src).collect()}
+        assert set(rows) == {"quote_headers", "quote_items", "material_catalog", "request_lines"}
+        assert all(r["balanced"] for r in rows.values())
+        assert rows["request_lines"]["source_rows"] == src.itemcompra.count()
+        assert rows["material_catalog"]["source_rows"] == src.material.count()
+        for r in rows.values():
+            assert r["loaded"] + r["rejected"] == r["source_rows"] and r["rejected"] >= 0

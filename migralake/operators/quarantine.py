@@ -39,7 +39,15 @@ def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """Keep the first row per key by ``order``; the rest become rejects with ``reason``.
 
     Rows with a NULL key part are rejected with ``null_reason`` (kept when it is None).
-    Ranking is a window partitioned by the key, with ``WindowGroupLimit`` pruning.
+
+    The kept row is ``row_number() == 1`` over a window partitioned by the key, which
+    Spark plans with a partial group limit before the shuffle: each input partition
+    sends at most one row per key, so a key holding a large share of the rows never
+    lands whole in one task. Every other column is appended to ``order`` as a
+    tie-breaker, so the choice is the same each time the plan is evaluated. Rejects
+    are the input minus the kept rows (``exceptAll``, an aggregation over all columns
+    that collapses exact copies map-side), so exact copies of a kept row are rejected
+    and kept rows and rejects always add up to the input.
     """
     if null_reason is not None:
         has_null = F.lit(False)
@@ -50,8 +58,10 @@ def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     else:
         nulls = None
         cand = df
-    ranked = cand.withColumn("__rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    good = ranked.where(F.col("__rank") == 1).drop("__rank")
-    dups = ranked.where(F.col("__rank") > 1).drop("__rank").withColumn(REASON, F.lit(reason))
+    tiebreak = [F.col(c).asc_nulls_first() for c in cand.columns if c not in keys]
+    window = Window.partitionBy(*keys).orderBy(*order, *tiebreak)
+    good = (cand.withColumn("__rank", F.row_number().over(window))
+            .where(F.col("__rank") == 1).drop("__rank"))
+    dups = cand.exceptAll(good).withColumn(REASON, F.lit(reason))
     rejects = dups if nulls is None else nulls.unionByName(dups)
     return good, rejects

@@ -68,3 +68,20 @@ def test_quarantine_rules_and_uniqueness(spark):
     assert sorted((r["k"], r["v"]) for r in kept.collect()) == [(1, 3)]
     assert sorted(r["reason"] for r in dups.collect()) == ["duplicate_key", "null_key"]
     assert good.count() == kept.count() + dups.count()
+
+
+def test_keep_unique_with_a_hot_key_copies_and_ties(spark):
+    # Key 1 holds most rows, spread over many partitions; its best order value is tied
+    # between two different rows and the winner also has exact copies.
+    rows = [(1, i % 50 + 2, f"r{i}") for i in range(2000)]
+    rows += [(1, 1, "b"), (1, 1, "a"), (1, 1, "a"), (1, 1, "a"), (2, 7, "x"), (None, 0, "n")]
+    df = spark.createDataFrame(rows, "k int, v int, w string").repartition(16)
+    kept, dups = keep_unique(df, ["k"], [F.col("v").asc()], null_reason=None)
+    got = sorted(((r["k"], r["v"], r["w"]) for r in kept.collect()), key=str)
+    assert got == sorted([(1, 1, "a"), (2, 7, "x"), (None, 0, "n")], key=str)
+    rejected = dups.collect()
+    assert len(rejected) == len(rows) - 3
+    assert sum(1 for r in rejected if (r["k"], r["v"], r["w"]) == (1, 1, "a")) == 2
+    assert {r["reason"] for r in rejected} == {"duplicate_key"}
+    # The same rows are chosen however often the plan is evaluated.
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, kept.collect()), key=str)

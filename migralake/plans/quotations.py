@@ -7,7 +7,7 @@ quotation offers (``itemcompracotacao``) give supplier prices per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import cut, pad_number, year_suffix
@@ -181,15 +181,28 @@ def quote_supplier_totals(src: SourceTables) -> DataFrame:
 
 
 def quote_offers(src: SourceTables) -> DataFrame:
-    """Every offer with the flagged winner's supplier and price copied onto its line."""
+    """Every offer with the flagged winner's supplier and price copied onto its line.
+
+    The winner of each line is a grouped aggregate over the flagged offers (combined
+    map-side), joined back to all offers of the line; a line with a very large
+    number of offers is then split by adaptive skew-join handling instead of being
+    sorted in one task. With two flagged offers the larger (supplier, price) wins;
+    with none, the winner columns are NULL.
+    """
     offers = priced_offers(src)
     price = F.col("itemcompracotacaovalorunitario")
     qty = F.col("itemcompraquantidade")
-    line = Window.partitionBy("pedidocompraugid", "pedidocompracotacaoid", "itemcompraordem")
-    flagged = F.when(F.col("itemcompracotacaovencedora") == F.lit("S"),
-                     F.struct(F.col("itemcompracotacaofornecedorid").alias("s"), price.alias("p")))
-    winner = F.max(flagged).over(line)
-    return offers.select(
+    line = ["pedidocompraugid", "pedidocompracotacaoid", "itemcompraordem"]
+    winners = (offers.where(F.col("itemcompracotacaovencedora") == F.lit("S"))
+               .groupBy(*[F.col(k).alias(f"__w_{k}") for k in line])
+               .agg(F.max(F.struct(F.col("itemcompracotacaofornecedorid").alias("s"), price.alias("p")))
+                    .alias("__winner")))
+    cond = None
+    for k in line:
+        c = offers[k].eqNullSafe(winners[f"__w_{k}"])
+        cond = c if cond is None else cond & c
+    joined = offers.join(winners, cond, "left")
+    return joined.select(
         F.col("pedidocompraugid").alias("ugid"),
         F.col("pedidocompracotacaoid").alias("cotacaoid"),
         F.col("itemcompraordem").alias("item"),
@@ -199,8 +212,8 @@ def quote_offers(src: SourceTables) -> DataFrame:
         F.round(price * qty, 0).cast("decimal(38,4)").alias("vlrtot"),
         F.col("itemcompracotacaovencedora").alias("vencedor"),
         F.col("itemcompracotacaoempatada").alias("empatado"),
-        winner["s"].alias("ganhou"),
-        winner["p"].alias("vlrganhou"),
+        F.col("__winner.s").alias("ganhou"),
+        F.col("__winner.p").alias("vlrganhou"),
     )
 
 

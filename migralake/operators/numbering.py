@@ -4,8 +4,9 @@ An unpartitioned ``row_number()`` window moves every row into a single task, a
 window partitioned by a hot group key does the same to that group, and
 ``monotonically_increasing_id`` leaves gaps. ``number_rows`` instead:
 
-1. range-partitions the table on the full sort order (group keys, then order; the
-   sampler splits even a hot leading key, because the order ends in tie-breakers),
+1. range-partitions the table on the full sort order (group keys, then order, then a
+   hash of the whole row; the sampler splits even a hot leading key or a long run of
+   tied rows),
    sorts within each partition and tags each row with its partition index and
    in-partition position;
 2. checkpoints that tagged table once to the shared checkpoint folder, so counts and
@@ -45,7 +46,10 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str,
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    keys = [F.col(k).asc_nulls_first() for k in within] + _sort_key(order)
+    # A hash of the whole row ends the range key, so a long run of rows tied on the
+    # whole order (which may be numbered in any order) can still be split.
+    spread = F.xxhash64(*[F.col(c) for c in df.columns]).asc()
+    keys = [F.col(k).asc_nulls_first() for k in within] + _sort_key(order) + [spread]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(max(1, n), *keys)
               .sortWithinPartitions(*keys)

@@ -85,3 +85,17 @@ def test_keep_unique_with_a_hot_key_copies_and_ties(spark):
     assert {r["reason"] for r in rejected} == {"duplicate_key"}
     # The same rows are chosen however often the plan is evaluated.
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, kept.collect()), key=str)
+
+
+def test_number_rows_splits_a_run_of_ties(spark):
+    # Most rows tie on the whole order; they must still spread over several partitions.
+    rows = [(1, 0, i) for i in range(4000)] + [(1, 1, 0), (2, 0, 0)]
+    df = spark.createDataFrame(rows, "g int, o int, payload int")
+    out = number_rows(df, ["o"], "n", within=["g"], partitions=8)
+    ids = sorted(r["n"] for r in out.where(F.col("g") == 1).collect())
+    assert ids == list(range(1, 4002))
+    last = out.where((F.col("g") == 1) & (F.col("o") == 1)).collect()[0]["n"]
+    assert last == 4001
+    tied = df.where(F.col("o") == 0).repartitionByRange(
+        8, F.col("g"), F.col("o"), F.xxhash64("g", "o", "payload"))
+    assert tied.rdd.glom().map(len).filter(lambda n: n > 0).count() > 1

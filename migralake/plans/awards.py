@@ -87,7 +87,7 @@ def price_registry(src: SourceTables) -> tuple[DataFrame, DataFrame]:
 
 def amendment_deltas(src: SourceTables) -> DataFrame:
     """Summed quantity and value deltas of contract amendments per tender and material."""
-    lines = distinct_lines(src.itemcompra).where(
+    lines = distinct_lines(src).where(
         F.col("itemcompraaditivoid").isNotNull() & F.col("itemcompramaterialid").isNotNull())
     p = (src.pedidocompra.where(F.col("pedidocompraforprocessoid").isNotNull())
          .select("pedidocompraid", "pedidocompraversao", "pedidocompraforprocessoid"))

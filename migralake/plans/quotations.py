@@ -95,7 +95,7 @@ def header_crosswalk(src: SourceTables) -> DataFrame:
 
 def _demand_source(src: SourceTables) -> DataFrame:
     """Origin-1 lines with a material, joined to their request by the line's own version."""
-    lines = distinct_lines(src.itemcompra, ["itemcomprapedidoid", "itemcompraordem", "itemcompramaterialid",
+    lines = distinct_lines(src, ["itemcomprapedidoid", "itemcompraordem", "itemcompramaterialid",
                                             "itemcompraquantidade", "itemcompraorigem"])
     lines = lines.where((F.col("itemcompraorigem") == 1) & F.col("itemcompramaterialid").isNotNull())
     p = src.pedidocompra.select("pedidocompraid", "pedidocompraversao", "pedidocompraugid",
@@ -156,7 +156,7 @@ def quote_items(src: SourceTables) -> DataFrame:
 def priced_offers(src: SourceTables, with_request: bool = True) -> DataFrame:
     """Quotation offers joined to their line and, when asked, to a quoted request."""
     offers = src.itemcompracotacao
-    lines = distinct_lines(src.itemcompra, ["itemcomprapedidoid", "itemcomprapedidoversao", "itemcompraordem",
+    lines = distinct_lines(src, ["itemcomprapedidoid", "itemcomprapedidoversao", "itemcompraordem",
                                             "itemcompramaterialid", "itemcompraquantidade"])
     joined = offers.join(lines, ["itemcompraid", "itemcompraversao"], "inner")
     if not with_request:
@@ -303,7 +303,7 @@ def suppliers_per_material(src: SourceTables) -> DataFrame:
 
 def material_demand_by_year(src: SourceTables) -> DataFrame:
     """Requested quantity, lines and requests per tenant, request year and material."""
-    lines = distinct_lines(src.itemcompra, ["itemcomprapedidoid", "itemcomprapedidoversao",
+    lines = distinct_lines(src, ["itemcomprapedidoid", "itemcomprapedidoversao",
                                             "itemcompramaterialid", "itemcompraquantidade"])
     p = src.pedidocompra.select("pedidocompraid", "pedidocompraversao", "pedidocompraugid", "pedidocompraano")
     joined = lines.join(p, (lines["itemcomprapedidoid"] == p["pedidocompraid"])

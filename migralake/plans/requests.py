@@ -14,16 +14,28 @@ from pyspark.sql import functions as F
 from ..functions.text import document_number
 from ..operators.numbering import number_rows
 from ..operators.quarantine import first_failing_rule
+from ..sources.session import scratch_dir
 from ..sources.tables import SourceTables
 from ..sources.targets import TargetStore
 
 LINE_KEY = ["itemcompraid", "itemcompraversao"]
 
 
-def distinct_lines(itemcompra: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Request lines with exact repeats removed, pruned to ``cols`` (all when None)."""
-    df = itemcompra if cols is None else itemcompra.select(*dict.fromkeys(LINE_KEY + cols))
-    return df.dropDuplicates(LINE_KEY)
+def distinct_lines(src: SourceTables, cols: list[str] | None = None) -> DataFrame:
+    """Request lines with exact repeats removed, pruned to ``cols`` (all when None).
+
+    The deduplicated lines are written once per ``SourceTables`` as a Parquet table
+    in the shared checkpoint folder and read back by every job that needs them, so
+    the largest source table is shuffled once however many jobs read its lines, and
+    each reader still gets column pruning and filter pushdown. Copies of a key are
+    combined map-side before that shuffle.
+    """
+    def build():
+        path = scratch_dir(src.spark, "distinct-request-lines")
+        src.itemcompra.dropDuplicates(LINE_KEY).write.parquet(path)
+        return src.spark.read.schema(src.itemcompra.schema).parquet(path)
+    lines = src.derived("distinct_request_lines", build)
+    return lines if cols is None else lines.select(*dict.fromkeys(LINE_KEY + cols))
 
 
 DEDUP_COLUMNS = ["itemcompraid", "itemcompraversao", "itemcomprapedidoid", "itemcomprapedidoversao",

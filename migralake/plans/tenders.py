@@ -81,7 +81,7 @@ def link_quotes_to_tenders(src: SourceTables) -> DataFrame:
 
 def _proposal_lines(src: SourceTables) -> DataFrame:
     """Proposals joined to their line and to the line's request version, with a tender."""
-    lines = distinct_lines(src.itemcompra, ["itemcomprapedidoid", "itemcomprapedidoversao", "itemcompraordem",
+    lines = distinct_lines(src, ["itemcomprapedidoid", "itemcomprapedidoversao", "itemcompraordem",
                                             "itemcompranumitemseq", "itemcompramaterialid", "itemcompraquantidade",
                                             "itemcompraorigem", "itemcompraloteid"])
     props = src.itemcompraproposta

@@ -382,10 +382,17 @@ def migrate_assets(store: TargetStore, src: SourceTables) -> dict[str, DataFrame
 
 
 def migration_summary(results: dict[str, DataFrame]) -> DataFrame:
-    """One row per written target with its row count (each count reads the written table)."""
-    spark = next(iter(results.values())).sparkSession
-    rows = [(name, df.count()) for name, df in results.items()]
-    return spark.createDataFrame(rows, "target string, rows long")
+    """One row per written target with its row count.
+
+    Each target contributes a one-row count of its written table; the rows are
+    stacked into one plan, so all counts run as a single job when it is read.
+    """
+    rows = [df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("target"), "rows")
+            for name, df in results.items()]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
 
 
 # ---------------------------------------------------------------- queries

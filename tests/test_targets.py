@@ -56,3 +56,26 @@ def test_ledger_slice_reload(spark, data_root, scratch_dir):
     assert emptied.where(F.col("tipo_mov") == "R").count() == 0
     kept = {r["codigo_mov"]: r for r in emptied.collect()}
     assert kept == {k: v for k, v in before.items() if v["tipo_mov"] != "R"}
+
+
+def test_whole_migrations_write_every_target(spark, data_root, scratch_dir):
+    from migralake.plans import runs
+
+    src_dir = f"{data_root}/sf0.001"
+    src = SourceTables(spark, src_dir)
+    store = TargetStore(spark, f"{scratch_dir}/assets")
+    counts = {r["target"]: r["rows"] for r in assets.migration_summary(assets.migrate_assets(store, src)).collect()}
+    n_assets = src.incorporacao.count()
+    assert counts["asset_register"] == counts["asset_current_state"] == n_assets
+    assert counts["asset_ledger"] == counts["asset_ledger_resequence"] == assets.asset_ledger(
+        SourceTables(spark, src_dir)).count()
+    assert all(counts[t] == store.read(t).count() for t in ("asset_locations", "asset_conditions", "asset_groups"))
+
+    store = TargetStore(spark, f"{scratch_dir}/procurement")
+    src = SourceTables(spark, src_dir)
+    results = runs.migrate_procurement(store, src)
+    counts = {r["target"]: r["rows"] for r in assets.migration_summary(results).collect()}
+    assert set(counts) == set(results)
+    assert counts["material_catalog"] == catalog.catalog(SourceTables(spark, src_dir)).count()
+    assert counts["request_lines"] + counts["request_line_rejects"] == src.itemcompra.count()
+    assert all(r["balanced"] for r in store.read("load_reconciliation").collect())

@@ -64,12 +64,16 @@ ASSET_GROUP_OTHER = "Geral"
 MATERIAL_KIND = {2: "S", 1: "C"}
 MATERIAL_KIND_OTHER = "P"
 
-# Movement kinds of the asset ledger and their rank when resequencing on one date.
-MOVEMENT_KINDS = {"A": "Aquisição", "B": "Baixa", "T": "Transferência",
-                  "R": "Reavaliação", "P": "Alteração de conta"}
+# Movement kinds of the asset ledger with their target labels, and their rank when
+# resequencing on one date.
+MOVEMENT_KINDS = {"A": "AQUISIÇÃO", "B": "BAIXA", "T": "TRANSFERÊNCIA", "R": "PR. CONTÁBIL", "P": "TRANS. PLANO"}
 MOVEMENT_RANK = {"A": 1, "T": 2, "R": 3, "B": 5}
 MOVEMENT_RANK_OTHER = 4
 
+# The one adjustment type that revaluation events belong to: code and label.
+ADJUSTMENT_TYPE_CODE = 1
+ADJUSTMENT_TYPE_LABEL = "REAVALIAÇÃO (ANTES DO CORTE)"
+
 # Account that receives revaluation events.
 REVALUATION_ACCOUNT = 237110301
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.amounts import parse_br_amount
-from ..functions.codes import (ASSET_CONDITION_LABEL, ASSET_GROUP_LABEL, ASSET_GROUP_OTHER, ASSET_ORIGIN,
-                               MOVEMENT_RANK, MOVEMENT_RANK_OTHER, REVALUATION_ACCOUNT, recode)
+from ..functions.codes import (ADJUSTMENT_TYPE_CODE, ADJUSTMENT_TYPE_LABEL, ASSET_CONDITION_LABEL, ASSET_GROUP_LABEL, ASSET_GROUP_OTHER, ASSET_ORIGIN,
+                               MOVEMENT_KINDS, MOVEMENT_RANK, MOVEMENT_RANK_OTHER, REVALUATION_ACCOUNT, recode)
 from ..functions.text import pad_number
 from ..operators.lookup import lookup_default
 from ..operators.numbering import max_id, number_rows
@@ -48,6 +48,19 @@ def asset_groups(src: SourceTables) -> DataFrame:
     return codes.select("codigo_gru", recode("codigo_gru", ASSET_GROUP_LABEL, ASSET_GROUP_OTHER).alias("nogru_gru"))
 
 
+def movement_kinds(spark: SparkSession) -> DataFrame:
+    """The ledger's movement kinds and their labels, a fixed dimension of five rows."""
+    return spark.createDataFrame(list(MOVEMENT_KINDS.items()), "codigo_tmv string, descricao_tmv string")
+
+
+def adjustment_types(src: SourceTables) -> DataFrame:
+    """The revaluation adjustment type, once for every tenant that holds assets."""
+    tenants = (src.incorporacao.where(F.col("incorpgestoraid").isNotNull())
+               .select(F.col("incorpgestoraid").alias("empresa_aju")).distinct())
+    return tenants.select(F.lit(ADJUSTMENT_TYPE_CODE).alias("codigo_aju"), "empresa_aju",
+                          F.lit(ADJUSTMENT_TYPE_LABEL).alias("descricao_aju"))
+
+
 def asset_locations(src: SourceTables) -> DataFrame:
     """Every (unit, place) pair that holds an asset, with a gap-free location code."""
     def build():
@@ -369,7 +382,9 @@ def apply_state(store: TargetStore, src: SourceTables) -> DataFrame:
 
 def migrate_assets(store: TargetStore, src: SourceTables) -> dict[str, DataFrame]:
     """Every fixed-asset job in order: register, events, ledger, backfill, state, resequence."""
-    out = {"asset_conditions": store.replace("asset_conditions", asset_conditions(src)),
+    out = {"movement_kinds": store.replace("movement_kinds", movement_kinds(src.spark)),
+           "adjustment_types": store.replace("adjustment_types", adjustment_types(src)),
+           "asset_conditions": store.replace("asset_conditions", asset_conditions(src)),
            "asset_groups": store.replace("asset_groups", asset_groups(src)),
            "asset_locations": src.pin("asset_locations", store.replace("asset_locations", asset_locations(src))),
            "revaluation_amount_rejects": store.replace("revaluation_amount_rejects", revaluation_rejects(src))}

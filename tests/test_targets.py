@@ -70,6 +70,11 @@ def test_whole_migrations_write_every_target(spark, data_root, scratch_dir):
     assert counts["asset_ledger"] == counts["asset_ledger_resequence"] == assets.asset_ledger(
         SourceTables(spark, src_dir)).count()
     assert all(counts[t] == store.read(t).count() for t in ("asset_locations", "asset_conditions", "asset_groups"))
+    assert sorted(r["codigo_tmv"] for r in store.read("movement_kinds").collect()) == ["A", "B", "P", "R", "T"]
+    tenants = {r[0] for r in src.incorporacao.select("incorpgestoraid").distinct().collect() if r[0] is not None}
+    adjustments = store.read("adjustment_types").collect()
+    assert sorted(r["empresa_aju"] for r in adjustments) == sorted(tenants)
+    assert {r["codigo_aju"] for r in adjustments} == {1}
 
     store = TargetStore(spark, f"{scratch_dir}/procurement")
     src = SourceTables(spark, src_dir)

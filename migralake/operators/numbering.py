@@ -9,8 +9,10 @@ window partitioned by a hot group key does the same to that group, and
    tied rows),
    sorts within each partition and tags each row with its partition index and
    in-partition position;
-2. checkpoints that tagged table once to the shared checkpoint folder, so counts and
-   positions come from the same materialised rows even when tasks are re-run;
+2. writes that tagged table once, as Parquet, to a fresh folder under the shared
+   checkpoint folder and reads it back, so counts and positions come from the same
+   materialised rows even when tasks are re-run (one job, compressed and columnar,
+   where ``checkpoint()`` would compute the sorted partitions twice);
 3. counts rows per (partition, group) -- a table bounded by partitions x groups --
    and turns the counts into per-group offsets with a running sum over partitions;
 4. joins the offsets back (broadcast when there are no group keys, since the table
@@ -24,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.session import checkpoint_dir
+from ..sources.session import scratch_dir
 
 _PART, _POS = "__part", "__pos"
 
@@ -45,7 +47,6 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str,
     may be an integer or a literal Column.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     # A hash of the whole row ends the range key, so a long run of rows tied on the
     # whole order (which may be numbered in any order) can still be split.
     spread = F.xxhash64(*[F.col(c) for c in df.columns]).asc()
@@ -56,7 +57,9 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str,
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    tagged = tagged.checkpoint(eager=True)
+    path = scratch_dir(spark, "numbering")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
 
     group = [_PART, *within]
     stats = tagged.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first"))

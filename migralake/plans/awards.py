@@ -20,7 +20,7 @@ from .tenders import bid_rounds, item_status, latest_tender, tender_item_details
 
 AWARD_COLUMNS = ["numlic", "item", "codif", "cadpro", "codreduz", "codccusto", "quan1", "vaun1", "vato1",
                  "qtdadt", "vaunadt", "vatoadt", "qtdped", "vatoped", "subem", "status"]
-D18 = "decimal(18,4)"
+AMOUNT = "decimal(18,4)"
 
 
 def awards(src: SourceTables) -> DataFrame:
@@ -36,15 +36,15 @@ def awards(src: SourceTables) -> DataFrame:
         vaun = F.col("vaun")
         priced = vaun.isNotNull() & (vaun != 0)
         quan1 = F.when(priced, safe_ratio(F.col("vato"), vaun, 2)).otherwise(F.lit(0))
-        with_q = base.withColumn("quan1", quan1.cast(D18))
-        vato1 = F.when(priced, F.round(F.col("quan1") * vaun, 4)).otherwise(F.lit(0)).cast(D18)
+        with_q = base.withColumn("quan1", quan1.cast(AMOUNT))
+        vato1 = F.when(priced, F.round(F.col("quan1") * vaun, 4)).otherwise(F.lit(0)).cast(AMOUNT)
         out = with_q.select(
             "numlic", "item", "codif", F.coalesce(F.col("cadpro"), F.lit("")).alias("cadpro"),
-            "codreduz", "codccusto", "quan1", vaun.cast(D18).alias("vaun1"), vato1.alias("vato1"))
+            "codreduz", "codccusto", "quan1", vaun.cast(AMOUNT).alias("vaun1"), vato1.alias("vato1"))
         return out.select(
             *out.columns,
             F.col("quan1").alias("qtdadt"), F.col("vaun1").alias("vaunadt"), F.col("vato1").alias("vatoadt"),
-            F.lit(0).cast(D18).alias("qtdped"), F.lit(0).cast(D18).alias("vatoped"),
+            F.lit(0).cast(AMOUNT).alias("qtdped"), F.lit(0).cast(AMOUNT).alias("vatoped"),
             F.lit(1).alias("subem"), F.lit("F").alias("status"))
     return src.derived("awards", build)
 
@@ -146,7 +146,7 @@ def supplier_award_totals(src: SourceTables) -> DataFrame:
 def award_vs_estimate(src: SourceTables) -> DataFrame:
     """Awarded total of each tender against its estimated value."""
     awarded = awards(src).groupBy("numlic").agg(F.sum("vato1").cast("decimal(38,4)").alias("awarded"))
-    est = latest_tender(src).select("numlic", F.col("valorestimado").cast(D18).alias("estimated"))
+    est = latest_tender(src).select("numlic", F.col("valorestimado").cast(AMOUNT).alias("estimated"))
     e = F.col("estimated")
     return (awarded.join(est, "numlic", "left")
             .select("numlic", "awarded", "estimated",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import document_number
+from ..operators.copies import expand_copies
 from ..operators.numbering import number_rows
 from ..operators.quarantine import first_failing_rule
 from ..sources.session import scratch_dir
@@ -83,12 +84,12 @@ def request_line_checks(src: SourceTables) -> DataFrame:
         ("null_quantity", qty.isNull()),
         ("zero_quantity", qty == F.lit(0)),
     ])
-    expanded = (checked.select(*LINE_KEY, rule.alias("__rule"), "__copies")
-                .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))))
-    reason = (F.when(F.col("__rule").isNotNull(), F.col("__rule"))
-              .when(F.col("__copy") == 1, F.lit("ok"))
-              .otherwise(F.lit("repeat")))
-    return expanded.select(*LINE_KEY, reason.alias("reason"), (reason == F.lit("ok")).alias("good"))
+    verdicts = checked.select(*LINE_KEY, rule.alias("__rule"), F.col("__copies").cast("long").alias("__copies"))
+    first = verdicts.select(*LINE_KEY, F.coalesce(F.col("__rule"), F.lit("ok")).alias("reason"))
+    repeats = expand_copies(verdicts.where(F.col("__copies") > 1), F.col("__copies") - 1)
+    rest = repeats.select(*LINE_KEY, F.coalesce(F.col("__rule"), F.lit("repeat")).alias("reason"))
+    out = first.unionByName(rest)
+    return out.select(*LINE_KEY, "reason", (F.col("reason") == F.lit("ok")).alias("good"))
 
 
 def document_numbers(src: SourceTables) -> DataFrame:

@@ -99,3 +99,16 @@ def test_number_rows_splits_a_run_of_ties(spark):
     tied = df.where(F.col("o") == 0).repartitionByRange(
         8, F.col("g"), F.col("o"), F.xxhash64("g", "o", "payload"))
     assert tied.rdd.glom().map(len).filter(lambda n: n > 0).count() > 1
+
+
+def test_expand_copies_spreads_a_large_group(spark):
+    from migralake.operators import copies
+
+    groups = spark.createDataFrame([("hot", 3 * copies.COPY_CHUNK + 5), ("one", 1), ("none", 0), ("neg", -2)],
+                                   "k string, n long")
+    out = copies.expand_copies(groups, F.col("n"), partitions=8)
+    got = {r["k"]: r["c"] for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
+    assert got == {"hot": 3 * copies.COPY_CHUNK + 5, "one": 1}
+    assert out.columns == ["k", "n"]
+    busy = out.where(F.col("k") == "hot").rdd.glom().map(len).filter(lambda x: x > 0).count()
+    assert busy > 1

@@ -88,11 +88,3 @@ def number_after(new: DataFrame, existing: DataFrame, existing_id: str,
     """Number ``new`` rows after the largest id in ``existing`` (from 1 when it is empty)."""
     return number_rows(new, order, id_col, start=max_id(existing, existing_id) + 1)
 
-
-def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], id_col: str) -> DataFrame:
-    """Number rows 1, 2, ... inside each group with a partitioned window.
-
-    Suitable when groups are bounded; use ``number_rows(..., within=keys)`` when a
-    single group may hold a large share of the table.
-    """
-    return df.withColumn(id_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*_sort_key(order))))

@@ -2,8 +2,9 @@
 
 Request lines (``itemcompra``) arrive with exact repeated rows and stale versions.
 Rows that share ``(itemcompraid, itemcompraversao)`` are copies of one another, so
-deduplicating on that key is the same as deduplicating whole rows, and it leaves
-the lines hash-partitioned on the key the joins that follow use.
+deduplicating on that key is the same as deduplicating whole rows. The
+deduplicated lines are written once per run and shared by every job that reads
+them (see ``distinct_lines``).
 """
 
 from __future__ import annotations

@@ -58,7 +58,8 @@ def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     else:
         nulls = None
         cand = df
-    tiebreak = [F.col(c).asc_nulls_first() for c in cand.columns if c not in keys]
+    tiebreak = [F.col(c).asc_nulls_first() for c, dtype in cand.dtypes
+                if c not in keys and not dtype.startswith("map")]
     window = Window.partitionBy(*keys).orderBy(*order, *tiebreak)
     good = (cand.withColumn("__rank", F.row_number().over(window))
             .where(F.col("__rank") == 1).drop("__rank"))

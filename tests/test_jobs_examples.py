@@ -115,3 +115,33 @@ def test_load_reconciliation_balances(spark, data_root):
         assert rows["material_catalog"]["source_rows"] == src.material.count()
         for r in rows.values():
             assert r["loaded"] + r["rejected"] == r["source_rows"] and r["rejected"] >= 0
+
+
+def test_quote_offers_copy_the_flagged_winner_to_every_offer(spark):
+    # One quoted request (tenant unknown) with three lines: line order 1 has one flagged
+    # winner among many offers, line order 2 two flagged offers, and a line with no
+    # order and no flag.
+    pedido = [{"pedidocompraid": 1, "pedidocompraversao": 1, "pedidocompracotacaoid": 70}]
+    lines = [{"itemcompraid": 10, "itemcompraversao": 1, "itemcomprapedidoid": 1, "itemcomprapedidoversao": 1,
+              "itemcompraordem": 1, "itemcompraquantidade": D("2")},
+             {"itemcompraid": 11, "itemcompraversao": 1, "itemcomprapedidoid": 1, "itemcomprapedidoversao": 1,
+              "itemcompraordem": 2, "itemcompraquantidade": D("1")},
+             {"itemcompraid": 12, "itemcompraversao": 1, "itemcomprapedidoid": 1, "itemcomprapedidoversao": 1,
+              "itemcompraquantidade": D("1")}]
+    offers = [{"itemcompraid": 10, "itemcompraversao": 1, "itemcompracotacaofornecedorid": s,
+               "itemcompracotacaovalorunitario": D(s), "itemcompracotacaovencedora": "S" if s == 7 else "N"}
+              for s in range(1, 301)]
+    offers += [{"itemcompraid": 11, "itemcompraversao": 1, "itemcompracotacaofornecedorid": s,
+                "itemcompracotacaovalorunitario": D(p), "itemcompracotacaovencedora": "S"}
+               for s, p in ((3, "9"), (5, "4"))]
+    offers += [{"itemcompraid": 12, "itemcompraversao": 1, "itemcompracotacaofornecedorid": 8,
+                "itemcompracotacaovalorunitario": D("1")}]
+    src = sources(spark, pedidocompra=pedido, itemcompra=lines, itemcompracotacao=offers)
+    rows = quotations.quote_offers(src).collect()
+    assert len(rows) == len(offers)
+    by_line = {}
+    for r in rows:
+        by_line.setdefault(r["itemcompraid"], set()).add((r["ganhou"], r["vlrganhou"]))
+    assert by_line[10] == {(7, D("7"))}
+    assert by_line[11] == {(5, D("4"))}
+    assert by_line[12] == {(None, None)}

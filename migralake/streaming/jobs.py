@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sources.tables import SourceTables
 from ..sources.targets import target_root
 from .book_value import current_book_values, start_book_value_stream
 from .request_lines import start_line_dedup
@@ -49,6 +50,6 @@ def run_request_line_stream_dedup(spark: SparkSession, source_dir: str) -> DataF
 
 def run_asset_book_value_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     root = source_dir.rstrip("/")
-    assets = spark.read.parquet(f"{root}/incorporacao.parquet")
+    assets = SourceTables(spark, root).incorporacao
     return asset_book_value_stream(spark, f"{root}/incorporacaohistorico.parquet", assets,
                                    _stream_dir(spark, "book_value"))

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.session import scratch_dir
+
 REASON = "reason"
 
 
@@ -35,7 +37,8 @@ def split_by_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[
 
 
 def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                reason: str = "duplicate_key", null_reason: str | None = "null_key") -> tuple[DataFrame, DataFrame]:
+                reason: str = "duplicate_key", null_reason: str | None = "null_key",
+                materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """Keep the first row per key by ``order``; the rest become rejects with ``reason``.
 
     Rows with a NULL key part are rejected with ``null_reason`` (kept when it is None).
@@ -48,6 +51,10 @@ def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     are the input minus the kept rows (``exceptAll``, an aggregation over all columns
     that collapses exact copies map-side), so exact copies of a kept row are rejected
     and kept rows and rejects always add up to the input.
+
+    With ``materialize`` (the default), the kept rows are written once as Parquet to
+    a fresh folder under the shared checkpoint folder and read back, so the ranking
+    runs once however often the kept rows and the rejects are read.
     """
     if null_reason is not None:
         has_null = F.lit(False)
@@ -63,6 +70,11 @@ def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     window = Window.partitionBy(*keys).orderBy(*order, *tiebreak)
     good = (cand.withColumn("__rank", F.row_number().over(window))
             .where(F.col("__rank") == 1).drop("__rank"))
+    if materialize:
+        spark = df.sparkSession
+        path = scratch_dir(spark, "kept-rows")
+        good.write.parquet(path)
+        good = spark.read.schema(good.schema).parquet(path)
     dups = cand.exceptAll(good).withColumn(REASON, F.lit(reason))
     rejects = dups if nulls is None else nulls.unionByName(dups)
     return good, rejects

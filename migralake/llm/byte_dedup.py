@@ -130,6 +130,7 @@ def remove_repeated_bytes(docs: DataFrame, match: int = MATCH_BYTES, doc_id: str
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256``
     and ``kept`` (binary, as a cut may split a character). A null text counts as empty;
     an empty table gives an empty result.
+    Documents without an id stay whole and are not compared with.
     """
     found = find_repeats(docs, _byte_units, _repeats(match), match, MINIMISER_BYTES, doc_id, text)
     joined = with_spans(docs, found, match, doc_id, text)

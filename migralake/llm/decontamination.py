@@ -201,25 +201,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     empty texts have no words and are never contaminated; an empty benchmark hits nothing.
     The benchmark is searched for in blocks, so it may be of any size.
     """
-    found = None
-    given = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(None).cast(_SPANS).alias("spans"),
+                        F.lit(None).cast("array<string>").alias("items"))
     for phrases in phrase_blocks(benchmark, window, item_id, item_text):
         shared = docs.sparkSession.sparkContext.broadcast(phrases)
 
-        def search(texts: list[bytes | None], shared=shared) -> dict:
-            lengths, spans, items = shared.value.find(texts)
-            return {"n_words": lengths, "spans": [[{"lo": a, "hi": b} for a, b in s] for s in spans], "items": items}
-
-        part = map_texts(given, search, "n_words long, spans array<struct<lo:int,hi:int>>, items array<string>")
-        found = part if found is None else found.union(part)
-    # One row per document and block comes together here; texts stay behind.
-    whole = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-                                        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    step = F.aggregate(F.array_sort("spans"), F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("hit")),
-                       lambda a, s: F.struct(F.greatest(a["end"], s["hi"]).alias("end"),
-                                             (a["hit"] + F.greatest(F.lit(0), s["hi"] - F.greatest(a["end"], s["lo"]))).alias("hit")))
-    return whole.withColumn("n_hit", step["hit"]).select(
-        "doc_id", "n_words", "n_hit", "items", "spans", _contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+        def search(texts: list[bytes | None], spans: list, items: list, shared=shared) -> dict:
+            lengths, more, names = shared.value.find(texts)
+            before = [[(s["lo"], s["hi"]) for s in own or ()] for own in spans]
+            whole = [merge(a + b) for a, b in zip(before, more, strict=True)]
+            return {"n_words": lengths, "n_hit": [sum(b - a for a, b in own) for own in whole],
+                    "spans": [[{"lo": a, "hi": b} for a, b in own] for own in whole],
+                    "items": [sorted({*(a or ()), *b}) for a, b in zip(items, names, strict=True)]}
+
+        found = map_texts(found, search, f"n_words long, n_hit long, spans {_SPANS}, items array<string>",
+                          keep=("doc_id", "text"), extra=("spans", "items"))
+    return found.select("doc_id", "n_words", "n_hit", "items", "spans", _contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+_SPANS = "array<struct<lo:int,hi:int>>"
 
 
 def _contaminated(hit, words):

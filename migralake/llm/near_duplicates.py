@@ -177,12 +177,13 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Words are separated by ASCII white space, with A-Z in lower case. Returns ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id that links reach, the own one
     included) and ``kept`` (the document has that id). Null and blank texts have no
-    shingles and are linked with nothing. Ids must be unique.
+    shingles and are linked with nothing; neither are documents without an id, whose
+    component is null and which are kept. Rows with the same id count as one document.
     """
     given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     prints = written(map_texts(given, _prints, "n_shingles long, print_a long, print_b long, signature binary"), "shingle-prints")
     same = ["n_shingles", "print_a", "print_b"]
-    stand_in = written(prints.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "distinct-sets")
+    stand_in = written(prints.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "distinct-sets")
     bands = stand_in.select("id", F.col("n_shingles").alias("n"), "signature").mapInArrow(_band_rows, "band long, id long, n long")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
     members = written(bands.join(shared, "band"), "band-members")
@@ -190,9 +191,9 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                    .mapInArrow(_full_sets, "id long, shingles binary, signature binary"), "full-sets")
     found = _components_of_bands(members, sets)
     groups = stand_in.select(*same, "id").join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return prints.drop("signature").join(groups, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def run_near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

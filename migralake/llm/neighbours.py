@@ -103,12 +103,12 @@ class MultiIndex:
 def usable_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of the rows whose vector is not null, not zero and wholly finite.
 
-    Vectors of another length than the commonest one are left out too.
+    Rows without an id and vectors of another length than the commonest one are left out too.
     """
     numbers = F.col(vector).cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = table.select(F.col(vec_id).cast("long").alias("vec_id"), numbers.alias("vector")).where(
-        F.coalesce(finite, F.lit(False)) & F.exists("vector", lambda x: x != 0))
+        F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists("vector", lambda x: x != 0))
     sizes = rows.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
     return rows.where(F.size("vector") == (sizes["dims"] if sizes else 0))
 

@@ -111,9 +111,9 @@ def find_repeats(docs: DataFrame, units: Callable, judge: Callable[[pa.Table], d
     ``units(texts)`` gives the unit hashes of a slice, the units of each text and a
     function that cuts the string of units a to b. ``judge`` gets the distinct regions of
     a bucket (``string``, ``region``, ``minimiser``, ``anchor``, ``n``, ``first_doc``,
-    ``copies``) and returns the columns of ``ANSWER``.
+    ``copies``) and returns the columns of ``ANSWER``. Rows without an id take no part.
     """
-    given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     spark = docs.sparkSession
     buckets = max(3 * text_bytes(docs, text) // BUCKET_BYTES, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 

@@ -86,6 +86,7 @@ def remove_earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS, doc_id:
     ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept words joined by
     one blank) and ``kept_text``. A null or blank text has no words; texts shorter than a
     window stay whole; an empty table gives an empty result.
+    Documents without an id stay whole and are not compared with.
     """
     found = find_repeats(docs, _word_units, _earlier_windows(window), window, MINIMISER_WORDS, doc_id, text)
     joined = with_spans(docs, found.where(F.col("first_doc") < F.col("doc_id")), window, doc_id, text)

@@ -19,8 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from .regions import covered, find_repeats, with_spans
-from .texts import documents, map_texts
+from .regions import covered, remove_repeats
+from .texts import documents
 
 MATCH_BYTES = 200
 MINIMISER_BYTES = 16
@@ -115,7 +115,7 @@ def _repeats(k: int):
         edge = np.diff(np.pad(flags, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, near = np.nonzero(edge == 1)
         far = np.nonzero(edge == -1)[1] - 1
-        return {"region": rows.column("region").to_numpy()[row], "minimiser": minimiser[row],
+        return {"region": rows.column("region").to_numpy()[row],
                 "from_window": anchor[row] - far, "to_window": anchor[row] - near, "first_doc": np.zeros(len(row), np.int64)}
 
     return judge
@@ -132,15 +132,12 @@ def remove_repeated_bytes(docs: DataFrame, match: int = MATCH_BYTES, doc_id: str
     an empty table gives an empty result.
     Documents without an id stay whole and are not compared with.
     """
-    found = find_repeats(docs, _byte_units, _repeats(match), match, MINIMISER_BYTES, doc_id, text)
-    joined = with_spans(docs, found, match, doc_id, text)
-
-    def keep(texts: list[bytes | None], spans: list) -> dict:
+    def keep(ids: list, texts: list[bytes | None], windows: list[list]) -> dict:
         out = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [], "kept": []}
-        for value, found_in in zip(texts, spans, strict=True):
+        for value, found in zip(texts, windows, strict=True):
             kept, n, runs = value or b"", len(value or b""), 0
-            if found_in:
-                gone = covered(n, found_in)
+            if found:
+                gone = covered(n, found, match)
                 runs = int(np.count_nonzero(np.diff(np.concatenate([[0], gone.astype(np.int8)])) == 1))
                 kept = np.frombuffer(kept, np.uint8)[~gone].tobytes()
             out["n_bytes"].append(n)
@@ -150,8 +147,8 @@ def remove_repeated_bytes(docs: DataFrame, match: int = MATCH_BYTES, doc_id: str
             out["kept"].append(kept)
         return out
 
-    return map_texts(joined, keep, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
-                     extra=["spans"])
+    return remove_repeats(docs, _byte_units, _repeats(match), keep, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
+                          match, MINIMISER_BYTES, doc_id, text)
 
 
 def run_repeated_byte_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

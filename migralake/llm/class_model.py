@@ -22,12 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .regions import from_blocks, to_block
-from .texts import as_bytes, documents, lower_ascii, slices, text_bytes, written
+from .blocks import from_blocks, pack_blocks, to_block
+from .texts import as_bytes, documents, lower_ascii, text_bytes, written
 
 CLASSES = 40
 # Words whose classes are found by moving them one at a time.
@@ -75,16 +74,6 @@ class Block:
         return [(int(bucket[order[a]]), order[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
-def _pack(docs: DataFrame) -> DataFrame:
-    """Blocks of documents: ``block`` and the packed ``texts``."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for i, part in enumerate(slices(batches, "text")):
-            number = (TaskContext.get().partitionId() << 32) + i
-            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([to_block(part)], pa.binary())], names=["block", "texts"])
-
-    return written(docs.mapInArrow(pack, "block long, texts binary"), "text-blocks")
-
-
 def _frequent_words(blocks: DataFrame) -> list[bytes]:
     """About the most frequent training words: each is among the leading ones of some block."""
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +225,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     """
     spark = docs.sparkSession
     buckets = max(text_bytes(docs, text) // BUCKET_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    blocks = _pack(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training")))
+    blocks = pack_blocks(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training")))
     words = _frequent_words(blocks)
     own, pairs = exchange_classes(_neighbour_counts(blocks, words))
     known = dict(zip(words, own.tolist(), strict=True)) | {_END_WORD: CLASSES}

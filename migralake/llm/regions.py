@@ -6,14 +6,14 @@ windows that share a minimiser make a region. Equal windows have equal minimiser
 table dealt out by minimiser has all copies of a window in one bucket, while a unit is
 sent about three times and not ``k`` times.
 
-``find_repeats`` runs the whole exchange:
-
-1. each slice of documents sends every distinct region once, with the smallest document
-   in it, in one compressed block per bucket. A passage that a third of the corpus
-   shares costs one row per slice;
-2. each bucket says which windows of its regions repeat (the caller's function);
-3. the answers are joined to the regions of each document by hash. Only short numeric
-   rows take part, and adaptive execution splits a region that very many documents hold.
+``remove_repeats`` runs the whole exchange between blocks of documents (see ``blocks``):
+
+1. each block asks which of its minimisers occur anywhere else. Most don't, and a region
+   whose minimiser is unique cannot hold a repeated window;
+2. the other regions travel to buckets as strings, each distinct one once per block with
+   the smallest document that has it. A bucket says which of their windows repeat (the
+   caller's function);
+3. each block finds the reported windows in its documents and finishes them.
 """
 
 from __future__ import annotations
@@ -25,14 +25,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
-from .texts import RollingHash, as_bytes, slices, text_bytes
+from .blocks import ask, from_blocks, pack_blocks, to_block
+from .texts import RollingHash, as_bytes, text_bytes
 
-# Text that one bucket gets, about, before equal regions are merged.
+# Text for which there is one bucket.
 BUCKET_BYTES = 8 << 20
 
-ANSWER = "region long, minimiser long, from_window int, to_window int, first_doc long"
-
 
 @dataclass
 class Regions:
@@ -60,10 +61,10 @@ def cut_regions(units: np.ndarray, lengths: np.ndarray, k: int, m: int) -> Regio
     bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
     none = np.zeros(0, np.int64)
     if len(units) < k:
-        return Regions(none, none, none, none, none.astype(np.uint64), none)
+        return Regions(none, none, none, none.astype(np.uint64), none.astype(np.uint64), none)
     hashes = RollingHash(units)
-    keys = hashes.windows(m)
-    keys &= np.uint64(0xFFFFFFFF00000000)
+    grams = hashes.windows(m)
+    keys = grams & np.uint64(0xFFFFFFFF00000000)
     keys |= np.arange(len(keys), dtype=np.uint64)
     least = sliding_min(keys, k - m + 1)
     inside = np.zeros(len(least) + 1, bool)
@@ -81,104 +82,124 @@ def cut_regions(units: np.ndarray, lengths: np.ndarray, k: int, m: int) -> Regio
     good = inside[first]
     first, last = first[good], last[good]
     end = last + k - 1
-    return Regions(start=first, end=end, anchor=(least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64),
-                   minimiser=(least[first] >> np.uint64(32)).astype(np.int64), region=hashes.stretches(first, end),
+    anchor = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return Regions(start=first, end=end, anchor=anchor, minimiser=grams[anchor], region=hashes.stretches(first, end),
                    doc=np.searchsorted(bounds, first, side="right") - 1)
 
 
-def to_block(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+def find_regions(packed: bytes, units: Callable, k: int, m: int) -> tuple[Regions, list, list, np.ndarray, Callable]:
+    """The regions of a block's documents, the ids and texts of those, where their units start, and a cutter of strings."""
+    rows = from_blocks([packed])
+    ids, texts = rows.column("doc_id").to_pylist(), as_bytes(rows.column("text").combine_chunks())
+    hashes, lengths, string = units([t if i is not None else None for i, t in zip(ids, texts, strict=True)])
+    return cut_regions(hashes, lengths, k, m), ids, texts, np.cumsum(lengths) - lengths, string
+
+
+def _deal(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket with the places of its keys."""
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = [0, *(np.flatnonzero(np.diff(bucket[order])) + 1).tolist(), len(order)]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        if b > a:
+            yield int(bucket[order[a]]), order[a:b]
 
 
-def from_blocks(blocks: list[bytes]) -> pa.Table:
-    return pa.concat_tables([pa.ipc.open_stream(b).read_all() for b in blocks]).combine_chunks()
+def _seen_elsewhere(messages: list[bytes]) -> list[bytes]:
+    """For each list of keys (its lowest bit says whether the block has the key twice), which of them occur again."""
+    parts = [np.frombuffer(m, np.uint64) for m in messages]
+    keys = np.concatenate(parts)
+    keys = np.sort(np.concatenate([keys >> np.uint64(1), keys[(keys & np.uint64(1)) == 1] >> np.uint64(1)]))
+    again = np.unique(keys[1:][keys[1:] == keys[:-1]])
+    return [np.packbits(np.isin(p >> np.uint64(1), again, assume_unique=False)).tobytes() for p in parts]
 
 
-def _distinct(r: Regions, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One index for each distinct region, with its smallest document and its number of occurrences."""
-    order = np.argsort(r.region, kind="stable")
-    new = np.flatnonzero(np.concatenate([[True], r.region[order][1:] != r.region[order][:-1]]))
-    return order[new], np.minimum.reduceat(ids[order], new), np.diff(np.append(new, len(order)))
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys`` and where each distinct one starts in it."""
+    order = np.argsort(keys, kind="stable")
+    return order, np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]])) if len(keys) else order
 
 
-def find_repeats(docs: DataFrame, units: Callable, judge: Callable[[pa.Table], dict], k: int, m: int,
-                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Windows that ``judge`` reports: ``doc_id``, ``from_window``, ``to_window`` (inclusive), ``first_doc``.
+def remove_repeats(docs: DataFrame, units: Callable, judge: Callable[[pa.Table], dict], finish: Callable[[list, list, list], dict],
+                   fields: str, k: int, m: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``doc_id`` and the ``fields`` that ``finish`` makes of its text and its repeated windows.
 
-    ``units(texts)`` gives the unit hashes of a slice, the units of each text and a
+    ``units(texts)`` gives the unit hashes of some texts, the units of each text and a
     function that cuts the string of units a to b. ``judge`` gets the distinct regions of
     a bucket (``string``, ``region``, ``minimiser``, ``anchor``, ``n``, ``first_doc``,
-    ``copies``) and returns the columns of ``ANSWER``. Rows without an id take no part.
+    ``copies``) and reports windows as ``region``, ``from_window``, ``to_window``
+    (inclusive) and ``first_doc``. ``finish`` gets ids, texts and, for each text, reported
+    windows as rows of first, last and ``first_doc``. Documents without an id are not
+    compared with others.
     """
-    given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     spark = docs.sparkSession
-    buckets = max(3 * text_bytes(docs, text) // BUCKET_BYTES, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Regions, np.ndarray, np.ndarray, Callable]]:
-        for part in slices(batches, "text"):
-            hashes, lengths, string = units(as_bytes(part.column("text")))
-            found = cut_regions(hashes, lengths, k, m)
-            if len(found.start):
-                yield found, part.column("doc_id").to_numpy(zero_copy_only=False), np.cumsum(lengths) - lengths, string
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for r, ids, _, string in cut(batches):
-            one, first, copies = _distinct(r, ids[r.doc])
-            bucket = r.minimiser[one] % buckets
-            order = np.argsort(bucket, kind="stable")
-            one, first, copies, bucket = one[order], first[order], copies[order], bucket[order]
-            strings = pa.array([string(a, b) for a, b in zip(r.start[one].tolist(), r.end[one].tolist(), strict=True)], pa.binary())
-            rows = pa.RecordBatch.from_arrays(
-                [strings, pa.array(r.region[one].view(np.int64)), pa.array(r.minimiser[one]),
-                 pa.array((r.anchor - r.start)[one].astype(np.int32)), pa.array((r.end - r.start)[one].astype(np.int32)),
-                 pa.array(first), pa.array(np.minimum(copies, 2).astype(np.int8))],
-                names=["string", "region", "minimiser", "anchor", "n", "first_doc", "copies"])
-            cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
-            blocks = [to_block(rows.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]].astype(np.int32)), pa.array(blocks, pa.binary())],
-                                             names=["bucket", "block"])
-
-    def answer(table: pa.Table) -> pa.Table:
-        rows = from_blocks(table.column("block").to_pylist())
-        region = rows.column("region").to_numpy()
-        order = np.argsort(region, kind="stable")
-        new = np.flatnonzero(np.concatenate([[True], region[order][1:] != region[order][:-1]]))
+    made = StructType.fromDDL(fields)
+    arrow = to_arrow_schema(made)
+    buckets = max(text_bytes(docs, text) // BUCKET_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    blocks = pack_blocks(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")))
+
+    def minimisers(packed: bytes) -> list[tuple[int, bytes]]:
+        found = find_regions(packed, units, k, m)[0]
+        keys, times = np.unique(found.minimiser >> np.uint64(1), return_counts=True)
+        sent = (keys << np.uint64(1)) | (times > 1).astype(np.uint64)
+        return [(b, sent[at].tobytes()) for b, at in _deal(keys, buckets)]
+
+    def regions(packed: bytes, answers: list | None) -> list[tuple[int, bytes]]:
+        found, ids, _, _, string = find_regions(packed, units, k, m)
+        keys, own = np.unique(found.minimiser >> np.uint64(1), return_inverse=True)
+        told, again = {a["bucket"]: a["message"] for a in answers or ()}, np.zeros(len(keys), bool)
+        for b, at in _deal(keys, buckets):
+            again[at] = np.unpackbits(np.frombuffer(told[b], np.uint8), count=len(at)).astype(bool)
+        good = np.flatnonzero(again[own])
+        if not len(good):
+            return []
+        order, new = _distinct(found.region[good])
+        first = np.minimum.reduceat(np.array([-1 if i is None else i for i in ids])[found.doc[good[order]]], new)
+        copies, one = np.diff(np.append(new, len(order))), good[order[new]]
+        rows = pa.record_batch({
+            "string": pa.array([string(a, b) for a, b in zip(found.start[one].tolist(), found.end[one].tolist(), strict=True)], pa.binary()),
+            "region": pa.array(found.region[one]), "minimiser": pa.array(found.minimiser[one]),
+            "anchor": pa.array((found.anchor - found.start)[one].astype(np.int32)), "n": pa.array((found.end - found.start)[one].astype(np.int32)),
+            "first_doc": pa.array(first), "copies": pa.array(np.minimum(copies, 2).astype(np.int8))})
+        return [(b, to_block(rows.take(pa.array(at)))) for b, at in _deal(found.minimiser[one] >> np.uint64(1), buckets)]
+
+    def judged(messages: list[bytes]) -> list[bytes]:
+        parts = [from_blocks([m]).column("region").to_numpy() for m in messages]
+        rows = from_blocks(messages)
+        order, new = _distinct(rows.column("region").to_numpy())
         merged = rows.take(pa.array(order[new])).drop_columns(["first_doc", "copies"])
         merged = merged.append_column("first_doc", pa.array(np.minimum.reduceat(rows.column("first_doc").to_numpy()[order], new)))
         copies = np.add.reduceat(rows.column("copies").to_numpy().astype(np.int64)[order], new)
         out = judge(merged.append_column("copies", pa.array(copies)))
-        return pa.table({"region": pa.array(out["region"], pa.int64()), "minimiser": pa.array(out["minimiser"], pa.int64()),
-                         "from_window": pa.array(out["from_window"], pa.int32()), "to_window": pa.array(out["to_window"], pa.int32()),
-                         "first_doc": pa.array(out["first_doc"], pa.int64())})
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for r, ids, base, _ in cut(batches):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(r.region.view(np.int64)), pa.array(r.minimiser), pa.array(ids[r.doc]),
-                 pa.array((r.start - base[r.doc]).astype(np.int32))], names=["region", "minimiser", "doc_id", "at"])
-
-    sent = given.mapInArrow(send, "bucket int, block binary")
-    answers = sent.groupBy("bucket").applyInArrow(answer, ANSWER)
-    held = given.mapInArrow(places, "region long, minimiser long, doc_id long, at int")
-    return held.join(answers, ["region", "minimiser"]).select(
-        "doc_id", (F.col("at") + F.col("from_window")).alias("from_window"),
-        (F.col("at") + F.col("to_window")).alias("to_window"), "first_doc")
-
-
-def with_spans(docs: DataFrame, found: DataFrame, k: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document with the stretches (``lo``, ``hi``, in units) that its reported windows cover."""
-    spans = found.groupBy("doc_id").agg(
-        F.collect_list(F.struct(F.col("from_window").alias("lo"), (F.col("to_window") + k).alias("hi"))).alias("spans"))
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).join(spans, "doc_id", "left")
-
-
-def covered(n: int, spans: list[dict] | None) -> np.ndarray:
-    """True for each of ``n`` units that lies in one of the spans."""
+        out = pa.record_batch({"region": pa.array(out["region"], pa.uint64()), "from_window": pa.array(out["from_window"], pa.int32()),
+                               "to_window": pa.array(out["to_window"], pa.int32()), "first_doc": pa.array(out["first_doc"], pa.int64())})
+        return [to_block(out.filter(pa.array(np.isin(out.column("region").to_numpy(), p)))) for p in parts]
+
+    def finish_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, answers in zip(batch.column("texts").to_pylist(), batch.column("answers").to_pylist(), strict=True):
+                found, ids, texts, base, _ = find_regions(packed, units, k, m)
+                windows: list[list] = [[] for _ in texts]
+                told = from_blocks([a["message"] for a in answers]) if answers else None
+                if told is not None and len(told):
+                    order = np.argsort(found.region, kind="stable")
+                    low, high = (np.searchsorted(found.region[order], told.column("region").to_numpy(), side=s) for s in ("left", "right"))
+                    answer = np.repeat(np.arange(len(told)), high - low)
+                    place = order[np.arange(len(answer)) + np.repeat(low - (np.cumsum(high - low) - (high - low)), high - low)]
+                    doc, start = found.doc[place], found.start[place] - base[found.doc[place]]
+                    first, last, by = (told.column(c).to_numpy()[answer] for c in ("from_window", "to_window", "first_doc"))
+                    for d, *window in zip(doc.tolist(), (start + first).tolist(), (start + last).tolist(), by.tolist(), strict=True):
+                        windows[d].append(window)
+                out = finish(ids, texts, windows)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *[pa.array(out[f.name], f.type) for f in arrow]], names=["doc_id", *arrow.names])
+
+    repeated = ask(ask(blocks, minimisers, _seen_elsewhere), regions, judged)
+    return repeated.select("texts", "answers").mapInArrow(finish_all, StructType([StructField("doc_id", LongType()), *made]))
+
+
+def covered(n: int, windows: list[list[int]], k: int) -> np.ndarray:
+    """True for each of ``n`` units that lies in one of the windows of ``k`` units."""
     steps = np.zeros(n + 1, np.int32)
-    if spans:
-        np.add.at(steps, [s["lo"] for s in spans], 1)
-        np.add.at(steps, [s["hi"] for s in spans], -1)
+    np.add.at(steps, [w[0] for w in windows], 1)
+    np.add.at(steps, [w[1] + k for w in windows], -1)
     return np.cumsum(steps[:-1]) > 0

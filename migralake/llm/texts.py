@@ -33,10 +33,10 @@ def lower_ascii(text: bytes) -> bytes:
     return text.translate(_LOWER)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back, to cut its lineage."""
     path = scratch_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,13 +7,12 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from .regions import covered, find_repeats, with_spans
-from .texts import RollingHash, WordHashes, documents, map_texts
+from .regions import covered, remove_repeats
+from .texts import RollingHash, WordHashes, documents
 
 WINDOW_WORDS = 13
-MINIMISER_WORDS = 3
+MINIMISER_WORDS = 5
 
 
 WORDS = WordHashes()
@@ -55,7 +54,7 @@ def _earlier_windows(k: int):
         again |= copies[string[place]] > 1
         place, key = place[again], key[again]
         if not len(place):
-            return {c: [] for c in ("region", "minimiser", "from_window", "to_window", "first_doc")}
+            return {c: [] for c in ("region", "from_window", "to_window", "first_doc")}
         two = RollingHash(units ^ (units >> np.uint64(29)), base=0xC2B2AE3D27D4EB4F).windows(k)[place]
         order = np.lexsort((two, key))
         place, key, two = place[order], key[order], two[order]
@@ -71,7 +70,7 @@ def _earlier_windows(k: int):
         start = np.flatnonzero(cut)[:len(place)]
         stop = np.append(start[1:], len(place)) - 1 if len(place) else start
         own = string[place[start]]
-        return {"region": rows.column("region").to_numpy()[own], "minimiser": rows.column("minimiser").to_numpy()[own],
+        return {"region": rows.column("region").to_numpy()[own],
                 "from_window": at[place[start]], "to_window": at[place[stop]], "first_doc": least[start]}
 
     return judge
@@ -88,24 +87,25 @@ def remove_earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS, doc_id:
     window stay whole; an empty table gives an empty result.
     Documents without an id stay whole and are not compared with.
     """
-    found = find_repeats(docs, _word_units, _earlier_windows(window), window, MINIMISER_WORDS, doc_id, text)
-    joined = with_spans(docs, found.where(F.col("first_doc") < F.col("doc_id")), window, doc_id, text)
-
-    def keep(texts: list[bytes | None], spans: list) -> dict:
+    def keep(ids: list, texts: list[bytes | None], windows: list[list]) -> dict:
         out = {"n_words": [], "n_removed": [], "kept_sha256": [], "kept_text": []}
-        for value, found_in in zip(texts, spans, strict=True):
-            words = (value or b"").split()
-            gone = np.flatnonzero(covered(len(words), found_in)) if found_in else ()
-            for i in gone:
-                words[i] = None
-            kept = b" ".join([w for w in words if w is not None] if len(gone) else words)
+        for own, value, found in zip(ids, texts, windows, strict=True):
+            words, n = (value or b"").split(), 0
+            earlier = [w for w in found if w[2] < own]
+            if earlier:
+                gone = covered(len(words), earlier, window)
+                n = int(gone.sum())
+                kept = b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])
+            else:
+                kept = b" ".join(words)
             out["n_words"].append(len(words))
-            out["n_removed"].append(len(gone))
+            out["n_removed"].append(n)
             out["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
             out["kept_text"].append(kept.decode("utf-8", "replace"))
         return out
 
-    return map_texts(joined, keep, "n_words long, n_removed long, kept_sha256 string, kept_text string", extra=["spans"])
+    return remove_repeats(docs, _word_units, _earlier_windows(window), keep, "n_words long, n_removed long, kept_sha256 string, kept_text string",
+                          window, MINIMISER_WORDS, doc_id, text)
 
 
 def run_word_passage_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

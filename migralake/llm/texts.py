@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from ..sources.session import scratch_dir
 
 # Bytes of text that one step handles at a time inside a task; a longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Words ASCII white space separates. bytes.split() without arguments splits on exactly
 # blank, tab, newline, vertical tab, form feed and carriage return.

@@ -6,8 +6,8 @@
    leading zeros and a few bits behind them. Empty registers borrow from others, so
    short texts are comparable too.
 3. Bands of registers are hashed. Documents that share a band are candidates.
-4. Within a band all members are compared with one centre, round after round with new
-   centres, which links a large group of near copies at linear cost. Only members that
+4. Within a band all members are compared with a few centres, then with a few others,
+   which links a large group of near copies at linear cost. Only members that
    no centre tied to the band's main component are compared with all others, so no link
    is lost.
 5. A comparison first estimates the similarity from the registers, corrected for chance
@@ -34,6 +34,8 @@ SIMILARITY = 85
 BANDS, BAND_REGISTERS = 32, 6
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
+# Members of a band are compared with so many centres in each of so many rounds.
+CENTRES, CENTRE_ROUNDS = 2, 2
 # The estimate must be this many standard deviations too low before a pair is dropped.
 DEVIATIONS = 6
 
@@ -131,13 +133,14 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             shared = len(one) + len(two) - len(np.union1d(one, two))
             good.append(100 * shared >= SIMILARITY * (len(one) + len(two) - shared))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
+        names = ["from_a", "from_b"]
+        yield pa.RecordBatch.from_arrays([batch.column(c) for c in names], names=names).filter(pa.array(good, pa.bool_()))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough."""
+    """The components ``a`` and ``b`` of the pairs whose full sets are similar enough."""
     side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"shingles_{c}"), F.col("signature").alias(f"signature_{c}"))
-    return written(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "a long, b long"), "similar")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "from_a long, from_b long").toDF("a", "b")
 
 
 def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -145,30 +148,30 @@ def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     other = right.select("band", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component")])
     fits = 100 * F.least("n", "other_n") >= SIMILARITY * F.greatest("n", "other_n")
     joined = left.join(other, (left["band"] == other["band"]) & (F.col("component") != F.col("other_component")) & fits)
-    return joined.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+    one, two = F.struct(F.col("id"), F.col("component")), F.struct(F.col("other_id").alias("id"), F.col("other_component").alias("component"))
+    return joined.select(F.least(one, two).alias("one"), F.greatest(one, two).alias("two")).distinct().select(
+        F.col("one.id").alias("a"), F.col("two.id").alias("b"), F.col("one.component").alias("from_a"), F.col("two.component").alias("from_b"))
 
 
 def _components_of_bands(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Components (as ``connected_components`` returns them) of all similar pairs that share a band."""
-    spark = members.sparkSession
-    found, turn, last = spark.createDataFrame([], "id long, component long"), 0, False
-    while True:
+    found = members.sparkSession.createDataFrame([], "id long, component long")
+    for turn in range(CENTRE_ROUNDS + 1):
         own = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        if last:
+        if turn < CENTRE_ROUNDS:
+            # New centres each round; nothing but their rows is sent to the members of their band.
+            chosen = [F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(CENTRES * turn + i))) for i in range(CENTRES)]
+            centres = own.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("c")).select("band", F.explode("c").alias("c"))
+            pairs = _pairs(own, centres.select("band", "c.*"))
+        else:
             sizes = own.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
             main = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
             pairs = _pairs(own.join(main, "band").where("component != main").drop("main"), own)
-        else:
-            # A new centre each round; nothing but its row is sent to the members of its band.
-            centre = own.groupBy("band").agg(F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(turn))).alias("c"))
-            pairs = _pairs(own, centre.select("band", "c.*"))
-        links = _linked(pairs, sets)
-        new = not links.isEmpty()
-        if new:
-            found = connected_components(links.union(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-        if last:
-            return found
-        turn, last = turn + 1, not new
+        # Only components that a new link joins take part; their members are renamed afterwards.
+        joined = connected_components(_linked(pairs, sets))
+        renamed = joined.select(F.col("id").alias("component"), F.col("component").alias("new"))
+        found = written(found.join(renamed, "component", "left").select("id", F.coalesce("new", "component").alias("component")).union(joined), "components")
+    return found
 
 
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

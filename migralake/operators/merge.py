@@ -42,10 +42,18 @@ def merge_last_wins(target: DataFrame, changes: DataFrame, on: Sequence[str],
     return merge_update(target, last, on, mapping)
 
 
+def absent_rows(source: DataFrame, target: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Source rows whose key the target lacks. NULL key parts equal one another, so a rerun finds them too."""
+    keys = target.select(*[F.col(k).alias(f"__k_{k}") for k in on])
+    same = F.lit(True)
+    for k in on:
+        same = same & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+    return source.join(keys, same, "left_anti")
+
+
 def merge_insert_missing(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
     """Insert source rows whose key is absent from the target; existing rows stay as they are."""
-    new = source.join(target.select(*on), list(on), "left_anti")
-    return target.unionByName(new.select(*target.columns))
+    return target.unionByName(absent_rows(source, target, on).select(*target.columns))
 
 
 def merge_accumulate(target: DataFrame, deltas: DataFrame, on: Sequence[str],

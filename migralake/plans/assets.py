@@ -357,7 +357,7 @@ def reload_ledger_slice(store: TargetStore, src: SourceTables, key: str) -> Data
 
 def apply_backfill(store: TargetStore, src: SourceTables) -> tuple[DataFrame, DataFrame]:
     """Rewind the A slice and the register to the pre-transfer location and account."""
-    fix = backfill(src)
+    fix = src.pin("asset_backfill", store.replace("asset_backfill", backfill(src)))
     a_events = backfilled_ledger(src).where(F.col("tipo_mov") == "A")
     store.replace_slice(LEDGER_TABLE, "A", a_events)
     reg = (asset_register(src).drop("codigo_set_pat", "codigo_cpl_pat")
@@ -372,7 +372,7 @@ def apply_state(store: TargetStore, src: SourceTables) -> DataFrame:
     reg = (store.read("asset_register").drop("valatu_pat", "codigo_cpl_pat")
            .join(state.select("codigo_pat", "valatu_pat", "codigo_cpl_pat", "dtlan_rev", "dtbai_pat",
                               "codigo_bai_pat"), "codigo_pat", "left"))
-    written = store.replace("asset_register_state", reg)
+    written = store.replace("asset_register", reg)
     flags = src.spark.createDataFrame([tuple("S" for _ in PARAMETER_FLAGS)],
                                       ", ".join(f"{f} string" for f in PARAMETER_FLAGS))
     store.replace("asset_parameters", flags)
@@ -392,6 +392,7 @@ def migrate_assets(store: TargetStore, src: SourceTables) -> dict[str, DataFrame
     out["asset_ledger"] = load_ledger(store, src)
     out["asset_origin_backfill"], out["asset_register"] = apply_backfill(store, src)
     out["asset_current_state"] = apply_state(store, src)
+    out["asset_register"] = store.read("asset_register")
     out["asset_ledger_resequence"] = store.replace("asset_ledger_resequenced", resequenced_ledger(src))
     return out
 

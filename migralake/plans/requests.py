@@ -2,9 +2,8 @@
 
 Request lines (``itemcompra``) arrive with exact repeated rows and stale versions.
 Rows that share ``(itemcompraid, itemcompraversao)`` are copies of one another, so
-deduplicating on that key is the same as deduplicating whole rows. The
-deduplicated lines are written once per run and shared by every job that reads
-them (see ``distinct_lines``).
+deduplicating on that key is the same as deduplicating whole rows. A run of many
+jobs writes the deduplicated lines once and shares them (see ``share_lines``).
 """
 
 from __future__ import annotations
@@ -26,20 +25,24 @@ LINE_KEY = ["itemcompraid", "itemcompraversao"]
 def distinct_lines(src: SourceTables, cols: list[str] | None = None) -> DataFrame:
     """Request lines with exact repeats removed, pruned to ``cols`` (all when None).
 
-    The deduplicated lines are written once per ``SourceTables`` as a Parquet table
-    in the shared checkpoint folder and read back by every job that needs them, so
-    the largest source table is shuffled once however many jobs read its lines, and
-    each reader still gets column pruning and filter pushdown. Copies of a key are
-    combined map-side before that shuffle.
+    Columns are pruned before copies are merged, so the scan and the shuffle carry only
+    what the job uses. After ``share_lines`` the written lines are read instead.
     """
-    def build():
-        path = scratch_dir(src.spark, "distinct-request-lines")
-        src.itemcompra.dropDuplicates(LINE_KEY).write.parquet(path)
-        return src.spark.read.schema(src.itemcompra.schema).parquet(path)
-    lines = src.derived("distinct_request_lines", build)
+    lines = src.derived("distinct_request_lines", lambda: None)
+    if lines is None:
+        lines = src.itemcompra
+        pruned = lines if cols is None else lines.select(*dict.fromkeys(LINE_KEY + cols))
+        return pruned.dropDuplicates(LINE_KEY)
     return lines if cols is None else lines.select(*dict.fromkeys(LINE_KEY + cols))
 
 
+def share_lines(src: SourceTables) -> DataFrame:
+    """Write the deduplicated lines once, for a run in which many jobs read them."""
+    path = scratch_dir(src.spark, "distinct-request-lines")
+    src.itemcompra.dropDuplicates(LINE_KEY).write.parquet(path)
+    return src.pin("distinct_request_lines", src.spark.read.schema(src.itemcompra.schema).parquet(path))
+
+
 DEDUP_COLUMNS = ["itemcompraid", "itemcompraversao", "itemcomprapedidoid", "itemcomprapedidoversao",
                  "itemcompraordem", "itemcompramaterialid", "itemcompraquantidade", "itemcompraorigem"]
 

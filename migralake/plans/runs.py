@@ -59,7 +59,9 @@ def load_reconciliation(src: SourceTables) -> DataFrame:
 def migrate_procurement(store: TargetStore, src: SourceTables) -> dict[str, DataFrame]:
     """Every procurement job in dependency order; returns each written target read back."""
     out: dict[str, DataFrame] = {}
+    requests.share_lines(src)
     out["material_catalog"] = catalog.load_catalog(src, store)
+    out["catalog_overflow_subgroups"] = store.replace("catalog_overflow_subgroups", catalog.overflow_subgroups(src))
     out["supplier_register"] = store.replace("supplier_register", suppliers.supplier_register(src))
     out["supplier_placeholder"] = store.replace(
         "supplier_placeholder", suppliers.with_placeholder(out["supplier_register"], src.pessoa))
@@ -74,11 +76,16 @@ def migrate_procurement(store: TargetStore, src: SourceTables) -> dict[str, Data
     out["quote_items"] = store.replace("quote_items", items)
     out["quote_item_rejects"] = store.replace("quote_item_rejects", item_rejects)
     out["quote_offers"] = store.replace("quote_offers", quotations.quote_offers(src))
+    out["quote_supplier_totals"] = store.replace("quote_supplier_totals", quotations.quote_supplier_totals(src))
+    out["tender_counters"] = store.replace("tender_counters", tenders.tender_counters(src))
+    out["tender_register"] = store.insert_missing(
+        "tender_register", tenders.latest_tender(src).select(*tenders.REGISTER_COLUMNS), ["numlic"])
     out["tenders"] = store.replace("tenders", tenders.tenders(src).select(*tenders.TENDER_COLUMNS))
     out["quote_tender_links"] = store.replace("quote_tender_links", tenders.link_quotes_to_tenders(src))
     t_items, t_rejects, _ = tenders.tender_items_split(src)
     out["tender_items"] = store.replace("tender_items", t_items)
     out["tender_item_rejects"] = store.replace("tender_item_rejects", t_rejects)
+    out["tender_item_details"] = store.insert_missing("tender_item_details", tenders.tender_item_details(src), ["numlic", "item"])
     out["tender_lots"] = store.replace("tender_lots", tenders.tender_lots(src))
     props, prop_rejects = tenders.proposals_split(src)
     out["proposals"] = store.replace("proposals", props)
@@ -86,6 +93,7 @@ def migrate_procurement(store: TargetStore, src: SourceTables) -> dict[str, Data
     out["tender_sessions"] = store.replace("tender_sessions", tenders.tender_sessions(src))
     out["item_status"] = store.replace("item_status", tenders.item_status(src))
     out["bid_rounds"] = store.replace("bid_rounds", tenders.bid_rounds(src))
+    out["final_bids"] = store.replace("final_bids", tenders.final_bids(src))
     out["awards"] = src.pin("awards", store.replace("awards", awards.awards(src).select(*awards.AWARD_COLUMNS)))
     header, lines = awards.price_registry(src)
     out["price_registry_headers"] = store.replace("price_registry_headers", header)

@@ -107,21 +107,26 @@ def tender_items_split(src: SourceTables) -> tuple[DataFrame, DataFrame, DataFra
     """
     def build():
         pl = _proposal_lines(src).where(F.col("codreduz").isNotNull() & (F.col("itemcompraorigem") != 4))
+        # An item's offers count once for each cost centre that asked for the material, so
+        # both sides are summed up before they meet and no pair of lines is ever formed.
         demand = (demand_lines(src).select(F.col("pedidocompraforprocessoid").alias("numlic"), "codreduz",
                                            F.col("item").alias("item_dem"), "codccusto")
-                  .where(F.col("numlic").isNotNull()))
-        linked = pl.join(demand, ["numlic", "codreduz"], "left")
+                  .where(F.col("numlic").isNotNull()).groupBy("numlic", "codreduz", "item_dem")
+                  .agg(F.min("codccusto").alias("codccusto"), (F.count_distinct("codccusto") + F.max(
+                      F.col("codccusto").isNull().cast("int"))).alias("__centres")))
         zero = F.lit(0)
-        collapsed = linked.select(
-            "numlic", "lotelic", "item", "item_dem", "codreduz", "codccusto",
+        collapsed = pl.select(
+            "numlic", "lotelic", "item", "codreduz",
             F.coalesce(F.col("itemcompraquantidade"), zero).alias("q"),
             F.coalesce(F.col("itemcomprapropvalorunitario"), zero).alias("p"),
             F.coalesce(F.col("itemcomprapropvalortotal"), zero).alias("t")).distinct()
-        grouped = collapsed.groupBy("numlic", "lotelic", "item", "item_dem", "codreduz").agg(
-            F.min("codccusto").alias("codccusto"),
-            F.sum("q").cast("decimal(38,4)").alias("quan"),
-            F.avg("p").cast("decimal(38,8)").alias("vaun"),
-            F.sum("t").cast("decimal(38,4)").alias("vato"))
+        offered = collapsed.groupBy("numlic", "lotelic", "item", "codreduz").agg(
+            F.sum("q").alias("quan"), F.avg("p").cast("decimal(38,8)").alias("vaun"), F.sum("t").alias("vato"))
+        times = F.coalesce("__centres", F.lit(1))
+        grouped = offered.join(demand, ["numlic", "codreduz"], "left").select(
+            "numlic", "lotelic", "item", "item_dem", "codreduz", "codccusto",
+            (F.col("quan") * times).cast("decimal(38,4)").alias("quan"), "vaun",
+            (F.col("vato") * times).cast("decimal(38,4)").alias("vato"))
         good, dups = keep_unique(grouped, ["numlic", "item"],
                                  [F.col("item_dem").asc_nulls_first(), F.col("lotelic").asc_nulls_first(),
                                   F.col("codreduz").asc_nulls_first(), F.col("codccusto").asc_nulls_first(),

@@ -28,6 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.merge import absent_rows
 from .session import checkpoint_dir
 
 TARGET_DIR_CONF = "spark.migralake.target.dir"
@@ -118,7 +119,7 @@ class TargetStore:
         if not self.exists(name):
             return self.replace(name, df)
         current = self.read(name)
-        new = df.join(current.select(*keys), list(keys), "left_anti")
+        new = absent_rows(df, current, keys)
         return self.replace(name, current.unionByName(new.select(*current.columns)))
 
     # ---------------------------------------------------------------- slices

@@ -7,12 +7,10 @@ data available now, and returns the resulting table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import SourceTables
-from ..sources.targets import target_root
+from ..sources.targets import TargetStore
 from .book_value import current_book_values, start_book_value_stream
 from .request_lines import start_line_dedup
 
@@ -20,8 +18,9 @@ DEDUP_COLUMNS = ["itemcompraid", "itemcompraversao", "itemcomprapedidoid", "item
                  "itemcompramaterialid", "itemcompraquantidade"]
 
 
-def _stream_dir(spark: SparkSession, name: str) -> str:
-    return f"{target_root(spark)}/streams/{name}-{uuid.uuid4().hex}"
+def _stream_dir(spark: SparkSession, source_dir: str, name: str) -> str:
+    """The folder of a job over one source, the same in every run, so that a run resumes where the last one ended."""
+    return f"{TargetStore.for_source(spark, source_dir).root}/streams/{name}"
 
 
 def request_line_stream_dedup(spark: SparkSession, source_path: str, work_dir: str,
@@ -44,7 +43,7 @@ def asset_book_value_stream(spark: SparkSession, history_path: str, incorporacao
 
 def run_request_line_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = request_line_stream_dedup(spark, f"{source_dir.rstrip('/')}/itemcompra.parquet",
-                                      _stream_dir(spark, "request_lines"))
+                                      _stream_dir(spark, source_dir, "request_lines"))
     return lines.select(*DEDUP_COLUMNS)
 
 
@@ -52,4 +51,4 @@ def run_asset_book_value_stream(spark: SparkSession, source_dir: str) -> DataFra
     root = source_dir.rstrip("/")
     assets = SourceTables(spark, root).incorporacao
     return asset_book_value_stream(spark, f"{root}/incorporacaohistorico.parquet", assets,
-                                   _stream_dir(spark, "book_value"))
+                                   _stream_dir(spark, source_dir, "book_value"))

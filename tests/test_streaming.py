@@ -38,3 +38,13 @@ def test_book_value_stream_matches_batch(spark, data_root, scratch_dir):
     batch = asset_book_value_stream(spark, f"{src}/incorporacaohistorico.parquet", assets, f"{scratch_dir}/once")
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert streamed.count() == assets.count()
+
+
+def test_registered_stream_resumes(spark, data_root):
+    """A second run finds the first one's checkpoint and adds nothing."""
+    from migralake.streaming.jobs import run_request_line_stream_dedup
+
+    once = run_request_line_stream_dedup(spark, f"{data_root}/sf0.001")
+    rows, files = once.count(), sorted(once.inputFiles())
+    twice = run_request_line_stream_dedup(spark, f"{data_root}/sf0.001")
+    assert (twice.count(), sorted(twice.inputFiles())) == (rows, files)

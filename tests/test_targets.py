@@ -17,6 +17,13 @@ def test_replace_is_idempotent_and_can_empty(spark, scratch_dir):
     assert store.read("t").count() == 0
 
 
+def test_rerun_with_null_key_parts_adds_nothing(spark, scratch_dir):
+    store = TargetStore(spark, f"{scratch_dir}/nulls")
+    rows = spark.createDataFrame([(1, None, "a"), (1, 2, "b"), (None, None, "c")], "k long, part long, v string")
+    for _ in range(3):
+        assert store.insert_missing("details", rows, ["k", "part"]).count() == 3
+
+
 def test_insert_missing_never_overwrites(spark, scratch_dir):
     store = TargetStore(spark, f"{scratch_dir}/t")
     store.replace("r", spark.createDataFrame([(1, "old")], "k int, v string"))
@@ -67,6 +74,8 @@ def test_whole_migrations_write_every_target(spark, data_root, scratch_dir):
     counts = {r["target"]: r["rows"] for r in assets.migration_summary(assets.migrate_assets(store, src)).collect()}
     n_assets = src.incorporacao.count()
     assert counts["asset_register"] == counts["asset_current_state"] == n_assets
+    state = {r["codigo_pat"]: r["valatu_pat"] for r in store.read("asset_register").collect()}
+    assert {r["codigo_pat"]: r["valatu_pat"] for r in assets.current_state(SourceTables(spark, src_dir)).collect()} == state
     assert counts["asset_ledger"] == counts["asset_ledger_resequence"] == assets.asset_ledger(
         SourceTables(spark, src_dir)).count()
     assert all(counts[t] == store.read(t).count() for t in ("asset_locations", "asset_conditions", "asset_groups"))
@@ -80,7 +89,11 @@ def test_whole_migrations_write_every_target(spark, data_root, scratch_dir):
     src = SourceTables(spark, src_dir)
     results = runs.migrate_procurement(store, src)
     counts = {r["target"]: r["rows"] for r in assets.migration_summary(results).collect()}
-    assert set(counts) == set(results)
+    assert set(counts) == set(results) >= {
+        "material_catalog", "catalog_overflow_subgroups", "supplier_register", "supplier_placeholder", "request_lines", "quote_headers",
+        "demand_lines", "quote_items", "quote_supplier_totals", "quote_offers", "tenders", "tender_counters", "tender_register",
+        "quote_tender_links", "tender_items", "tender_item_details", "tender_lots", "proposals", "tender_sessions", "item_status",
+        "bid_rounds", "final_bids", "awards", "price_registry_headers", "price_registry_lines", "amended_awards", "award_allocations"}
     assert counts["material_catalog"] == catalog.catalog(SourceTables(spark, src_dir)).count()
     assert counts["request_lines"] + counts["request_line_rejects"] == src.itemcompra.count()
     assert all(r["balanced"] for r in store.read("load_reconciliation").collect())

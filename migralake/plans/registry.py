@@ -12,9 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..streaming import jobs
-from . import assets, awards, catalog, quotations, requests, runs, suggestions, suppliers, tenders
+from . import assets, awards, catalog, quotations, registers, requests, runs, suggestions, suppliers, tenders
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "asset_disposal_types": registers.run_asset_disposal_types,
+    "asset_types": registers.run_asset_types,
+    "units_of_measure": registers.run_units_of_measure,
+    "warehouses": registers.run_warehouses,
     "amendments": awards.run_amendments,
     "approx_suppliers_per_material": quotations.run_approx_suppliers_per_material,
     "asset_acquisitions": assets.run_asset_acquisitions,

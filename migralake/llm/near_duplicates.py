@@ -9,7 +9,9 @@
 4. Within a band all members are compared with a few centres, then with a few others,
    which links a large group of near copies at linear cost. Only members that
    no centre tied to the band's main component are compared with all others, so no link
-   is lost.
+   is lost. Here a bit vector of each set (odd or even number of shingles per bucket) comes
+   first: two sets differ in at least as many shingles as their vectors do in bits, so the
+   join drops pairs that differ too much before any set is fetched.
 5. A comparison first estimates the similarity from the registers, corrected for chance
    agreement, and then counts the shared shingles of the full sets.
 """
@@ -36,6 +38,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 # Members of a band are compared with so many centres in each of so many rounds.
 CENTRES, CENTRE_ROUNDS = 2, 2
+# Bits of the vector that bounds how much two sets differ, in words of 64.
+PARITY_WORDS = 8
 # The estimate must be this many standard deviations too low before a pair is dropped.
 DEVIATIONS = 6
 
@@ -95,12 +99,18 @@ def estimate(one: np.ndarray, two: np.ndarray, size: int) -> float:
     return (float((one == two).mean()) - chance) / (1 - chance)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``64 * PARITY_WORDS`` buckets, whether an odd number of shingles falls into it."""
+    buckets = (mix(shingles) % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    return np.packbits((np.bincount(buckets, minlength=64 * PARITY_WORDS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _prints(texts: list[bytes | None]) -> dict:
     sets = shingle_sets(texts)
     signed = [s.view(np.int64) for s in sets]
     return {"n_shingles": [len(s) for s in sets],
             "print_a": [int(s.sum()) for s in signed], "print_b": [int(mix(s).view(np.int64).sum()) for s in sets],
-            "signature": [registers(s).tobytes() if len(s) else b"" for s in sets]}
+            "signature": [registers(s).tobytes() if len(s) else b"" for s in sets], "parity": [parity(s) for s in sets]}
 
 
 def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,16 +154,19 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs that share a band, lie in different components and have sizes that allow a link."""
-    other = right.select("band", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component")])
+    """Pairs that share a band, lie in different components and have sizes (and parities, if given) that allow a link."""
+    other = right.select(*[F.col(c).alias(f"other_{c}") for c in right.columns])
     fits = 100 * F.least("n", "other_n") >= SIMILARITY * F.greatest("n", "other_n")
-    joined = left.join(other, (left["band"] == other["band"]) & (F.col("component") != F.col("other_component")) & fits)
+    if "parity" in left.columns:
+        bits = [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS)]
+        fits &= (100 + SIMILARITY) * sum(bits[1:], bits[0]) <= (100 - SIMILARITY) * (F.col("n") + F.col("other_n"))
+    joined = left.join(other, (F.col("band") == F.col("other_band")) & (F.col("component") != F.col("other_component")) & fits)
     one, two = F.struct(F.col("id"), F.col("component")), F.struct(F.col("other_id").alias("id"), F.col("other_component").alias("component"))
     return joined.select(F.least(one, two).alias("one"), F.greatest(one, two).alias("two")).distinct().select(
         F.col("one.id").alias("a"), F.col("two.id").alias("b"), F.col("one.component").alias("from_a"), F.col("two.component").alias("from_b"))
 
 
-def _components_of_bands(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _components_of_bands(members: DataFrame, sets: DataFrame, parities: DataFrame) -> DataFrame:
     """Components (as ``connected_components`` returns them) of all similar pairs that share a band."""
     found = members.sparkSession.createDataFrame([], "id long, component long")
     for turn in range(CENTRE_ROUNDS + 1):
@@ -165,8 +178,9 @@ def _components_of_bands(members: DataFrame, sets: DataFrame) -> DataFrame:
             pairs = _pairs(own, centres.select("band", "c.*"))
         else:
             sizes = own.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
-            main = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
-            pairs = _pairs(own.join(main, "band").where("component != main").drop("main"), own)
+            main = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+            apart = own.join(main.where("parts > 1").drop("parts"), "band").join(parities, "id")
+            pairs = _pairs(apart.where("component != main"), apart)
         # Only components that a new link joins take part; their members are renamed afterwards.
         joined = connected_components(_linked(pairs, sets))
         renamed = joined.select(F.col("id").alias("component"), F.col("component").alias("new"))
@@ -184,18 +198,18 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     component is null and which are kept. Rows with the same id count as one document.
     """
     given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    prints = written(map_texts(given, _prints, "n_shingles long, print_a long, print_b long, signature binary"), "shingle-prints")
+    prints = written(map_texts(given, _prints, "n_shingles long, print_a long, print_b long, signature binary, parity array<long>"), "shingle-prints")
     same = ["n_shingles", "print_a", "print_b"]
-    stand_in = written(prints.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "distinct-sets")
+    stand_in = written(prints.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("parity").alias("parity")), "distinct-sets")
     bands = stand_in.select("id", F.col("n_shingles").alias("n"), "signature").mapInArrow(_band_rows, "band long, id long, n long")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
     members = written(bands.join(shared, "band"), "band-members")
     sets = written(given.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id")
                    .mapInArrow(_full_sets, "id long, shingles binary, signature binary"), "full-sets")
-    found = _components_of_bands(members, sets)
+    found = _components_of_bands(members, sets, stand_in.select("id", "parity"))
     groups = stand_in.select(*same, "id").join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return prints.drop("signature").join(groups, same, "left").select(
+    return prints.drop("signature", "parity").join(groups, same, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 

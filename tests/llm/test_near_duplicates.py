@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from migralake.llm.components import connected_components
-from migralake.llm.near_duplicates import estimate, group_near_duplicates, registers
+from migralake.llm.near_duplicates import estimate, group_near_duplicates, parity, registers
 
 from .corpus import documents, odd_texts
 
@@ -63,6 +63,22 @@ def test_estimate_is_close():
         assert abs(estimate(registers(one), registers(two), len(one)) - shared) < 0.12
 
 
+def test_parity_never_exceeds_the_difference():
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    for n, m in ((0, 5), (30, 0), (400, 3), (900, 600), (5, 2000)):
+        one, two = np.unique(pool[:n]), np.unique(pool[m:n + 2 * m])
+        bits = int(np.unpackbits((parity(one) ^ parity(two)).view(np.uint8)).sum())
+        assert bits <= len(np.setxor1d(one, two))
+    assert np.unpackbits((parity(pool[:50]) ^ parity(pool[40:90])).view(np.uint8)).sum() > 50
+
+
+def test_much_edited_copies_in_one_group(spark):
+    texts = near_copies(4, 250, 120, 9)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(documents(spark, texts)).collect()}
+    assert got == expected(texts)
+
+
 def test_components(spark):
     rnd = random.Random(3)
     links = [(i, i + 1) for i in range(100, 160)] + [(7, rnd.randrange(8, 60)) for _ in range(40)] + [(500, 501), (501, 500), (9, 9)]

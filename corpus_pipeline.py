@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from migralake.llm.bpe import decode_ids, encode_texts, read_tokenizer
+from migralake.llm.bpe import encode_and_decode, read_tokenizer
 from migralake.llm.decontamination import find_contamination
 from migralake.llm.near_duplicates import group_near_duplicates
 from migralake.llm.secrets import redact
@@ -51,8 +51,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` (packed little-endian unsigned 32-bit integers) and the text they decode to."""
-    tokenizer = read_tokenizer()
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+    return encode_and_decode(docs, read_tokenizer()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
 
 

@@ -30,7 +30,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 CHUNK_BYTES = 512
 CUT_BYTES = 16
 # Text whose ids a worker remembers, in bytes.
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 8 << 20
 
 BYTE_HASHES = np.random.default_rng(6).integers(1, 1 << 63, 256, dtype=np.uint64)
 _AGREES = re.compile(rb"(?<=[!-~]) ")
@@ -143,9 +143,20 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
                      keep=("doc_id", "ids"), text="ids")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """What ``decode_ids(encode_texts(docs))`` returns, in one pass, so that each task needs one worker and one vocabulary."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def both(texts: list[bytes | None]) -> dict:
+        encoder = _encoder(shared.value)
+        ids = encoder.encode(texts)
+        return {"ids": ids, "decoded": encoder.decode(ids)}
+
+    return map_texts(docs, both, "ids binary, decoded string")
+
+
 def run_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and of the text decoded from them."""
-    tokenizer = read_tokenizer()
-    return decode_ids(encode_texts(documents(spark, source_dir), tokenizer), tokenizer).select(
+    return encode_and_decode(documents(spark, source_dir), read_tokenizer()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

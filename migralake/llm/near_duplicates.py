@@ -131,7 +131,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "shingles_a"):
         columns = [batch.column(c).to_pylist() for c in ("shingles_a", "shingles_b", "signature_a", "signature_b")]
         good = []
         for a, b, sign_a, sign_b in zip(*columns, strict=True):

@@ -95,7 +95,7 @@ def text_bytes(docs: DataFrame, text: str = "text") -> int:
 class WordHashes(dict):
     """64-bit hashes of words, remembered while they fit a bounded table."""
 
-    LIMIT = 1 << 20
+    LIMIT = 1 << 17
 
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh3_64_intdigest(word)

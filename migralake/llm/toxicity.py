@@ -60,7 +60,7 @@ def plain(word: bytes) -> bytes:
 class Lexicon(dict):
     """Marks words: 1 for address, 2 for disguise, and the toxic weight in steps of 4."""
 
-    LIMIT = 1 << 20
+    LIMIT = 1 << 17
 
     def __init__(self, weights: dict[bytes, float]):
         super().__init__()

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from migralake.llm.bpe import ChunkEncoder, decode_ids, encode_texts, read_tokenizer
+from migralake.llm.bpe import ChunkEncoder, decode_ids, encode_and_decode, encode_texts, read_tokenizer
 
 from .corpus import documents, odd_texts
 
@@ -27,7 +27,9 @@ def hard_texts():
 def test_ids_equal_plain_encoding(spark, plain):
     texts = odd_texts(8) + hard_texts() + ["<|endoftext|>", "é" * 5000, " " * 3000, "ab" * 4000 + " c", None, ""]
     tokenizer = read_tokenizer()
-    got = {r.doc_id: r for r in decode_ids(encode_texts(documents(spark, texts, decoded="x"), tokenizer), tokenizer).collect()}
+    docs = documents(spark, texts, decoded="x")
+    got = {r.doc_id: r for r in encode_and_decode(docs, tokenizer).collect()}
+    assert got == {r.doc_id: r for r in decode_ids(encode_texts(docs, tokenizer), tokenizer).collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         ids = plain.encode(text or "", add_special_tokens=False).ids

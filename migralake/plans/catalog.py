@@ -70,34 +70,28 @@ def material_subgroups(hierarquia: DataFrame) -> DataFrame:
                     F.coalesce(F.col("hierarquiasubgrupoid"), F.lit(0)).cast("long").alias("subgrupo_ant")))
 
 
-def catalog_base(material: DataFrame, hierarquia: DataFrame) -> DataFrame:
-    """Catalogue rows with their path and base subgroup, before collision flags.
+def number_materials(material: DataFrame, hierarquia: DataFrame) -> DataFrame:
+    """The new code of every material with a hierarchy row, without any of its texts.
 
     Materials are numbered inside each path by material id with the balanced
-    numbering operator, because one path may hold most of the materials.
+    numbering operator, because one path may hold most of the materials. Only ids
+    and paths are sorted and written for it.
     """
     h = hierarquia.select("hierarquiaid", F.col("hierarquiaconcatniveis").alias("path"))
-    m = material.select("materialid", "materialhierarquiaid", "materialdescricao", "materialcaract",
-                        "materialconciddesc", "materialtipo", "materialsituacao")
-    joined = m.join(h, m["materialhierarquiaid"] == h["hierarquiaid"], "inner").drop("hierarquiaid")
+    m = material.select("materialid", "materialhierarquiaid")
+    joined = m.join(h, m["materialhierarquiaid"] == h["hierarquiaid"], "inner").select("materialid", "path")
     numbered = number_rows(joined, ["materialid"], "n", within=["path"])
     base_sub = subgroup_code(F.col("path"))
     subgroup, code = overflow_codes(F.col("n"), base_sub)
     grupo = group_code(F.col("path"))
-    caract = F.col("materialcaract")
     return numbered.select(
         F.col("materialid").alias("codreduz"),
         F.col("path"),
-        F.col("n"),
         base_sub.alias("subgrupo_base"),
         F.concat(grupo, F.lit("."), subgroup, F.lit("."), code).alias("cadpro"),
         grupo.alias("grupo"),
         subgroup.alias("subgrupo"),
         code.alias("codigo"),
-        F.col("materialdescricao").alias("disc1"),
-        F.when(caract.isNull() | (caract == F.lit("")), F.col("materialconciddesc")).otherwise(caract).alias("descr1"),
-        recode("materialtipo", MATERIAL_KIND, MATERIAL_KIND_OTHER).alias("tipopro"),
-        hidden_flag("materialsituacao").alias("ocultar"),
     )
 
 
@@ -105,34 +99,40 @@ CATALOG_COLUMNS = ["codreduz", "cadpro", "grupo", "subgrupo", "codigo", "disc1",
                    "tipopro", "ocultar", "colisao"]
 
 
-def with_collisions(base: DataFrame) -> DataFrame:
+def with_collisions(codes: DataFrame) -> DataFrame:
     """Flag rows whose code is held by another row (grouped count joined back)."""
-    shared = (base.where(F.col("cadpro").isNotNull()).groupBy("cadpro")
+    shared = (codes.where(F.col("cadpro").isNotNull()).groupBy("cadpro")
               .agg(F.count(F.lit(1)).alias("__holders")))
-    return (base.join(shared, "cadpro", "left")
+    return (codes.join(shared, "cadpro", "left")
             .withColumn("colisao", F.coalesce(F.col("__holders") > 1, F.lit(False)))
             .drop("__holders"))
 
 
-def material_catalog(src: SourceTables) -> DataFrame:
-    """The catalogue, one row per material with a hierarchy row (the material crosswalk)."""
-    def build():
-        return with_collisions(catalog_base(src.material, src.hierarquia))
-    return src.derived("material_catalog_full", build)
+def material_codes(src: SourceTables) -> DataFrame:
+    """The numbered materials, shared by everything that is built from one source."""
+    return src.derived("material_codes", lambda: number_materials(src.material, src.hierarquia))
 
 
 def catalog(src: SourceTables) -> DataFrame:
-    return material_catalog(src).select(*CATALOG_COLUMNS)
+    """The catalogue, one row per material with a hierarchy row: its code beside its texts."""
+    caract = F.col("materialcaract")
+    texts = src.material.select(
+        F.col("materialid").alias("codreduz"),
+        F.col("materialdescricao").alias("disc1"),
+        F.when(caract.isNull() | (caract == F.lit("")), F.col("materialconciddesc")).otherwise(caract).alias("descr1"),
+        recode("materialtipo", MATERIAL_KIND, MATERIAL_KIND_OTHER).alias("tipopro"),
+        hidden_flag("materialsituacao").alias("ocultar"))
+    return with_collisions(material_codes(src)).join(texts, "codreduz").select(*CATALOG_COLUMNS)
 
 
 def catalog_crosswalk(src: SourceTables) -> DataFrame:
     """Material id -> new code; one row per material by construction."""
-    return material_catalog(src).select("codreduz", "cadpro")
+    return material_codes(src).select("codreduz", "cadpro")
 
 
 def overflow_subgroups(src: SourceTables) -> DataFrame:
     """Subgroups created by the overflow rule, named after the subgroup they spill from."""
-    spilled = (material_catalog(src).where(F.col("subgrupo") != F.col("subgrupo_base"))
+    spilled = (material_codes(src).where(F.col("subgrupo") != F.col("subgrupo_base"))
                .select("grupo", "subgrupo", F.col("subgrupo_base").alias("subgrupo_origem")).distinct())
     names = (material_subgroups(src.hierarquia)
              .groupBy("grupo", "subgrupo")
@@ -144,7 +144,7 @@ def overflow_subgroups(src: SourceTables) -> DataFrame:
 
 def code_collisions(src: SourceTables) -> DataFrame:
     """Codes held by two or more materials, with the materials and paths involved."""
-    return (material_catalog(src).where(F.col("cadpro").isNotNull())
+    return (material_codes(src).where(F.col("cadpro").isNotNull())
             .groupBy("cadpro")
             .agg(F.count(F.lit(1)).alias("n_materials"),
                  F.min("codreduz").alias("first_codreduz"),
@@ -173,7 +173,7 @@ def material_rejects(src: SourceTables, loaded: DataFrame | None = None) -> Data
     """
     m = src.material.select("materialid", "materialhierarquiaid", "materialdescricao")
     h = src.hierarquia.select(F.col("hierarquiaid").alias("__h"))
-    cat = (loaded if loaded is not None else material_catalog(src)).select(F.col("codreduz").alias("__c"), "colisao")
+    cat = (loaded if loaded is not None else with_collisions(material_codes(src))).select(F.col("codreduz").alias("__c"), "colisao")
     tagged = (m.join(h, m["materialhierarquiaid"] == h["__h"], "left")
               .join(cat, m["materialid"] == cat["__c"], "left"))
     desc = F.col("materialdescricao")

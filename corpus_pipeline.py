@@ -17,6 +17,10 @@ from migralake.llm.texts import documents, map_texts, written
 from migralake.llm.toxicity import fit_on_corpus
 
 
+# Texts whose 5-word shingles are alike to so many percent teach a model the same thing; one of them is enough.
+NEAR_COPY = 80
+
+
 def _rows(docs: DataFrame) -> DataFrame:
     """Whole rows as the column ``doc``, beside their texts, so that no other column can clash with a document's own."""
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
@@ -29,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id. Rows without an id stay."""
-    kept = group_near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    kept = group_near_duplicates(docs, similarity=NEAR_COPY).where("kept and doc_id is not null").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
 

@@ -19,7 +19,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,11 @@ from .components import connected_components
 from .texts import RollingHash, WordHashes, as_bytes, documents, lower_ascii, map_texts, mix, slices, written
 
 SHINGLE_WORDS = 5
-# Two sets are linked from this similarity on, in percent.
+# Two sets are linked from this similarity on, in percent, unless the caller says otherwise.
 SIMILARITY = 85
-# At 85 % similarity, 32 bands of 6 registers all miss a pair once in four million.
-BANDS, BAND_REGISTERS = 32, 6
-REGISTERS = BANDS * BAND_REGISTERS
+REGISTERS = 192
+# The share of pairs at the limit that may have no band in common.
+MISSED = 3e-7
 MANTISSA_BITS = 10
 # Members of a band are compared with so many centres in each of so many rounds.
 CENTRES, CENTRE_ROUNDS = 2, 2
@@ -45,7 +45,15 @@ DEVIATIONS = 6
 
 WORDS = WordHashes()
 _BORROW = np.random.default_rng(9).integers(0, REGISTERS, (24, REGISTERS))
-_BAND_FACTORS = np.random.default_rng(10).integers(1, 1 << 62, BAND_REGISTERS, dtype=np.uint64) | np.uint64(1)
+_BAND_FACTORS = np.random.default_rng(10).integers(1, 1 << 62, REGISTERS, dtype=np.uint64) | np.uint64(1)
+
+
+def band_shape(similarity: int) -> tuple[int, int]:
+    """How many bands of how many registers: the longest bands that miss next to no pair of ``similarity`` percent."""
+    for size in range(12, 1, -1):
+        if (1 - (similarity / 100) ** size) ** (REGISTERS // size) <= MISSED:
+            return REGISTERS // size, size
+    return REGISTERS, 1
 
 
 def shingle_sets(texts: list[bytes | None], k: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -113,13 +121,15 @@ def _prints(texts: list[bytes | None]) -> dict:
             "signature": [registers(s).tobytes() if len(s) else b"" for s in sets], "parity": [parity(s) for s in sets]}
 
 
-def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _band_rows(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
+    n, size = band_shape(similarity)
     for batch in batches:
         if batch.num_rows:
-            bands = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, BANDS, BAND_REGISTERS)
-            keys = mix((bands.astype(np.uint64) * _BAND_FACTORS).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x51ED270B))
+            signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            bands = signatures[:, :n * size].reshape(-1, n, size)
+            keys = mix((bands.astype(np.uint64) * _BAND_FACTORS[:size]).sum(2, dtype=np.uint64) + np.arange(n, dtype=np.uint64) * np.uint64(0x51ED270B))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), *[pa.array(np.repeat(batch.column(c).to_numpy(), BANDS)) for c in ("id", "n")]],
+                [pa.array(keys.ravel().view(np.int64)), *[pa.array(np.repeat(batch.column(c).to_numpy(), n)) for c in ("id", "n")]],
                 names=["band", "id", "n"])
 
 
@@ -130,43 +140,43 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([registers(s).tobytes() for s in sets], pa.binary())], names=["id", "shingles", "signature"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "shingles_a"):
         columns = [batch.column(c).to_pylist() for c in ("shingles_a", "shingles_b", "signature_a", "signature_b")]
         good = []
         for a, b, sign_a, sign_b in zip(*columns, strict=True):
             one, two = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
             size = max(len(one), len(two))
-            low = SIMILARITY / 100 - DEVIATIONS * (0.1275 / min(size, REGISTERS)) ** 0.5
+            low = similarity / 100 - DEVIATIONS * (0.1275 / min(size, REGISTERS)) ** 0.5
             if estimate(np.frombuffer(sign_a, np.uint16), np.frombuffer(sign_b, np.uint16), size) < low:
                 good.append(False)
                 continue
             shared = len(one) + len(two) - len(np.union1d(one, two))
-            good.append(100 * shared >= SIMILARITY * (len(one) + len(two) - shared))
+            good.append(100 * shared >= similarity * (len(one) + len(two) - shared))
         names = ["from_a", "from_b"]
         yield pa.RecordBatch.from_arrays([batch.column(c) for c in names], names=names).filter(pa.array(good, pa.bool_()))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The components ``a`` and ``b`` of the pairs whose full sets are similar enough."""
     side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"shingles_{c}"), F.col("signature").alias(f"signature_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "from_a long, from_b long").toDF("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(partial(_similar, similarity=similarity), "from_a long, from_b long").toDF("a", "b")
 
 
-def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+def _pairs(left: DataFrame, right: DataFrame, similarity: int) -> DataFrame:
     """Pairs that share a band, lie in different components and have sizes (and parities, if given) that allow a link."""
     other = right.select(*[F.col(c).alias(f"other_{c}") for c in right.columns])
-    fits = 100 * F.least("n", "other_n") >= SIMILARITY * F.greatest("n", "other_n")
+    fits = 100 * F.least("n", "other_n") >= similarity * F.greatest("n", "other_n")
     if "parity" in left.columns:
         bits = [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS)]
-        fits &= (100 + SIMILARITY) * sum(bits[1:], bits[0]) <= (100 - SIMILARITY) * (F.col("n") + F.col("other_n"))
+        fits &= (100 + similarity) * sum(bits[1:], bits[0]) <= (100 - similarity) * (F.col("n") + F.col("other_n"))
     joined = left.join(other, (F.col("band") == F.col("other_band")) & (F.col("component") != F.col("other_component")) & fits)
     one, two = F.struct(F.col("id"), F.col("component")), F.struct(F.col("other_id").alias("id"), F.col("other_component").alias("component"))
     return joined.select(F.least(one, two).alias("one"), F.greatest(one, two).alias("two")).distinct().select(
         F.col("one.id").alias("a"), F.col("two.id").alias("b"), F.col("one.component").alias("from_a"), F.col("two.component").alias("from_b"))
 
 
-def _components_of_bands(members: DataFrame, sets: DataFrame, parities: DataFrame) -> DataFrame:
+def _components_of_bands(members: DataFrame, sets: DataFrame, parities: DataFrame, similarity: int) -> DataFrame:
     """Components (as ``connected_components`` returns them) of all similar pairs that share a band."""
     found = members.sparkSession.createDataFrame([], "id long, component long")
     for turn in range(CENTRE_ROUNDS + 1):
@@ -175,21 +185,21 @@ def _components_of_bands(members: DataFrame, sets: DataFrame, parities: DataFram
             # New centres each round; nothing but their rows is sent to the members of their band.
             chosen = [F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(CENTRES * turn + i))) for i in range(CENTRES)]
             centres = own.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("c")).select("band", F.explode("c").alias("c"))
-            pairs = _pairs(own, centres.select("band", "c.*"))
+            pairs = _pairs(own, centres.select("band", "c.*"), similarity)
         else:
             sizes = own.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
             main = sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
             apart = own.join(main.where("parts > 1").drop("parts"), "band").join(parities, "id")
-            pairs = _pairs(apart.where("component != main"), apart)
+            pairs = _pairs(apart.where("component != main"), apart, similarity)
         # Only components that a new link joins take part; their members are renamed afterwards.
-        joined = connected_components(_linked(pairs, sets))
+        joined = connected_components(_linked(pairs, sets, similarity))
         renamed = joined.select(F.col("id").alias("component"), F.col("component").alias("new"))
         found = written(found.join(renamed, "component", "left").select("id", F.coalesce("new", "component").alias("component")).union(joined), "components")
     return found
 
 
-def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Link documents whose sets of 5-word shingles are at least 85 % alike, and follow the links.
+def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
+    """Link documents whose sets of 5-word shingles are at least ``similarity`` percent alike, and follow the links.
 
     Words are separated by ASCII white space, with A-Z in lower case. Returns ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id that links reach, the own one
@@ -201,12 +211,12 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     prints = written(map_texts(given, _prints, "n_shingles long, print_a long, print_b long, signature binary, parity array<long>"), "shingle-prints")
     same = ["n_shingles", "print_a", "print_b"]
     stand_in = written(prints.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("parity").alias("parity")), "distinct-sets")
-    bands = stand_in.select("id", F.col("n_shingles").alias("n"), "signature").mapInArrow(_band_rows, "band long, id long, n long")
+    bands = stand_in.select("id", F.col("n_shingles").alias("n"), "signature").mapInArrow(partial(_band_rows, similarity=similarity), "band long, id long, n long")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
     members = written(bands.join(shared, "band"), "band-members")
     sets = written(given.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id")
                    .mapInArrow(_full_sets, "id long, shingles binary, signature binary"), "full-sets")
-    found = _components_of_bands(members, sets, stand_in.select("id", "parity"))
+    found = _components_of_bands(members, sets, stand_in.select("id", "parity"), similarity)
     groups = stand_in.select(*same, "id").join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return prints.drop("signature", "parity").join(groups, same, "left").select(

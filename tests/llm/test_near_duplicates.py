@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from migralake.llm.components import connected_components
-from migralake.llm.near_duplicates import estimate, group_near_duplicates, parity, registers
+from migralake.llm.near_duplicates import band_shape, estimate, group_near_duplicates, parity, registers
 
 from .corpus import documents, odd_texts
 
@@ -13,7 +13,7 @@ def shingles(text):
     return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} if w else set()
 
 
-def expected(texts):
+def expected(texts, similarity=85):
     sets, root = [shingles(t) for t in texts], list(range(len(texts)))
 
     def find(i):
@@ -24,7 +24,7 @@ def expected(texts):
     for i in range(len(texts)):
         for j in range(i):
             shared = len(sets[i] & sets[j])
-            if shared and 100 * shared >= 85 * (len(sets[i]) + len(sets[j]) - shared):
+            if shared and 100 * shared >= similarity * (len(sets[i]) + len(sets[j]) - shared):
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
     return {i: (len(sets[i]), find(i)) for i in range(len(texts))}
@@ -79,6 +79,19 @@ def test_much_edited_copies_in_one_group(spark):
     assert got == expected(texts)
 
 
+def test_lower_limit_links_looser_copies(spark):
+    texts = near_copies(6, 80, 100, 6) + near_copies(7, 40, 60, 3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(documents(spark, texts), similarity=80).collect()}
+    assert got == expected(texts, 80) != expected(texts)
+
+
+def test_bands_miss_next_to_nothing_at_the_limit():
+    assert band_shape(85) == (32, 6)
+    for similarity in (70, 80, 90):
+        n, size = band_shape(similarity)
+        assert (1 - (similarity / 100) ** size) ** n < 1e-6
+
+
 def test_components(spark):
     rnd = random.Random(3)
     links = [(i, i + 1) for i in range(100, 160)] + [(7, rnd.randrange(8, 60)) for _ in range(40)] + [(500, 501), (501, 500), (9, 9)]

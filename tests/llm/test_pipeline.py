@@ -40,6 +40,14 @@ def test_stages_take_effect_and_keep_columns(spark, tmp_path):
     assert pipeline.encode_tokens(spark, docs, str(tmp_path)).where("text != ''").count() == sum(bool(t) for t in texts)
 
 
+def test_copies_a_little_over_four_fifths_alike_go(spark, tmp_path):
+    words = [f"w{i}" for i in range(104)]
+    # Two changed words touch 10 of 100 shingles: 90 of 110 are shared.
+    edited = [*words[:30], "x", *words[31:60], "y", *words[61:]]
+    kept = pipeline.drop_near_duplicates(spark, documents(spark, [" ".join(words), " ".join(edited)]), str(tmp_path))
+    assert [r.doc_id for r in kept.collect()] == [0]
+
+
 def test_whole_run(spark, tmp_path):
     texts, _ = corpus(spark, tmp_path)
     rows = pipeline.run(spark, str(tmp_path)).collect()

@@ -26,12 +26,17 @@ HEX = re.compile(r"[0-9a-f]+")
 ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 8, 16, 32
 
-SENSITIVE_WORDS = (*ASSIGN_WORDS, b"credential", b"private_key", b"privatekey", b"auth_key", b"access_key", b"bearer ",
+SENSITIVE_WORDS = (*ASSIGN_WORDS, b"credential", b"private_key", b"privatekey", b"private key", b"auth_key", b"access_key", b"bearer ",
                    b"authorization", b"client_id", b"passphrase")
 SENSITIVE = re.compile("|".join(re.escape(w.decode()) for w in SENSITIVE_WORDS), re.ASCII | re.IGNORECASE)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-# A candidate starts within so many characters behind a sensitive word.
+# Characters of the shortest candidate.
+HEAD = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{HEAD},}}")
+# A candidate starts within so many characters behind a sensitive word or another novel string,
+# so all lines of a key are reached.
 REACH = 80
+# What is left of a key in the last line of its block.
+LAST_LINE = re.compile(r"(?:\s|\\[nr])+([A-Za-z0-9+/=]{1,15})(?:\s|\\[nr])+-----END")
 # Characters around a candidate that may explain it.
 SURROUNDING = 400
 # Compressed bytes per character from which a candidate counts as random.
@@ -49,6 +54,22 @@ IDENTIFIERS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789 00000000000000000000000000000000 xxxxxxxxxxxxxxxxxxxxxxxx ----------------")
 
 
+# Pairs of letters that are common in words; random letters hold few of them.
+LETTER_PAIRS = frozenset(
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur "
+    "ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh "
+    "ir su id os iv ia am fi ci vi pl ig tu ev ld ry mp fe bl ab gh ty op wo sa ay ex ke fr oo av ag if ap gr od bo sp rd do uc bu ei ov by rm ep tt oc fa "
+    "ef cu rn sc gi da yo cr cl du ga qu ue ff ba ey ls va um pp ua up lu go ht ru ug ds lt pi rc rr eg au ck ew mu br bi pt ak pu ui rg ib tl ny ki rk ys".split())
+# Share of such pairs from which a string of letters counts as words.
+WORDLIKE = 0.65
+
+
+def _is_words(string: str) -> bool:
+    """Whether a string without digits reads as words, such as the name of a class or a path."""
+    pairs = [a + b for part in re.findall(r"[a-z]+", string.lower()) for a, b in zip(part[:-1], part[1:], strict=True)]
+    return not re.search(r"[0-9]", string) and sum(p in LETTER_PAIRS for p in pairs) >= WORDLIKE * len(pairs)
+
+
 @lru_cache(1)
 def _compressor() -> zstandard.ZstdCompressor:
     words = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -63,6 +84,27 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(size(around + b"\n" + text[start:end].encode())) - len(size(around))) / (end - start)
 
 
+def _novel_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of each novel string near a sensitive word, in order."""
+    spans, strings, seen, ahead = set(), set(), 0, CANDIDATE.search(text)
+    for word in SENSITIVE.finditer(text):
+        limit, seen = word.end() + REACH, max(word.end(), seen)
+        while ahead:
+            if ahead.start() < seen:
+                ahead = CANDIDATE.search(text, seen)
+                continue
+            if ahead.start() > limit:
+                break
+            seen = ahead.end()
+            if ahead[0] in strings or not _is_words(ahead[0]) and novelty(text, *ahead.span()) >= NOVELTY:
+                spans.add(ahead.span())
+                strings.add(ahead[0])
+                limit = seen + REACH
+                if rest := LAST_LINE.match(text, seen):
+                    spans.add(rest.span(1))
+    return sorted(spans)
+
+
 _HEX_OR_BLANK = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 
 
@@ -84,15 +126,12 @@ def find_spans(value: bytes | None) -> list[tuple[int, int, int]]:
     if hexes:
         out += [(m.start(), 2, m.end()) for m in HEX.finditer(text) if len(m[0]) >= MIN_HEX]
     if sensitive:
-        known, seen = sorted((a, b) for a, _, b in out), -1
-        for word in SENSITIVE.finditer(text):
-            for m in CANDIDATE.finditer(text, max(word.end(), seen)):
-                if m.start() > word.end() + REACH:
-                    break
-                seen = m.end()
-                mixed = re.search(r"[0-9]", m[0]) and re.search(r"[A-Za-z]", m[0])
-                if mixed and not any(a < m.end() and m.start() < b for a, b in known) and novelty(text, *m.span()) >= NOVELTY:
-                    out.append((m.start(), 3, m.end()))
+        known, at = sorted((a, b) for a, _, b in out), 0
+        for start, end in _novel_spans(text):
+            while at < len(known) and known[at][1] <= start:
+                at += 1
+            if at == len(known) or known[at][0] >= end:
+                out.append((start, 3, end))
     return sorted(out)
 
 

@@ -3,7 +3,8 @@
 A string near a sensitive word (such as "token" or "credential") is a candidate. Its
 novelty is the number of compressed bytes it adds to the text around it, with a dictionary
 of common identifiers at hand. Names, paths and repeated values add next to nothing; a
-random key adds about its own length.
+random key adds about its own length. All copies of such a string are reported, wherever
+they stand.
 """
 
 from __future__ import annotations
@@ -79,13 +80,14 @@ def _compressor() -> zstandard.ZstdCompressor:
 
 def novelty(text: str, start: int, end: int) -> float:
     """Compressed bytes per character that ``text[start:end]`` adds to the text around it."""
-    around = (text[max(0, start - SURROUNDING):start] + "\n" + text[end:end + SURROUNDING]).encode()
-    size = _compressor().compress
-    return (len(size(around + b"\n" + text[start:end].encode())) - len(size(around))) / (end - start)
+    own, size = text[start:end], _compressor().compress
+    # Its own copies explain nothing: a key is no less random for being used twice.
+    around = "\n".join(side.replace(own, "") for side in (text[max(0, start - SURROUNDING):start], text[end:end + SURROUNDING])).encode()
+    return (len(size(around + b"\n" + own.encode())) - len(size(around))) / (end - start)
 
 
 def _novel_spans(text: str) -> list[tuple[int, int]]:
-    """Start and end of each novel string near a sensitive word, in order."""
+    """Start and end of each novel string near a sensitive word and of all its copies, in order."""
     spans, strings, seen, ahead = set(), set(), 0, CANDIDATE.search(text)
     for word in SENSITIVE.finditer(text):
         limit, seen = word.end() + REACH, max(word.end(), seen)
@@ -102,7 +104,31 @@ def _novel_spans(text: str) -> list[tuple[int, int]]:
                 limit = seen + REACH
                 if rest := LAST_LINE.match(text, seen):
                     spans.add(rest.span(1))
-    return sorted(spans)
+    apart: list[tuple[int, int]] = []
+    for start, end in sorted(spans | _copies(text, strings)):
+        if apart and start < apart[-1][1]:
+            apart[-1] = apart[-1][0], max(end, apart[-1][1])
+        else:
+            apart.append((start, end))
+    return apart
+
+
+def _copies(text: str, strings: set[str]) -> set[tuple[int, int]]:
+    """Where ``strings`` stand in ``text``, also as parts of longer ones."""
+    if not strings:
+        return set()
+    # Looked up by their first characters, so the search is as fast for many strings as for one.
+    by_head, out = {}, set()
+    for string in sorted((s.lstrip("=") for s in strings), key=len, reverse=True):
+        by_head.setdefault(string[:HEAD], []).append(string)
+    for run in CANDIDATE.finditer(text):
+        at = run.start()
+        while at + HEAD <= run.end():
+            found = next((s for s in by_head.get(text[at:at + HEAD], ()) if text.startswith(s, at)), None)
+            if found:
+                out.add((at, at + len(found)))
+            at += len(found or "x")
+    return out
 
 
 _HEX_OR_BLANK = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))

@@ -2,8 +2,9 @@
 
 Many operators need to know, for a word or a passage, what the rest of the corpus says
 about it. Blocks make that exchange small and even: a block sends each distinct thing once,
-however many of its documents hold it, and the answer comes back to the block. No key is
-hot, since a bucket gets one message per block at most.
+however many of its documents hold it, and the answer comes back to the block. A
+bucket gets one message per block at most; what must stay small is what a message says
+about a single key.
 """
 
 from __future__ import annotations

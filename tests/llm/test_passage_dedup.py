@@ -1,10 +1,12 @@
 import hashlib
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
+from migralake.llm import regions
 from migralake.llm.byte_dedup import remove_repeated_bytes
-from migralake.llm.word_dedup import remove_earlier_passages
+from migralake.llm.word_dedup import _earlier_windows, _word_units, remove_earlier_passages
 
 from .corpus import documents, odd_texts
 
@@ -60,6 +62,29 @@ def test_repeated_bytes_match_brute_force(spark, seed, match):
     assert sum(r.n_removed for r in got) > 1000
 
 
+def test_common_line_does_not_fill_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(regions, "CROWD", 8)
+    rnd = random.Random(7)
+    other = lambda n: " ".join(f"{rnd.randrange(10**6)}" for _ in range(n))
+    line = " ".join(f"common{i}" for i in range(12))
+    # The line alone is shorter than a window; some texts go on alike behind it.
+    texts = [f"{other(20)} {line} {'and on ' * (i % 3)}{other(20)}" for i in range(90)] + odd_texts(6, n=20)
+    docs, rows = documents(spark, texts), list(enumerate(texts))
+
+    def judge(table):
+        most = max(Counter(table.column("minimiser").to_pylist()).values())
+        if most > 16:
+            raise ValueError(f"{most} regions of one minimiser in a bucket")
+        return _earlier_windows(13)(table)
+
+    finish = lambda ids, texts, windows: {"n": [len(w) for w in windows]}
+    assert regions.remove_repeats(docs, _word_units, judge, finish, "n long", 13, 5).where("n > 0").count() > 50
+    got = remove_earlier_passages(docs).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == words_left(rows)
+    got = remove_repeated_bytes(docs, match=110).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == bytes_left(rows, 110)
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert remove_earlier_passages(none).collect() == []

@@ -5,7 +5,9 @@ probability of the word's class after the class before it and of the word within
 
 Classes come from exchange clustering. The most frequent words are moved one by one to the
 class that fits their neighbours best, until few move. Every other word then joins the
-class that fits its own neighbours, in parallel over the whole vocabulary. Words seen at
+class that fits its own neighbours. From there on the whole vocabulary is exchanged in
+parallel: in each round every word, frequent or not, moves to the class that fits the
+classes its neighbours had in the round before. Words seen at
 most once in training form a class of their own, which also stands for unseen words, and
 so does the end of a text.
 
@@ -16,7 +18,6 @@ class, so the vocabulary may be of any size and no word is hot.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +30,11 @@ from .blocks import from_blocks, pack_blocks, to_block
 from .texts import as_bytes, documents, lower_ascii, text_bytes, written
 
 CLASSES = 40
-# Words whose classes are found by moving them one at a time.
-EXCHANGED_WORDS = 800
+# Words that start the classes, moved one at a time.
+FIRST_WORDS = 800
 SWEEPS = 12
+# Rounds in which all words are exchanged.
+ROUNDS = 3
 BUCKET_BYTES = 16 << 20
 
 # Behind the classes of words stand those of rare words and of the end of a text.
@@ -66,6 +69,15 @@ class Block:
         self.trained = np.repeat(self.training, self.lengths)
         self.buckets = buckets
 
+    def told(self, answer: list) -> tuple[np.ndarray, np.ndarray]:
+        """Total count and class of each word, from what the buckets said."""
+        count, own = np.zeros(len(self.words), np.int64), np.zeros(len(self.words), np.int64)
+        got = {a["bucket"]: a for a in answer}
+        for bucket, numbers in self.by_bucket():
+            count[numbers] = np.frombuffer(got[bucket]["counts"], np.int64)
+            own[numbers] = np.frombuffer(got[bucket]["classes"], np.uint8)
+        return count, own
+
     def by_bucket(self) -> list[tuple[int, np.ndarray]]:
         """Each bucket with the numbers of its words."""
         bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % self.buckets for w in self.words), np.int64, len(self.words))
@@ -75,19 +87,16 @@ class Block:
 
 
 def _frequent_words(blocks: DataFrame) -> list[bytes]:
-    """About the most frequent training words: each is among the leading ones of some block."""
-    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
+    """The most frequent training words."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed in batch.column("texts").to_pylist():
                 block = Block(packed)
                 count = np.bincount(block.tokens[block.trained], minlength=len(block.words))
-                best = np.argsort(-count, kind="stable")[:4 * EXCHANGED_WORDS]
-                total.update({block.words[i]: int(count[i]) for i in best.tolist() if count[i]})
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())], names=["word", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(block.words, pa.binary()), pa.array(count)], names=["word", "n"])
 
-    rows = blocks.mapInArrow(leading, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    best = rows.where((F.col("n") > 1) & (F.col("word") != F.lit(bytearray(_END_WORD)))).orderBy(F.desc("n"), "word").limit(EXCHANGED_WORDS)
+    rows = blocks.select("texts").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    best = rows.where((F.col("n") > 1) & (F.col("word") != F.lit(bytearray(_END_WORD)))).orderBy(F.desc("n"), "word").limit(FIRST_WORDS)
     return [bytes(r["word"]) for r in best.collect()]
 
 
@@ -156,25 +165,54 @@ def exchange_classes(follows: np.ndarray, classes: int = CLASSES, sweeps: int =
     return own[:-1], pairs
 
 
+def _with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    """``blocks`` with what the buckets said about their words."""
+    given = answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "counts", "classes")).alias("answers"))
+    return blocks.join(given, "block")
+
+
+def _class_pairs(blocks: DataFrame, buckets: int) -> np.ndarray:
+    """How often each class follows each other one in training, by the classes in ``answers``."""
+    size = END + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for packed, answer in zip(batch.column("texts").to_pylist(), batch.column("answers").to_pylist(), strict=True):
+                block = Block(packed, buckets)
+                classes = block.told(answer)[1][block.tokens[block.trained]]
+                total += np.bincount(np.append(END, classes[:-1])[:len(classes)] * size + classes, minlength=size * size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total)], names=["step", "n"])
+
+    total = np.zeros(size * size)
+    for row in blocks.select("texts", "answers").mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).collect():
+        total[row["step"]] = row["n"]
+    return total.reshape(size, size)
+
+
 def _classify(blocks: DataFrame, known: dict[bytes, int], fit: np.ndarray, buckets: int) -> DataFrame:
     """Total count and class of every word, by bucket and block in the order of ``Block.by_bucket``.
 
+    ``known`` words keep their class and all others join them. If ``blocks`` have answers,
+    every word is exchanged, by the classes in these.
+
     Rows without a block hold what a bucket's words come to: training tokens, words, rare
     words and the tokens of each class.
     """
-    sides = len(fit)
+    sides, again = len(fit), "answers" in blocks.columns
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, packed in zip(batch.column("block").to_pylist(), batch.column("texts").to_pylist(), strict=True):
+            answers = batch.column("answers").to_pylist() if again else [None] * batch.num_rows
+            for number, packed, answer in zip(batch.column("block").to_pylist(), batch.column("texts").to_pylist(), answers, strict=True):
                 block = Block(packed, buckets)
                 tokens = block.tokens[block.trained]
                 count = np.bincount(tokens, minlength=len(block.words))
-                set_class = np.array([known.get(w, -1) for w in block.words])
+                set_class = block.told(answer)[1] if again else np.array([known.get(w, -1) for w in block.words], np.int64)
                 near = set_class[tokens]
                 # Neighbours with a class: 0 to sides - 1 behind the word, then those in front of it.
                 keys = [tokens[:-1] * 2 * sides + near[1:], tokens[1:] * 2 * sides + sides + near[:-1]]
-                open_ = near < 0
+                open_ = near < (CLASSES if again else 0)
                 keys = np.concatenate([keys[0][open_[:-1] & (near[1:] >= 0)], keys[1][open_[1:] & (near[:-1] >= 0)]])
                 keys, times = np.unique(keys, return_counts=True)
                 first = np.searchsorted(keys, np.arange(len(block.words) + 1) * 2 * sides)
@@ -200,9 +238,15 @@ def _classify(blocks: DataFrame, known: dict[bytes, int], fit: np.ndarray, bucke
             np.add.at(near, (np.repeat(place, size), lists.flatten().to_numpy()), part.column("times").combine_chunks().flatten().to_numpy())
         after, before = near[:, :sides], near[:, sides:]
         own = np.argmax((after @ fit.T + before @ fit)[:, :CLASSES], axis=1)
+        alone = ~near.any(axis=1)
         for word, number in numbers.items():
-            if word in known:
-                own[number] = known[word] if known[word] < CLASSES else END
+            if word == _END_WORD:
+                own[number] = END
+            elif word in known:
+                own[number] = known[word]
+            elif alone[number]:
+                # Nothing tells yet where it belongs; in one class, such words could never be told apart.
+                own[number] = xxhash.xxh3_64_intdigest(word, 1) % CLASSES
         own[(total <= 1) & (own != END)] = RARE
         summary = np.concatenate([[total.sum(), np.count_nonzero(total), np.count_nonzero((total == 1) & (own == RARE))],
                                   np.bincount(own, total, END + 1).astype(np.int64)])
@@ -228,8 +272,13 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     blocks = pack_blocks(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training")))
     words = _frequent_words(blocks)
     own, pairs = exchange_classes(_neighbour_counts(blocks, words))
-    known = dict(zip(words, own.tolist(), strict=True)) | {_END_WORD: CLASSES}
-    answers = _classify(blocks, known, affinity(pairs), buckets)
+    known = dict(zip(words, own.tolist(), strict=True)) | {_END_WORD: END}
+    # No word is known to be rare yet.
+    fit = np.insert(np.insert(affinity(pairs), RARE, 0, axis=0), RARE, 0, axis=1)
+    answers = _classify(blocks, known, fit, buckets)
+    for _ in range(ROUNDS):
+        told = _with_answers(blocks, answers)
+        answers = _classify(told, {}, affinity(_class_pairs(told, buckets)), buckets)
     # One short row per bucket.
     summary = answers.where("block is null").select("counts").toLocalIterator()
     total = sum((np.frombuffer(bytes(r["counts"]), np.int64) for r in summary), np.zeros(3 + END + 1, np.int64))
@@ -239,11 +288,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         for batch in batches:
             for packed, answer in zip(batch.column("texts").to_pylist(), batch.column("answers").to_pylist(), strict=True):
                 block = Block(packed, buckets)
-                count, own = np.zeros(len(block.words), np.int64), np.zeros(len(block.words), np.int64)
-                got = {a["bucket"]: a for a in answer}
-                for bucket, numbers in block.by_bucket():
-                    count[numbers] = np.frombuffer(got[bucket]["counts"], np.int64)
-                    own[numbers] = np.frombuffer(got[bucket]["classes"], np.uint8)
+                count, own = block.told(answer)
                 base = np.log10((count + 1) / (n + vocabulary + 1))
                 # As many rare words again are taken to be unseen.
                 within = np.where(own == RARE, -np.log10(2 * once + 1), np.where(own == END, 0.0, np.log10(np.maximum(count, 1) / in_class[own])))
@@ -258,8 +303,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                      pa.array([c.astype(np.uint16).tobytes() for c, _ in cells], pa.binary()), pa.array([t.astype(np.uint32).tobytes() for _, t in cells], pa.binary())],
                     names=["doc_id", "training", "n_tokens", "n_known", "base_score", "within", "steps", "times"])
 
-    given = answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "counts", "classes")).alias("answers"))
-    parts = written(blocks.join(given, "block").select("texts", "answers").mapInArrow(
+    parts = written(_with_answers(blocks, answers).select("texts", "answers").mapInArrow(
         score, "doc_id long, training boolean, n_tokens long, n_known long, base_score double, within double, steps binary, times binary"), "class-steps")
     follow = _step_probabilities(parts.where("training"))
 

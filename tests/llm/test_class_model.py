@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from migralake.llm import class_model
 from migralake.llm.class_model import exchange_classes, score_texts
 
 from .corpus import documents, odd_texts
@@ -37,6 +38,18 @@ def test_scores(spark):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_words_far_from_the_frequent_ones_get_fitting_classes(spark, monkeypatch):
+    # One source has all frequent words; the made-up texts of the other one share no word with it.
+    monkeypatch.setattr(class_model, "FIRST_WORDS", 50)
+    rnd = random.Random(4)
+    hot = [" ".join(f"hot{rnd.randrange(50)}" for _ in range(200)) for _ in range(150)]
+    other = [" ".join(f"{kind}{rnd.randrange(60)}" for _ in range(30) for kind in ("art", "noun", "verb")) for _ in range(200)]
+    rows = score_texts(documents(spark, hot + other), F.col("doc_id") % 5 != 0).where("doc_id >= 150 and not training").collect()
+    # Telling the source is worth about half a digit a word, and knowing which of three kinds comes next as much again.
+    gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)
+    assert gain > 0.8
+
+
 def test_exchange_separates_word_kinds():
     rng, kinds = np.random.default_rng(1), 4
     follows = np.zeros((41, 41), np.int64)

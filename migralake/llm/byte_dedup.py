@@ -7,8 +7,8 @@ byte in front, and the common prefix of two new neighbours is the smallest one b
 them in the old order. Each step carries the order and the common-prefix values one byte
 further and drops the suffixes that can no longer match.
 
-The sorted exchange between the tasks is Spark's own external sort, which spills to disk,
-so a corpus may be far larger than memory.
+Suffixes are sorted in memory, one bucket at a time. Spark deals them out to the buckets,
+whose number grows with the corpus, so a corpus may be far larger than memory.
 """
 
 from __future__ import annotations

@@ -74,6 +74,12 @@ MOVEMENT_RANK_OTHER = 4
 ADJUSTMENT_TYPE_CODE = 1
 ADJUSTMENT_TYPE_LABEL = "REAVALIAÇÃO (ANTES DO CORTE)"
 
+# Tenant digit in legacy codes -> tenant, where the two differ.
+TENANT_BY_DIGIT = {1: 3, 3: 4}
+
+# Stock document kind -> target kind: in, out, return in, return out.
+STOCK_DOCUMENT_KIND = {2: "E", 3: "S", 8: "DE", 9: "DS"}
+
 # Account that receives revaluation events.
 REVALUATION_ACCOUNT = 237110301
 

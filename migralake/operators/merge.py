@@ -57,17 +57,19 @@ def merge_insert_missing(target: DataFrame, source: DataFrame, on: Sequence[str]
 
 
 def merge_accumulate(target: DataFrame, deltas: DataFrame, on: Sequence[str],
-                     cols: dict[str, tuple[str, str]]) -> DataFrame:
+                     cols: dict[str, tuple[str, str]], matched: str | None = None) -> DataFrame:
     """Add summed signed deltas to baseline columns.
 
     ``cols`` maps an output column to ``(baseline column, delta column)``. Deltas are
     summed per key first (partial aggregation), then left-joined; rows without
-    deltas keep their baseline.
+    deltas keep their baseline. ``matched`` names a column that tells which rows have any.
     """
     delta_cols = list(dict.fromkeys(d for _, d in cols.values()))
-    summed = deltas.groupBy(*on).agg(*[F.sum(d).alias(f"__d_{d}") for d in delta_cols])
+    summed = deltas.groupBy(*on).agg(*[F.sum(d).alias(f"__d_{d}") for d in delta_cols], F.lit(True).alias(_HIT))
     joined = target.join(summed, list(on), "left")
     out = joined
     for name, (base, delta) in cols.items():
         out = out.withColumn(name, F.col(base) + F.coalesce(F.col(f"__d_{delta}"), F.lit(0)))
-    return out.drop(*[f"__d_{d}" for d in delta_cols])
+    if matched is not None:
+        out = out.withColumn(matched, F.coalesce(_HIT, F.lit(False)))
+    return out.drop(_HIT, *[f"__d_{d}" for d in delta_cols])

@@ -36,6 +36,12 @@ def split_by_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[
     return good, bad
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                 reason: str = "duplicate_key", null_reason: str | None = "null_key",
                 materialize: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -52,10 +58,12 @@ def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     that collapses exact copies map-side), so exact copies of a kept row are rejected
     and kept rows and rejects always add up to the input.
 
-    With ``materialize`` (the default), the kept rows are written once as Parquet to
-    a fresh folder under the shared checkpoint folder and read back, so the ranking
-    runs once however often the kept rows and the rejects are read.
+    With ``materialize`` (the default), the input and then the kept rows are written once
+    as Parquet to fresh folders under the shared checkpoint folder and read back, so the
+    input plan and the ranking run once however often kept rows and rejects are read.
     """
+    if materialize:
+        df = _stored(df, "candidates")
     if null_reason is not None:
         has_null = F.lit(False)
         for k in keys:
@@ -71,10 +79,7 @@ def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     good = (cand.withColumn("__rank", F.row_number().over(window))
             .where(F.col("__rank") == 1).drop("__rank"))
     if materialize:
-        spark = df.sparkSession
-        path = scratch_dir(spark, "kept-rows")
-        good.write.parquet(path)
-        good = spark.read.schema(good.schema).parquet(path)
+        good = _stored(good, "kept-rows")
     dups = cand.exceptAll(good).withColumn(REASON, F.lit(reason))
     rejects = dups if nulls is None else nulls.unionByName(dups)
     return good, rejects

@@ -9,7 +9,7 @@ register, and finally renumbered by date and business rank of the movement kind.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.amounts import parse_br_amount
@@ -17,9 +17,12 @@ from ..functions.codes import (ADJUSTMENT_TYPE_CODE, ADJUSTMENT_TYPE_LABEL, ASSE
                                MOVEMENT_KINDS, MOVEMENT_RANK, MOVEMENT_RANK_OTHER, REVALUATION_ACCOUNT, recode)
 from ..functions.text import pad_number
 from ..operators.lookup import lookup_default
+from ..operators.merge import merge_last_wins
 from ..operators.numbering import max_id, number_rows
 from ..sources.tables import SourceTables
 from ..sources.targets import TargetStore
+from .centres import asset_units
+from .registers import asset_types, disposal_types
 
 MONEY = "decimal(38,4)"
 LEDGER_COLUMNS = ["codigo_mov", "hash_sinc", "codigo_pat_mov", "empresa_mov", "tipo_mov", "data_mov",
@@ -33,6 +36,9 @@ EVENT_TYPES = {
 }
 # Slices of the ledger that are loaded and reloaded together.
 SLICES = {"A": ("A",), "T/P": ("T", "P"), "R": ("R",)}
+# Slices that are loaded after the ledger itself. Depreciation shares kind R with the
+# revaluations and differs by its flag, so each of the two reloads alone.
+LATER_SLICES = {"D": "depreciation", "B": "disposals"}
 
 
 def asset_conditions(src: SourceTables) -> DataFrame:
@@ -173,6 +179,87 @@ def revaluation_rejects(src: SourceTables) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def asset_depreciation(src: SourceTables) -> DataFrame:
+    """Recorded depreciation charges of known assets as ledger events (kind R, flagged as depreciation)."""
+    known = src.incorporacao.select(F.col("incorporacaoid").alias("atuvaloreshistoricoincorporacaoid"))
+    charges = src.records("documento", "atualizacaovaloreshistorico").join(known, "atuvaloreshistoricoincorporacaoid", "left_semi")
+    code = F.substring(F.replace("atuvaloreshistoricoclassecodigo", F.lit("."), F.lit("")), 1, 9)
+    rate, months = -F.col("atuvaloreshistoricovalortaxa"), F.col("atuvaloreshistoricomesesaatualizar")
+    return charges.select(
+        F.col("atuvaloreshistoricoincorporacaoid").alias("codigo_pat_mov"), F.col("atuvaloreshistoricodatacorte").alias("data_mov"),
+        F.col("atuvaloreshistoricogestoraid").alias("empresa_mov"), F.lit("R").alias("tipo_mov"), F.lit("S").alias("depreciacao_mov"),
+        F.when(code.rlike("^[0-9]+$"), code).cast("long").alias("codigo_cpl_mov"), rate.cast("decimal(18,4)").alias("valor_taxa"),
+        months.alias("qtd_meses"), (rate * months).cast(MONEY).alias("valor_mov"),
+        F.col("atuvaloreshistoricocompetenciafinal").alias("historico_mov"))
+
+
+def asset_disposals(src: SourceTables) -> DataFrame:
+    """Recorded disposals as ledger events (B) that take the disposed value off the books."""
+    disposals = src.records("documento", "baixa").select("registroid", "baixagestoraid", "baixadata", "baixaoperacao", "baixahistorico")
+    return src.records("documentoitem", "baixaincorporacao").select("registroid", "registroitem", "baixaincorporacaovalor").join(disposals, "registroid").select(
+        F.col("registroid").alias("baixaid"), F.col("registroitem").alias("codigo_pat_mov"), F.col("baixagestoraid").alias("empresa_mov"),
+        F.lit("B").alias("tipo_mov"), F.col("baixadata").alias("data_mov"),
+        (-F.col("baixaincorporacaovalor")).cast("decimal(18,4)").alias("valor_mov"), F.col("baixaoperacao").alias("codigo_bai_mov"),
+        F.col("baixahistorico").alias("historico_mov"))
+
+
+def value_events(src: SourceTables) -> DataFrame:
+    """Every event that changes a known asset's book value, by kind: asset, date and signed value (NULL counts as 0)."""
+    assets = src.incorporacao.select(F.col("incorporacaoid").alias("codigo_pat_mov"))
+    acquired = src.incorporacao.select(F.col("incorporacaoid").alias("codigo_pat_mov"), F.col("incorporacaodataaquisicao").alias("data_mov"),
+                                       F.col("incorporacaovalorincorp").alias("valor_mov"))
+    kinds = {"acquired": acquired, "revalued": asset_revaluations(src), "depreciated": asset_depreciation(src),
+             "disposed": asset_disposals(src).join(assets, "codigo_pat_mov", "left_semi")}
+    parts = [df.select("codigo_pat_mov", "data_mov", F.coalesce("valor_mov", F.lit(0)).cast(MONEY).alias("valor_mov"), F.lit(k).alias("kind"))
+             for k, df in kinds.items()]
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+
+def asset_roll_forward(src: SourceTables) -> DataFrame:
+    """Opening balance, changes by kind and closing balance per tenant, account and year.
+
+    Events are summed up per year first; the balance carried on from year to year then
+    passes over one row per year, however many assets an account has.
+    """
+    owners = src.incorporacao.select(F.col("incorporacaoid").alias("codigo_pat_mov"), F.col("incorpgestoraid").alias("empresa"),
+                                     F.col("incorpcontacontabilid").alias("conta"))
+    kinds = ["acquired", "revalued", "depreciated", "disposed"]
+    years = value_events(src).join(owners, "codigo_pat_mov").groupBy("empresa", "conta", F.year("data_mov").alias("ano")).agg(
+        *[F.sum(F.when(F.col("kind") == k, F.col("valor_mov")).otherwise(F.lit(0))).cast(MONEY).alias(k) for k in kinds])
+    so_far = Window.partitionBy("empresa", "conta").orderBy(F.col("ano").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = sum((F.col(k) for k in kinds[1:]), F.col(kinds[0]))
+    closing = F.sum(change).over(so_far)
+    return years.select("empresa", "conta", "ano", (closing - change).cast(MONEY).alias("opening"), *kinds, closing.cast(MONEY).alias("closing"))
+
+
+def account_reclassifications(src: SourceTables) -> DataFrame:
+    """Book value moved between accounts by asset transfers, with old and new account by name.
+
+    An asset's book value on a day is its running total by day, so an asset with
+    many events and many transfers costs one row per day and never a pair of them.
+    Undated events count from the start, an undated transfer takes in all events.
+    """
+    first_day, last_day = F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")
+    header = src.transferenciabem.select("transferenciabemid", F.col("transferenciabemgestoraid").alias("empresa"), F.col("transferenciabemdata").alias("data_mov"),
+                                         F.col("transferenciabemctactbid").alias("to_account"))
+    moves = src.transferenciabemitem.join(header.where("to_account is not null"), "transferenciabemid").select(
+        "empresa", "data_mov", F.col("transferbemitemantercontacontabilid").alias("from_account"), "to_account",
+        F.col("transfbemitemincorporacaoid").alias("asset"), F.coalesce("data_mov", last_day).alias("day"))
+    moves = (moves.where(~F.col("from_account").eqNullSafe(F.col("to_account"))).distinct()
+             .join(src.incorporacao.select(F.col("incorporacaoid").alias("asset")), "asset", "left_semi"))
+    events = value_events(src).select(F.col("codigo_pat_mov").alias("asset"), F.coalesce("data_mov", first_day).alias("day"), "valor_mov")
+    days = events.union(moves.select("asset", "day", F.lit(0).cast(MONEY))).groupBy("asset", "day").agg(F.sum("valor_mov").alias("change"))
+    so_far = Window.partitionBy("asset").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    value = days.select("asset", "day", F.sum("change").over(so_far).alias("value"))
+    journal = moves.join(value, ["asset", "day"]).groupBy("empresa", "data_mov", "from_account", "to_account").agg(
+        F.count(F.lit(1)).alias("n_assets"), F.sum("value").cast(MONEY).alias("valor"))
+    # One dimension in two roles: the account left and the account entered.
+    accounts = src.records("cadastro", "contacontabil").select("registroid", "contacontabildescricao")
+    role = lambda name: accounts.toDF(f"{name}_account", f"{name}_name")
+    return journal.join(role("from"), "from_account", "left").join(role("to"), "to_account", "left").select(
+        "empresa", "data_mov", "from_account", "to_account", "from_name", "to_name", "n_assets", "valor")
+
+
 def _load_order(events: DataFrame) -> list[Column]:
     """Ledger load order: A by date and asset, T/P by transfer and asset, R by date, asset, value."""
     kind = F.col("tipo_mov")
@@ -330,9 +417,15 @@ def load_ledger(store: TargetStore, src: SourceTables) -> DataFrame:
 
 
 def write_ledger(store: TargetStore, ledger: DataFrame) -> DataFrame:
-    """Write the ledger with one versioned folder per movement-kind slice; return it read back."""
+    """Write the ledger with one versioned folder per movement-kind slice; return it read back.
+
+    A full load starts the ledger afresh: slices that are loaded later are emptied.
+    """
     for key, kinds in SLICES.items():
         store.replace_slice(LEDGER_TABLE, key, ledger.where(F.col("tipo_mov").isin(*kinds)))
+    for key in LATER_SLICES:
+        if store.exists(store.slice_name(LEDGER_TABLE, key)):
+            store.replace_slice(LEDGER_TABLE, key, store.read(store.slice_name(LEDGER_TABLE, key)).limit(0))
     return store.read_slices(LEDGER_TABLE, list(SLICES))
 
 
@@ -346,8 +439,7 @@ def reload_ledger_slice(store: TargetStore, src: SourceTables, key: str) -> Data
     """
     if key not in SLICES:
         raise ValueError(f"unknown ledger slice {key!r}; expected one of {sorted(SLICES)}")
-    others = [k for k in SLICES if k != key and store.exists(store.slice_name(LEDGER_TABLE, k))]
-    base = max_id(store.read_slices(LEDGER_TABLE, others), "codigo_mov") if others else 0
+    base = _largest_id(store, key)
     events = ledger_events(src, (key,))
     numbered = number_rows(events, _load_order(events), "codigo_mov", start=base + 1)
     store.replace_slice(LEDGER_TABLE, key, numbered.withColumn("hash_sinc", F.col("codigo_mov"))
@@ -355,6 +447,31 @@ def reload_ledger_slice(store: TargetStore, src: SourceTables, key: str) -> Data
     return store.read_slices(LEDGER_TABLE, list(SLICES))
 
 
+def _largest_id(store: TargetStore, key: str) -> int:
+    """Largest ledger id outside slice ``key``, 0 if there is none."""
+    others = [k for k in [*SLICES, *LATER_SLICES] if k != key and store.exists(store.slice_name(LEDGER_TABLE, k))]
+    return max_id(store.read_slices(LEDGER_TABLE, others), "codigo_mov") if others else 0
+
+
+def load_later_slice(store: TargetStore, key: str, events: DataFrame) -> DataFrame:
+    """Write ``events`` as the slice ``key`` of the ledger, numbered after all others; nothing else is touched.
+
+    The slice keeps the columns that only its events have; they are NULL in the rest of the ledger.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("data_mov", "codigo_pat_mov", *[c for c in events.columns if c not in ("data_mov", "codigo_pat_mov")])]
+    numbered = number_rows(events, order, "codigo_mov", start=_largest_id(store, key) + 1)
+    return store.replace_slice(LEDGER_TABLE, key, numbered.withColumn("hash_sinc", F.col("codigo_mov")))
+
+
+def fold_disposals(store: TargetStore, src: SourceTables, disposals: DataFrame) -> DataFrame:
+    """Set each disposed asset's date and reason in the register; of several disposals the latest holds."""
+    register = store.read_or("asset_register", asset_register(src).select(*REGISTER_COLUMNS)).drop("dtbai_pat", "codigo_bai_pat")
+    blank = register.withColumn("dtbai_pat", F.lit(None).cast("date")).withColumn("codigo_bai_pat", F.lit(None).cast("int"))
+    return store.replace("asset_register", merge_last_wins(
+        blank, disposals.withColumnRenamed("codigo_pat_mov", "codigo_pat"), ["codigo_pat"],
+        {"dtbai_pat": "data_mov", "codigo_bai_pat": "codigo_bai_mov"}, [F.col("data_mov"), F.col("baixaid")]))
+
+
 def apply_backfill(store: TargetStore, src: SourceTables) -> tuple[DataFrame, DataFrame]:
     """Rewind the A slice and the register to the pre-transfer location and account."""
     fix = src.pin("asset_backfill", store.replace("asset_backfill", backfill(src)))
@@ -386,6 +503,9 @@ def migrate_assets(store: TargetStore, src: SourceTables) -> dict[str, DataFrame
            "adjustment_types": store.replace("adjustment_types", adjustment_types(src)),
            "asset_conditions": store.replace("asset_conditions", asset_conditions(src)),
            "asset_groups": store.replace("asset_groups", asset_groups(src)),
+           "asset_types": store.replace("asset_types", asset_types(src.cadastro, src.incorporacao)),
+           "asset_disposal_types": store.replace("asset_disposal_types", disposal_types(src.documento)),
+           "asset_units": store.replace("asset_units", asset_units(src)),
            "asset_locations": src.pin("asset_locations", store.replace("asset_locations", asset_locations(src))),
            "revaluation_amount_rejects": store.replace("revaluation_amount_rejects", revaluation_rejects(src))}
     out["asset_register"] = load_register(store, src)
@@ -394,6 +514,9 @@ def migrate_assets(store: TargetStore, src: SourceTables) -> dict[str, DataFrame
     out["asset_current_state"] = apply_state(store, src)
     out["asset_register"] = store.read("asset_register")
     out["asset_ledger_resequence"] = store.replace("asset_ledger_resequenced", resequenced_ledger(src))
+    out["asset_depreciation"] = load_later_slice(store, "D", asset_depreciation(src))
+    out["asset_disposals"] = load_later_slice(store, "B", asset_disposals(src))
+    out["asset_register"] = fold_disposals(store, src, out["asset_disposals"])
     return out
 
 
@@ -490,5 +613,26 @@ def run_asset_transfer_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     return transfer_flows(SourceTables(spark, source_dir))
 
 
+def run_asset_depreciation(spark: SparkSession, source_dir: str) -> DataFrame:
+    events = asset_depreciation(SourceTables(spark, source_dir))
+    return load_later_slice(TargetStore.for_source(spark, source_dir), "D", events).select(*events.columns)
+
+
+def run_asset_disposals(spark: SparkSession, source_dir: str) -> DataFrame:
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
+    events = asset_disposals(src)
+    loaded = load_later_slice(store, "B", events)
+    fold_disposals(store, src, loaded)
+    return loaded.select(*events.columns)
+
+
+def run_asset_roll_forward(spark: SparkSession, source_dir: str) -> DataFrame:
+    return asset_roll_forward(SourceTables(spark, source_dir))
+
+
+def run_account_reclassifications(spark: SparkSession, source_dir: str) -> DataFrame:
+    return account_reclassifications(SourceTables(spark, source_dir))
+
+
 def run_asset_migration_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return migration_summary(migrate_assets(TargetStore.for_source(spark, source_dir), SourceTables(spark, source_dir)))

@@ -105,11 +105,9 @@ def amended_awards(src: SourceTables) -> DataFrame:
     def build():
         base = awards(src)
         deltas = amendment_deltas(src)
-        marked = deltas.groupBy("numlic", "codreduz").agg(F.lit(True).alias("__amended"))
-        summed = merge_accumulate(base, deltas, ["numlic", "codreduz"],
-                                  {"__q": ("quan1", "dq"), "__v": ("vato1", "dv")})
-        amended = summed.join(marked, ["numlic", "codreduz"], "left")
-        hit = F.coalesce(F.col("__amended"), F.lit(False))
+        amended = merge_accumulate(base, deltas, ["numlic", "codreduz"],
+                                   {"__q": ("quan1", "dq"), "__v": ("vato1", "dv")}, matched="__amended")
+        hit = F.col("__amended")
         q = F.col("__q").cast("decimal(38,4)")
         v = F.col("__v").cast("decimal(38,4)")
         price = rounded_ratio(v, q, 4)
@@ -174,7 +172,24 @@ def tender_modality_summary(src: SourceTables) -> DataFrame:
                  F.coalesce(F.sum("valorestimado"), F.lit(0)).cast("decimal(38,4)").alias("estimated")))
 
 
-# ---------------------------------------------------------------- queries
+# ---------------------------------------------------------------- loads and queries
+
+def load_price_registry(store: TargetStore, src: SourceTables) -> DataFrame:
+    """Write the registry's header and lines; their history starts as a copy of the written lines."""
+    header, lines = price_registry(src)
+    store.replace("price_registry_headers", header)
+    written = store.replace("price_registry_lines", lines)
+    store.replace("price_registry_history", written)
+    return written
+
+
+def load_awards(store: TargetStore, src: SourceTables) -> DataFrame:
+    """Write the awards, then what is derived from them: price registry and allocations."""
+    written = src.pin("awards", store.replace("awards", awards(src).select(*AWARD_COLUMNS)))
+    load_price_registry(store, src)
+    store.replace("award_allocations", award_allocations(src))
+    return written
+
 
 def run_awards(spark: SparkSession, source_dir: str) -> DataFrame:
     return TargetStore.for_source(spark, source_dir).replace("awards", awards(SourceTables(spark, source_dir)).select(*AWARD_COLUMNS))
@@ -185,11 +200,9 @@ def run_award_allocations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_price_registry(spark: SparkSession, source_dir: str) -> DataFrame:
-    header, lines = price_registry(SourceTables(spark, source_dir))
-    store = TargetStore.for_source(spark, source_dir)
-    store.replace("price_registry_headers", header)
-    store.replace("price_registry_history", lines)
-    return store.replace("price_registry_lines", lines)
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
+    src.pin("awards", store.replace("awards", awards(src).select(*AWARD_COLUMNS)))
+    return load_price_registry(store, src)
 
 
 def run_amendments(spark: SparkSession, source_dir: str) -> DataFrame:

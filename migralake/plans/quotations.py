@@ -315,10 +315,10 @@ def material_demand_by_year(src: SourceTables) -> DataFrame:
         F.coalesce(F.sum("itemcompraquantidade"), F.lit(0)).cast("decimal(38,4)").alias("quantity"))
 
 
-# ---------------------------------------------------------------- queries
+# ---------------------------------------------------------------- loads and queries
 
-def run_quote_headers(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
+def load_quote_headers(store: TargetStore, src: SourceTables) -> DataFrame:
+    """Write the headers, their crosswalk from legacy ids, and the rejects."""
     good, rejects = quote_headers_split(src)
     store.replace("quote_header_rejects", rejects)
     loaded = store.replace("quote_headers", good.select(*HEADER_COLUMNS))
@@ -327,15 +327,23 @@ def run_quote_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     return loaded
 
 
+def load_quote_items(store: TargetStore, src: SourceTables) -> DataFrame:
+    """Write the items and the rejects."""
+    items, rejects, _ = quote_items_split(src)
+    store.replace("quote_item_rejects", rejects)
+    return store.replace("quote_items", items)
+
+
+def run_quote_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_quote_headers(TargetStore.for_source(spark, source_dir), SourceTables(spark, source_dir))
+
+
 def run_demand_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return TargetStore.for_source(spark, source_dir).replace("demand_lines", demand_lines(SourceTables(spark, source_dir)))
 
 
 def run_quote_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
-    items, rejects, _ = quote_items_split(src)
-    store.replace("quote_item_rejects", rejects)
-    return store.replace("quote_items", quote_items(src))
+    return load_quote_items(TargetStore.for_source(spark, source_dir), SourceTables(spark, source_dir))
 
 
 def run_quote_supplier_totals(spark: SparkSession, source_dir: str) -> DataFrame:

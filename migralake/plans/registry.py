@@ -12,19 +12,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..streaming import jobs
-from . import assets, awards, catalog, quotations, registers, requests, runs, suggestions, suppliers, tenders
+from . import (assets, awards, catalog, centres, integrity, orders, parties, quotations, registers, requests, runs, stock,
+               suggestions, suppliers, tenders)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "asset_disposal_types": registers.run_asset_disposal_types,
-    "asset_types": registers.run_asset_types,
-    "units_of_measure": registers.run_units_of_measure,
-    "warehouses": registers.run_warehouses,
+    "account_reclassifications": assets.run_account_reclassifications,
     "amendments": awards.run_amendments,
     "approx_suppliers_per_material": quotations.run_approx_suppliers_per_material,
     "asset_acquisitions": assets.run_asset_acquisitions,
     "asset_book_value_stream": jobs.run_asset_book_value_stream,
     "asset_conditions": assets.run_asset_conditions,
     "asset_current_state": assets.run_asset_current_state,
+    "asset_depreciation": assets.run_asset_depreciation,
+    "asset_disposal_types": registers.run_asset_disposal_types,
+    "asset_disposals": assets.run_asset_disposals,
     "asset_groups": assets.run_asset_groups,
     "asset_ledger": assets.run_asset_ledger,
     "asset_ledger_resequence": assets.run_asset_ledger_resequence,
@@ -34,8 +35,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "asset_origin_backfill": assets.run_asset_origin_backfill,
     "asset_register": assets.run_asset_register,
     "asset_revaluations": assets.run_asset_revaluations,
+    "asset_roll_forward": assets.run_asset_roll_forward,
     "asset_transfer_flows": assets.run_asset_transfer_flows,
     "asset_transfers": assets.run_asset_transfers,
+    "asset_types": registers.run_asset_types,
+    "asset_units": centres.run_asset_units,
     "award_allocations": awards.run_award_allocations,
     "award_vs_estimate": awards.run_award_vs_estimate,
     "awards": awards.run_awards,
@@ -44,8 +48,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "catalog_code_collisions": catalog.run_catalog_code_collisions,
     "catalog_full_reload": catalog.run_catalog_full_reload,
     "catalog_overflow_subgroups": catalog.run_catalog_overflow_subgroups,
+    "contract_signatories": parties.run_contract_signatories,
+    "cost_centres": centres.run_cost_centres,
     "demand_lines": quotations.run_demand_lines,
     "document_numbers": requests.run_document_numbers,
+    "extract_integrity": integrity.run_extract_integrity,
     "final_bids": tenders.run_final_bids,
     "item_status": tenders.run_item_status,
     "ledger_append_numbering": assets.run_ledger_append_numbering,
@@ -58,27 +65,38 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "material_groups": catalog.run_material_groups,
     "material_quarantine": catalog.run_material_quarantine,
     "material_subgroups": catalog.run_material_subgroups,
+    "order_consumption": orders.run_order_consumption,
+    "order_cost_centre_repair": orders.run_order_cost_centre_repair,
+    "order_headers": orders.run_order_headers,
+    "order_items": orders.run_order_items,
+    "order_overruns": orders.run_order_overruns,
     "placeholder_supplier": suppliers.run_placeholder_supplier,
     "price_quantiles_by_material": quotations.run_price_quantiles_by_material,
     "price_registry": awards.run_price_registry,
     "price_spread_by_material": quotations.run_price_spread_by_material,
     "procurement_migration_run": runs.run_procurement_migration_run,
     "proposals": tenders.run_proposals,
+    "purchase_trace": integrity.run_purchase_trace,
     "quote_headers": quotations.run_quote_headers,
     "quote_items": quotations.run_quote_items,
     "quote_offers": quotations.run_quote_offers,
     "quote_supplier_totals": quotations.run_quote_supplier_totals,
     "quote_winner_vs_lowest": quotations.run_quote_winner_vs_lowest,
+    "registry_agreements": parties.run_registry_agreements,
     "request_line_dedup": requests.run_request_line_dedup,
     "request_line_numbering": requests.run_request_line_numbering,
     "request_line_quarantine": requests.run_request_line_quarantine,
     "request_line_stream_dedup": jobs.run_request_line_stream_dedup,
     "request_to_tender_lag": awards.run_request_to_tender_lag,
     "revaluation_amount_rejects": assets.run_revaluation_amount_rejects,
+    "stock_balances": stock.run_stock_balances,
+    "stock_documents": stock.run_stock_documents,
+    "stock_lines": stock.run_stock_lines,
     "supplier_award_totals": awards.run_supplier_award_totals,
     "supplier_name_duplicates": suppliers.run_supplier_name_duplicates,
     "supplier_register": suppliers.run_supplier_register,
     "supplier_win_rates": quotations.run_supplier_win_rates,
+    "tender_bidders": parties.run_tender_bidders,
     "tender_counters": tenders.run_tender_counters,
     "tender_item_details": tenders.run_tender_item_details,
     "tender_items": tenders.run_tender_items,
@@ -87,4 +105,6 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "tender_register": tenders.run_tender_register,
     "tender_sessions": tenders.run_tender_sessions,
     "tenders": tenders.run_tenders,
+    "units_of_measure": registers.run_units_of_measure,
+    "warehouses": registers.run_warehouses,
 }

@@ -113,11 +113,15 @@ def run_request_line_numbering(spark: SparkSession, source_dir: str) -> DataFram
     return request_line_numbering(SourceTables(spark, source_dir))
 
 
+def load_request_lines(store: TargetStore, src: SourceTables) -> tuple[DataFrame, DataFrame]:
+    """Write the loadable request lines and, apart, the rejected ones with their reason."""
+    checks = store.replace("request_line_checks", request_line_checks(src))
+    return (store.replace("request_lines", checks.where(F.col("good"))),
+            store.replace("request_line_rejects", checks.where(~F.col("good"))))
+
+
 def run_request_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = TargetStore.for_source(spark, source_dir)
-    checks = store.replace("request_line_checks", request_line_checks(SourceTables(spark, source_dir)))
-    good = store.replace("request_lines", checks.where(F.col("good")))
-    rejects = store.replace("request_line_rejects", checks.where(~F.col("good")))
+    good, rejects = load_request_lines(TargetStore.for_source(spark, source_dir), SourceTables(spark, source_dir))
     return good.unionByName(rejects)
 
 

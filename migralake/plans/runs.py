@@ -9,12 +9,14 @@ count is exactly what the job's quarantine holds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import SourceTables
 from ..sources.targets import TargetStore
-from . import awards, catalog, quotations, requests, suppliers, tenders
+from . import awards, catalog, centres, orders, parties, quotations, registers, requests, stock, suppliers, tenders
 from .assets import migration_summary
 
 
@@ -37,44 +39,42 @@ def _count_row(target: str, offered: DataFrame, loaded: DataFrame, quarantined:
         .alias("balanced"))
 
 
-def load_reconciliation(src: SourceTables) -> DataFrame:
-    """Rows offered, loaded and rejected for the header, item, catalogue and request-line loads."""
-    headers, header_rejects = quotations.quote_headers_split(src)
-    items, item_rejects, offered_items = quotations.quote_items_split(src)
-    cat = catalog.catalog(src)
-    no_hierarchy = catalog.material_rejects(src).where(F.col("reason") == "no_hierarchy")
-    checks = requests.request_line_checks(src)
-    rows = [
-        _count_row("quote_headers", quotations.header_candidates(src.pedidocompra), headers, header_rejects),
-        _count_row("quote_items", offered_items, items, item_rejects),
-        _count_row("material_catalog", src.material, cat, no_hierarchy),
-        _count_row("request_lines", src.itemcompra, checks.where(F.col("good")), checks.where(~F.col("good"))),
+def load_reconciliation(store: TargetStore, src: SourceTables) -> DataFrame:
+    """Rows offered, loaded and rejected for the header, item, catalogue and request-line loads.
+
+    Loaded and rejected rows are counted in the written targets, so nothing is built again.
+    """
+    item_key = [k for k in quotations.DEMAND_KEY if k != "pedidocompraforprocessoid"]
+    loads = [
+        ("quote_headers", src.pedidocompra, "quote_header_rejects"),
+        ("quote_items", store.read("demand_lines").select(*item_key).distinct(), "quote_item_rejects"),
+        ("material_catalog", src.material, "material_quarantine"),
+        ("request_lines", src.itemcompra, "request_line_rejects"),
     ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    rows = []
+    for target, offered, rejects in loads:
+        refused = store.read(rejects)
+        # The catalogue loads materials with a flaw and names them; only those without a hierarchy row stay out.
+        rows.append(_count_row(target, offered, store.read(target), refused.where("reason = 'no_hierarchy'") if target == "material_catalog" else refused))
+    return reduce(DataFrame.unionByName, rows)
 
 
 def migrate_procurement(store: TargetStore, src: SourceTables) -> dict[str, DataFrame]:
     """Every procurement job in dependency order; returns each written target read back."""
     out: dict[str, DataFrame] = {}
     requests.share_lines(src)
+    out["units_of_measure"] = store.replace("units_of_measure", registers.units_of_measure(src.cadastro))
+    out["warehouses"] = store.replace("warehouses", registers.warehouses(src.cadastro))
+    out["cost_centres"] = centres.load_cost_centres(store, src)
     out["material_catalog"] = catalog.load_catalog(src, store)
     out["catalog_overflow_subgroups"] = store.replace("catalog_overflow_subgroups", catalog.overflow_subgroups(src))
     out["supplier_register"] = store.replace("supplier_register", suppliers.supplier_register(src))
     out["supplier_placeholder"] = store.replace(
         "supplier_placeholder", suppliers.with_placeholder(out["supplier_register"], src.pessoa))
-    checks = store.replace("request_line_checks", requests.request_line_checks(src))
-    out["request_lines"] = store.replace("request_lines", checks.where(F.col("good")))
-    out["request_line_rejects"] = store.replace("request_line_rejects", checks.where(~F.col("good")))
-    headers, header_rejects = quotations.quote_headers_split(src)
-    out["quote_headers"] = store.replace("quote_headers", headers.select(*quotations.HEADER_COLUMNS))
-    out["quote_header_rejects"] = store.replace("quote_header_rejects", header_rejects)
+    out["request_lines"], out["request_line_rejects"] = requests.load_request_lines(store, src)
+    out["quote_headers"] = quotations.load_quote_headers(store, src)
     out["demand_lines"] = src.pin("demand_lines", store.replace("demand_lines", quotations.demand_lines(src)))
-    items, item_rejects, _ = quotations.quote_items_split(src)
-    out["quote_items"] = store.replace("quote_items", items)
-    out["quote_item_rejects"] = store.replace("quote_item_rejects", item_rejects)
+    out["quote_items"] = quotations.load_quote_items(store, src)
     out["quote_offers"] = store.replace("quote_offers", quotations.quote_offers(src))
     out["quote_supplier_totals"] = store.replace("quote_supplier_totals", quotations.quote_supplier_totals(src))
     out["tender_counters"] = store.replace("tender_counters", tenders.tender_counters(src))
@@ -94,21 +94,34 @@ def migrate_procurement(store: TargetStore, src: SourceTables) -> dict[str, Data
     out["item_status"] = store.replace("item_status", tenders.item_status(src))
     out["bid_rounds"] = store.replace("bid_rounds", tenders.bid_rounds(src))
     out["final_bids"] = store.replace("final_bids", tenders.final_bids(src))
-    out["awards"] = src.pin("awards", store.replace("awards", awards.awards(src).select(*awards.AWARD_COLUMNS)))
-    header, lines = awards.price_registry(src)
-    out["price_registry_headers"] = store.replace("price_registry_headers", header)
-    out["price_registry_lines"] = store.replace("price_registry_lines", lines)
+    out["tender_bidders"] = parties.load_bidders(store, src)
+    awards.load_awards(store, src)
     out["amended_awards"] = src.pin("amended_awards", store.replace(
         "amended_awards", awards.amended_awards(src).select(*awards.AWARD_COLUMNS)))
-    out["award_allocations"] = store.replace("award_allocations", awards.amended_allocations(src))
-    out["load_reconciliation"] = store.replace("load_reconciliation", load_reconciliation(src))
+    store.replace("award_allocations", awards.amended_allocations(src))
+    out["registry_agreements"] = parties.load_agreements(store, src)
+    out["contract_signatories"] = store.replace("contract_signatories", parties.contract_signatories(src))
+    out["order_headers"], out["order_items"] = orders.load_orders(store, src)
+    orders.load_consumption(store, src)
+    out["order_cost_centre_repair"] = orders.apply_repair(store, src)
+    out["stock_documents"], out["stock_lines"] = stock.load_stock(store, src)
+    for name in ("quote_header_rejects", "quote_header_crosswalk", "quote_item_rejects", "awards", "price_registry_headers", "price_registry_lines", "price_registry_history", "award_allocations",
+                 "tender_bidders", "order_headers", "order_items"):
+        out[name] = store.read(name)
+    out["load_reconciliation"] = store.replace("load_reconciliation", load_reconciliation(store, src))
     return out
 
 
 # ---------------------------------------------------------------- queries
 
 def run_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_reconciliation(SourceTables(spark, source_dir))
+    src, store = SourceTables(spark, source_dir), TargetStore.for_source(spark, source_dir)
+    catalog.load_catalog(src, store)
+    requests.load_request_lines(store, src)
+    quotations.load_quote_headers(store, src)
+    src.pin("demand_lines", store.replace("demand_lines", quotations.demand_lines(src)))
+    quotations.load_quote_items(store, src)
+    return load_reconciliation(store, src)
 
 
 def run_procurement_migration_run(spark: SparkSession, source_dir: str) -> DataFrame:

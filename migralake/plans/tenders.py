@@ -99,6 +99,11 @@ def _proposal_lines(src: SourceTables) -> DataFrame:
         "itemcompraorigem", "itemcompraquantidade", "itemcomprapropvalorunitario", "itemcomprapropvalortotal")
 
 
+def _item_lines(src: SourceTables) -> DataFrame:
+    """Proposal lines that count as tender items: those with a material, amendments apart."""
+    return _proposal_lines(src).where(F.col("codreduz").isNotNull() & (F.col("itemcompraorigem") != 4))
+
+
 def tender_items_split(src: SourceTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(items, rejects, before_uniqueness) for tender items.
 
@@ -106,7 +111,7 @@ def tender_items_split(src: SourceTables) -> tuple[DataFrame, DataFrame, DataFra
     so a line's quantity counts once per distinct (price, total) pair.
     """
     def build():
-        pl = _proposal_lines(src).where(F.col("codreduz").isNotNull() & (F.col("itemcompraorigem") != 4))
+        pl = _item_lines(src)
         # An item's offers count once for each cost centre that asked for the material, so
         # both sides are summed up before they meet and no pair of lines is ever formed.
         demand = (demand_lines(src).select(F.col("pedidocompraforprocessoid").alias("numlic"), "codreduz",
@@ -142,9 +147,8 @@ def tender_items(src: SourceTables) -> DataFrame:
 
 
 def tender_lots(src: SourceTables) -> DataFrame:
-    """One lot per tender and lot code found on tender items (before item rejection)."""
-    before = tender_items_split(src)[2]
-    return (before.where(F.col("lotelic").isNotNull()).select("numlic", "lotelic").distinct()
+    """One lot per tender and lot code found on the lines that tender items come from, refused ones included."""
+    return (_item_lines(src).where(F.col("lotelic").isNotNull()).select("numlic", "lotelic").distinct()
             .withColumn("descr", F.concat(F.lit("Lote "), F.col("lotelic"))))
 
 

@@ -78,4 +78,33 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("incorporacaoid", L), ("incorporacaohistoricoacao", I),
         ("incorporacaohistoricodata", D), ("incorporacaohistoricode", S),
         ("incorporacaohistoricopara", S)),
+    # The next four hold several kinds of record each; ``registro`` names the kind.
+    "cadastro": _schema(
+        ("registro", S), ("registroid", L), ("unidademedidasigla", S), ("unidademedidadescricao", S),
+        ("almoxarifadodescricao", S), ("orgaocodigo", S), ("orgaocodigodesc", S), ("undorcorgaoid", L),
+        ("undorccodigo", S), ("undorccodigodesc", S), ("undorcdescricao", S), ("undorcsituacao", S),
+        ("contacontabildescricao", S), ("contacontabilcodigoniveltce", S), ("historicopadraodesc", S)),
+    "documento": _schema(
+        ("registro", S), ("registroid", L), ("autforugid", L), ("autfornumero", L), ("autforano", I),
+        ("autfordataemissao", D), ("autforfornecedorid", L), ("autforforprocessoid", L),
+        ("movdocgestoraid", L), ("movdocano", I), ("movdocnumero", L), ("movdocdata", D),
+        ("movdoctipodoc", I), ("movdocalmoxarifadoid", L), ("movdocunidadeorcamentariaid", L),
+        ("movdocobservacao", S), ("movdochistoricopadraoid", L), ("movdocfornecedorid", L),
+        ("movdocnumerone", L), ("baixagestoraid", L), ("baixadata", D), ("baixaoperacao", I),
+        ("baixahistorico", S), ("atuvaloreshistoricoincorporacaoid", L), ("atuvaloreshistoricodatacorte", D),
+        ("atuvaloreshistoricogestoraid", L), ("atuvaloreshistoricoclassecodigo", S),
+        ("atuvaloreshistoricovalortaxa", M), ("atuvaloreshistoricomesesaatualizar", I),
+        ("atuvaloreshistoricocompetenciafinal", S), ("ataregprecougid", L), ("ataregprecoata", L),
+        ("ataregprecoano", I), ("ataregprecofornecedorid", L), ("ataregprecoforprocessoid", L),
+        ("ataregprecodatatermino", D), ("contratougid", L), ("contratoprocessoid", L)),
+    "documentoitem": _schema(
+        ("registro", S), ("registroid", L), ("registroitem", L), ("autforitemcompraid", L),
+        ("autforitemqtdeaut", M), ("autforitemqtdetotal", M), ("autforitemvalorunitario", M),
+        ("movdocitemgestoraid", L), ("movdocitemunidorcid", L), ("movdocitemmaterialid", L),
+        ("movdocitemalmoxarifadoid", L), ("movdocitemqtde", M), ("movdocitemvalorunitario", M),
+        ("baixaincorporacaovalor", M)),
+    "participante": _schema(
+        ("registro", S), ("habilitacaolicforprocessoid", L), ("habilitacaolicforprocessoversao", I),
+        ("habilitacaolicfornid", L), ("habilitacaolicsituacaofornecedor", I), ("contratoid", L),
+        ("contratorespservidorid", L), ("contratoresptipo", I), ("contratoresprepresentanteid", L)),
 }

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import schemas
 
@@ -55,6 +56,10 @@ class SourceTables:
             raise AttributeError(name)
         return self.table(name)
 
+    def records(self, name: str, kind: str) -> DataFrame:
+        """The records of one kind from a table that holds several kinds."""
+        return self.table(name).where(F.col("registro") == kind)
+
     def derived(self, key: str, build: Callable[[], object]) -> object:
         """Memoise an intermediate result (a DataFrame plan) shared by several jobs."""
         if key not in self._derived:

@@ -1,5 +1,6 @@
 """Versioned target tables: reruns, insert-only loads and slice reloads."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from migralake.plans import assets, catalog
@@ -33,6 +34,30 @@ def test_insert_missing_never_overwrites(spark, scratch_dir):
     assert once == twice == [(1, "old"), (2, "new")]
 
 
+def test_added_rows_may_bring_columns_and_older_parts_stay(spark, scratch_dir):
+    store = TargetStore(spark, f"{scratch_dir}/t")
+    store.replace("r", spark.createDataFrame([(1, "old")], "k int, v string"))
+    first = store._parts("r")[0]["path"]
+    store.add("r", spark.createDataFrame([(2, "new", "2024")], "k int, v string, load string"))
+    fresh = TargetStore(spark, f"{scratch_dir}/t")
+    assert sorted(map(tuple, fresh.read("r").collect()), key=str) == [(1, "old", None), (2, "new", "2024")]
+    assert fresh._parts("r")[0]["path"] == first
+    fresh.insert_missing("r", spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string"), ["k"])
+    assert len(fresh._parts("r")) == 2
+
+
+def test_tables_replaced_together_change_together_or_not_at_all(spark, scratch_dir):
+    store = TargetStore(spark, f"{scratch_dir}/t")
+    one, two = (spark.createDataFrame([(i,)], "k int") for i in (1, 2))
+    store.replace_together({"a": one, "b": one})
+    with pytest.raises(Exception, match="broken on purpose"):
+        store.replace_together({"a": two, "b": two.select(F.raise_error(F.lit("broken on purpose")).cast("int").alias("k"))})
+    for reader in (store, TargetStore(spark, f"{scratch_dir}/t")):
+        assert [reader.read(t).first().k for t in ("a", "b")] == [1, 1]
+    store.replace("a", two)
+    assert TargetStore(spark, f"{scratch_dir}/t").read("a").first().k == 2
+
+
 def test_catalog_full_reload_reruns_to_the_same_state(spark, data_root, scratch_dir):
     src = SourceTables(spark, f"{data_root}/sf0.001")
     store = TargetStore(spark, f"{scratch_dir}/t")

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import documents, map_texts
+from .texts import documents, text_column
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least this share of its words lies in benchmark passages.
@@ -201,25 +201,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     empty texts have no words and are never contaminated; an empty benchmark hits nothing.
     The benchmark is searched for in blocks, so it may be of any size.
     """
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(None).cast(_SPANS).alias("spans"),
-                        F.lit(None).cast("array<string>").alias("items"))
+    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(None).cast(_FOUND).alias("found"))
     for phrases in phrase_blocks(benchmark, window, item_id, item_text):
         shared = docs.sparkSession.sparkContext.broadcast(phrases)
 
-        def search(texts: list[bytes | None], spans: list, items: list, shared=shared) -> dict:
-            lengths, more, names = shared.value.find(texts)
-            before = [[(s["lo"], s["hi"]) for s in own or ()] for own in spans]
-            whole = [merge(a + b) for a, b in zip(before, more, strict=True)]
-            return {"n_words": lengths, "n_hit": [sum(b - a for a, b in own) for own in whole],
-                    "spans": [[{"lo": a, "hi": b} for a, b in own] for own in whole],
-                    "items": [sorted({*(a or ()), *b}) for a, b in zip(items, names, strict=True)]}
+        def search(texts: list[bytes | None], earlier: list, shared=shared) -> list[dict]:
+            out = []
+            for n, more, names, before in zip(*shared.value.find(texts), earlier, strict=True):
+                before = before or {"spans": [], "items": []}
+                spans = merge([(s["lo"], s["hi"]) for s in before["spans"]] + more)
+                out.append({"n_words": n, "n_hit": sum(b - a for a, b in spans), "spans": [{"lo": a, "hi": b} for a, b in spans],
+                            "items": sorted({*before["items"], *names})})
+            return out
 
-        found = map_texts(found, search, f"n_words long, n_hit long, spans {_SPANS}, items array<string>",
-                          keep=("doc_id", "text"), extra=("spans", "items"))
-    return found.select("doc_id", "n_words", "n_hit", "items", "spans", _contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+        found = found.select("doc_id", "text", text_column(search, _FOUND)("text", "found").alias("found"))
+    return found.select("doc_id", "found.*").select("doc_id", "n_words", "n_hit", "items", "spans", _contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
 
 
-_SPANS = "array<struct<lo:int,hi:int>>"
+_FOUND = "struct<n_words:bigint,n_hit:bigint,spans:array<struct<lo:int,hi:int>>,items:array<string>>"
 
 
 def _contaminated(hit, words):

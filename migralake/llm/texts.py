@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +80,24 @@ def map_texts(docs: DataFrame, fn: Callable[..., dict], fields: str, keep: Seque
     return docs.select(*dict.fromkeys([*keep, text, *extra])).mapInArrow(run, schema)
 
 
+def text_column(fn: Callable[..., list], kind: str) -> Callable[..., Column]:
+    """A function of columns, the first of them a text, that gives what ``fn`` makes of each text.
+
+    ``fn`` gets the texts of a bounded slice as a list of UTF-8 bytes (None for null), then a
+    list for each further column, and returns a list of values of the type ``kind``. Only
+    these columns go through Python; a row's other columns stay in Spark.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(f"made {kind}")).field(0).type
+
+    def run(texts: pa.Array, *more: pa.Array) -> pa.Array:
+        given = pa.RecordBatch.from_arrays([texts, *more], names=["text", *map(str, range(len(more)))])
+        made = [pa.array(fn(as_bytes(part.column(0)), *[c.to_pylist() for c in part.columns[1:]]), arrow) for part in slices([given], "text")]
+        return pa.concat_arrays(made) if made else pa.array([], arrow)
+
+    # A value that is used several times is still made once.
+    return arrow_udf(run, kind).asNondeterministic()
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -24,7 +24,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import as_bytes, documents, lower_ascii, map_texts, slices, written
+from .texts import as_bytes, documents, lower_ascii, slices, text_column, written
 
 # Labelled rows that the model is fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -141,12 +141,12 @@ class ToxicityModel:
 
 def _describer(weights: dict[bytes, float]) -> Callable:
     lexicon = Lexicon(weights)
-    return lambda texts: {"features": [lexicon.features(t) for t in texts]}
+    return lambda texts: [lexicon.features(t) for t in texts]
 
 
 def _described(rows: DataFrame, weights: dict[bytes, float], keep: tuple[str, ...]) -> DataFrame:
-    shown = map_texts(rows, _describer(weights), "features array<double>", keep=keep)
-    return shown.withColumn("features", array_to_vector("features"))
+    shown = text_column(_describer(weights), "array<double>")
+    return rows.select(*keep, shown("text").alias("features")).withColumn("features", array_to_vector("features"))
 
 
 def _margins(trees, rows: DataFrame) -> DataFrame:

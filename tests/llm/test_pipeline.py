@@ -40,6 +40,16 @@ def test_stages_take_effect_and_keep_columns(spark, tmp_path):
     assert pipeline.encode_tokens(spark, docs, str(tmp_path)).where("text != ''").count() == sum(bool(t) for t in texts)
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark, tmp_path):
+    one, two = "a long text on rivers and trees and how both of them grow", "another quite different text on music and dance in old towns"
+    docs = documents(spark, [one, two, two, one + " more", None, None, "x y", two], ids=[5, 5, 5, 7, 8, 9, None, None], row_key="clash", repeated="clash")
+    kept = pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    texts = [r.text for r in kept.collect()]
+    assert sorted(texts, key=str) == sorted([None, None, "x y", two, *[t for t in texts if t and t.startswith(one)]], key=str)
+    assert len([t for t in texts if t and t.startswith(one)]) == 1
+
+
 def test_copies_a_little_over_four_fifths_alike_go(spark, tmp_path):
     words = [f"w{i}" for i in range(104)]
     # Two changed words touch 10 of 100 shingles: 90 of 110 are shared.

@@ -13,7 +13,7 @@ from migralake.llm.bpe import encode_and_decode, read_tokenizer
 from migralake.llm.decontamination import find_contamination
 from migralake.llm.near_duplicates import group_near_duplicates
 from migralake.llm.secrets import redact
-from migralake.llm.texts import documents, map_texts, written
+from migralake.llm.texts import documents, free_name, text_column, written
 from migralake.llm.toxicity import fit_on_corpus
 
 
@@ -27,25 +27,42 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that are likelier clean than toxic."""
+    """Documents that are likelier clean than toxic. Null and empty texts are scored like any other."""
     return fit_on_corpus(spark, docs, source_dir).score(docs).where("score < 0.5").select("doc.*")
 
 
+def _row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column that tells its rows apart: the id, or a hash of id and text where an id is missing or stands more than once."""
+    key, again = free_name(docs, "row_key"), free_name(docs, "repeated")
+    repeated = written(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id", F.lit(True).alias(again)), "repeated-ids")
+    own = F.when(F.col(again) | F.col("doc_id").isNull(), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id").cast("long"))
+    return docs.join(repeated, "doc_id", "left").select(*docs.columns, own.alias(key), (F.coalesce(again, F.lit(False)) | F.col("doc_id").isNull()).alias(again))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Rows without an id stay."""
-    kept = group_near_duplicates(docs, similarity=NEAR_COPY).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """One document of each group of near copies: the one with the smallest id.
+
+    Null and blank texts are near copies of nothing and stay. Rows that share an id or have
+    none are told apart by their texts; of exact copies among them, one stays.
+    """
+    keyed = _row_keys(docs)
+    key, again = keyed.columns[-2:]
+    # Written first, so that Spark knows how small the keys are when it joins the texts to them.
+    kept = written(group_near_duplicates(keyed, doc_id=key, similarity=NEAR_COPY).where("kept").select(F.col("doc_id").alias(key)).distinct(), "kept-keys")
+    single = keyed.where(~F.col(again)).join(kept, key, "left_semi")
+    shared = keyed.where(again).join(kept, key, "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.select(*docs.columns).unionByName(shared.select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that don't hold passages of the benchmark in earnest."""
+    """Documents that don't hold passages of the benchmark in earnest; null and empty texts hold none."""
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
     return find_contamination(_rows(docs), benchmark, doc_id="doc").where("not contaminated").select("doc_id.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents, with credentials replaced by a mask."""
-    clean = map_texts(_rows(docs), lambda texts: {"clean": [redact(t) for t in texts]}, "clean string", keep=("doc",))
+    """All documents, with credentials replaced by a mask. Null and empty texts stay as they are."""
+    clean = _rows(docs).select("doc", text_column(lambda texts: [redact(t) for t in texts], "string")("text").alias("clean"))
     value = {c: F.col("doc").getField(c) for c in docs.columns} | {"text": F.col("clean")}
     if "n_chars" in value:
         changed = ~F.col("clean").eqNullSafe(F.col("doc.text"))

@@ -11,23 +11,25 @@ classes its neighbours had in the round before. Words seen at
 most once in training form a class of their own, which also stands for unseen words, and
 so does the end of a text.
 
-Texts are packed into blocks of a few megabytes. A block sends each distinct word once,
-with its count and neighbours, to the word's bucket and gets back the total count and the
-class, so the vocabulary may be of any size and no word is hot.
+Texts are parsed once, into blocks that hold numbers instead of words. A block sends each
+distinct word once, as a 64-bit hash with its count or its neighbours' classes, to the word's
+bucket, and gets back the total count or the class, so the vocabulary may be of any size
+and no word is hot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import from_blocks, pack_blocks, to_block
-from .texts import as_bytes, documents, lower_ascii, text_bytes, written
+from .texts import as_bytes, documents, lower_ascii, mix, slices, text_bytes, written
 
 CLASSES = 40
 # Words that start the classes, moved one at a time.
@@ -39,7 +41,13 @@ BUCKET_BYTES = 16 << 20
 
 # Behind the classes of words stand those of rare words and of the end of a text.
 RARE, END = CLASSES, CLASSES + 1
+SIDES = END + 1
 _END_WORD = b"\n"  # never part of a word
+_END_HASH = np.uint64(xxhash.xxh3_64_intdigest(_END_WORD))
+# Words of a bucket whose neighbours are added up at a time.
+CHUNK_WORDS = 1 << 15
+
+_BLOCKS = "block long, ids array<long>, training binary, lengths binary, words binary, tokens binary"
 
 
 class _Numbers(dict):
@@ -50,81 +58,141 @@ class _Numbers(dict):
         return number
 
 
-class Block:
-    """The texts of one block as word numbers, an end behind each."""
-
-    def __init__(self, packed: bytes, buckets: int = 1):
-        rows = from_blocks([packed])
-        self.ids = rows.column("doc_id").to_pylist()
-        self.training = rows.column("training").to_numpy()
+def _parse(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Texts as the numbers of their words, an end behind each. Words are hashes, ordered by bucket."""
+    for i, part in enumerate(slices(batches, "text")):
         numbers, tokens, lengths = _Numbers(), [], []
-        for text in as_bytes(rows.column("text").combine_chunks()):
+        for text in as_bytes(part.column("text")):
             words = lower_ascii(text or b"").split()
             tokens += words
             tokens.append(_END_WORD)
             lengths.append(len(words) + 1)
-        self.tokens = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-        self.words, self.lengths = list(numbers), np.array(lengths)
-        self.start = np.cumsum(self.lengths) - self.lengths
-        self.trained = np.repeat(self.training, self.lengths)
-        self.buckets = buckets
-
-    def told(self, answer: list) -> tuple[np.ndarray, np.ndarray]:
-        """Total count and class of each word, from what the buckets said."""
-        count, own = np.zeros(len(self.words), np.int64), np.zeros(len(self.words), np.int64)
-        got = {a["bucket"]: a for a in answer}
-        for bucket, numbers in self.by_bucket():
-            count[numbers] = np.frombuffer(got[bucket]["counts"], np.int64)
-            own[numbers] = np.frombuffer(got[bucket]["classes"], np.uint8)
-        return count, own
-
-    def by_bucket(self) -> list[tuple[int, np.ndarray]]:
-        """Each bucket with the numbers of its words."""
-        bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % self.buckets for w in self.words), np.int64, len(self.words))
-        order = np.argsort(bucket, kind="stable")
-        cuts = [0, *(np.flatnonzero(np.diff(bucket[order])) + 1).tolist(), len(order)]
-        return [(int(bucket[order[a]]), order[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-
-
-def _frequent_words(blocks: DataFrame) -> list[bytes]:
-    """The most frequent training words."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+        order = np.lexsort((words, words % np.uint64(buckets)))
+        place = np.empty(len(order), np.min_scalar_type(max(0, len(order) - 1)))
+        place[order] = np.arange(len(order))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([(TaskContext.get().partitionId() << 32) + i]), pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+             *[pa.array([a.tobytes()], pa.binary()) for a in (part.column("training").to_numpy(zero_copy_only=False), np.array(lengths), words[order], place[tokens])]],
+            names=["block", "ids", "training", "lengths", "words", "tokens"])
+
+
+class Block:
+    """The texts of one block, with what the buckets have said about their words so far."""
+
+    def __init__(self, row: dict):
+        self.number, self.ids = row["block"], row["ids"]
+        self.words = np.frombuffer(row["words"], np.uint64)
+        self.tokens = np.frombuffer(row["tokens"], np.min_scalar_type(max(0, len(self.words) - 1)))
+        self.training, self.lengths = np.frombuffer(row["training"], bool), np.frombuffer(row["lengths"], np.int64)
+        self.trained = self.tokens[np.repeat(self.training, self.lengths)]
+        if "totals" in row:
+            self.totals = np.frombuffer(b"".join(row["totals"]), np.int64)
+            # The words that have a class of their own; the buckets are asked about no others.
+            self.open = (self.totals > 1) & (self.words != _END_HASH)
+            self.classes = np.where(self.words == _END_HASH, END, RARE)
+        if "classes" in row:
+            self.classes[self.open] = np.frombuffer(b"".join(row["classes"] or []), np.uint8)
+
+    @classmethod
+    def each(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         for batch in batches:
-            for packed in batch.column("texts").to_pylist():
-                block = Block(packed)
-                count = np.bincount(block.tokens[block.trained], minlength=len(block.words))
-                yield pa.RecordBatch.from_arrays([pa.array(block.words, pa.binary()), pa.array(count)], names=["word", "n"])
+            for i in range(batch.num_rows):
+                yield cls({c: batch.column(c)[i].as_py() for c in batch.schema.names})
 
-    rows = blocks.select("texts").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    best = rows.where((F.col("n") > 1) & (F.col("word") != F.lit(bytearray(_END_WORD)))).orderBy(F.desc("n"), "word").limit(FIRST_WORDS)
-    return [bytes(r["word"]) for r in best.collect()]
 
+def _by_bucket(words: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
+    """Each bucket with the first of its words and the one behind its last."""
+    bucket = words % np.uint64(buckets)
+    cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(words)]
+    return [(int(bucket[a]), a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a]
 
-def _neighbour_counts(blocks: DataFrame, words: list[bytes]) -> np.ndarray:
-    """How often each frequent word (and, last, the end of a text) follows each other one in training."""
-    size, number = len(words) + 1, {w: i for i, w in enumerate([*words, _END_WORD])}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for packed in batch.column("texts").to_pylist():
-                block = Block(packed)
-                own = np.array([number.get(w, -1) for w in block.words])[block.tokens[block.trained]]
-                before = np.concatenate([[size - 1], own[:-1]])
-                good = (own >= 0) & (before >= 0)
-                total += np.bincount(before[good] * size + own[good], minlength=size * size)
-        rows = pa.FixedSizeListArray.from_arrays(pa.array(total), size).cast(pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), rows], names=["word", "next"])
+def _replies(replies: DataFrame, name: str) -> DataFrame:
+    """Per block, what all buckets said, in the order of its words."""
+    said = replies.where("block is not null").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "reply"))).alias("r"))
+    return written(said.select("block", F.col("r.reply").alias(name)), name)
+
+
+def _count_words(blocks: DataFrame, buckets: int) -> tuple[DataFrame, tuple[int, int, int], np.ndarray]:
+    """``blocks`` with each word's total count in training; tokens, words and words seen once; the most frequent words."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in Block.each(batches):
+            count = np.bincount(block.trained, minlength=len(block.words)).astype(np.uint32)
+            sent = _by_bucket(block.words, buckets)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([b for b, *_ in sent], pa.int32()), pa.array([block.number] * len(sent), pa.int64()),
+                 *[pa.array([v[a:b].tobytes() for _, a, b in sent], pa.binary()) for v in (block.words, count)]], names=["bucket", "block", "words", "n"])
 
     def add(rows: pa.Table) -> pa.Table:
-        total = np.sum(rows.column("next").to_pylist(), axis=0)
-        return pa.table({"word": rows.column("word")[:1], "next": pa.array([total.tolist()], pa.list_(pa.int64()))})
+        parts = [np.frombuffer(w, np.uint64) for w in rows.column("words").to_pylist()]
+        words, place = np.unique(np.concatenate(parts), return_inverse=True)
+        total = np.bincount(place, np.frombuffer(b"".join(rows.column("n").to_pylist()), np.uint32)).astype(np.int64)
+        ends = np.cumsum([len(p) for p in parts])
+        best = np.lexsort((words, -total))
+        best = best[(total[best] > 1) & (words[best] != _END_HASH)][:FIRST_WORDS]
+        summary = [int(total.sum()), int(np.count_nonzero(total)), int(np.count_nonzero((total == 1) & (words != _END_HASH)))]
+        n, longs = len(parts), pa.list_(pa.int64())
+        return pa.table({"bucket": pa.array([rows.column("bucket")[0].as_py()] * (n + 1), pa.int32()),
+                         "block": pa.array([*rows.column("block").to_pylist(), None], pa.int64()),
+                         "reply": pa.array([*(total[place[e - len(p):e]].tobytes() for e, p in zip(ends.tolist(), parts, strict=True)), None], pa.binary()),
+                         "summary": pa.array([None] * n + [summary], longs), "words": pa.array([None] * n + [words[best].view(np.int64).tolist()], longs),
+                         "n": pa.array([None] * n + [total[best].tolist()], longs)})
+
+    replies = written(blocks.mapInArrow(send, "bucket int, block long, words binary, n binary").groupBy("bucket")
+                      .applyInArrow(add, "bucket int, block long, reply binary, summary array<long>, words array<long>, n array<long>"), "word-counts")
+    summaries = replies.where("block is null")
+    sizes = summaries.agg(*[F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)) for i in range(3)]).first()
+    best = summaries.select(F.explode(F.arrays_zip("words", "n")).alias("w")).orderBy(F.desc("w.n"), "w.words").limit(FIRST_WORDS).collect()
+    counted = written(blocks.join(_replies(replies, "totals"), "block"), "counted-texts")
+    return counted, tuple(sizes), np.array([r["w"]["words"] for r in best], np.int64).view(np.uint64)
+
+
+def _numbers_of(words: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each word in ``known`` (which is sorted), -1 for all others."""
+    if not len(known):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[at] == words, values[at], -1)
+
+
+def _summed(blocks: DataFrame, cells: int, count: Callable[[Block], np.ndarray]) -> np.ndarray:
+    """The sum over all blocks of what ``count`` says about each: a vector of ``cells`` numbers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(cells, np.int64)
+        for block in Block.each(batches):
+            total += count(block)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["cell", "n"])
+
+    rows = blocks.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(cells, np.int64)
+    total[rows.column("cell").to_numpy()] = rows.column("n").to_numpy()
+    return total
+
+
+def _neighbour_counts(blocks: DataFrame, words: np.ndarray) -> np.ndarray:
+    """How often each frequent word (and, last, the end of a text) follows each other one in training."""
+    size, known = len(words) + 1, np.append(words, _END_HASH)
+    order = np.argsort(known)
+
+    def count(block: Block) -> np.ndarray:
+        own = _numbers_of(block.words, known[order], order)[block.trained]
+        before = np.append(size - 1, own)[:len(own)]
+        good = (own >= 0) & (before >= 0)
+        return np.bincount(before[good] * size + own[good], minlength=size * size)
+
+    return _summed(blocks, size * size, count).reshape(size, size)
+
 
-    kind = "word long, next array<long>"
-    out = np.zeros((size, size), np.int64)
-    for row in blocks.mapInArrow(count, kind).groupBy("word").applyInArrow(add, kind).collect():
-        out[row["word"]] = row["next"]
-    return out
+def _class_pairs(blocks: DataFrame) -> np.ndarray:
+    """How often each class follows each other one in training."""
+    def count(block: Block) -> np.ndarray:
+        own = block.classes[block.trained]
+        return np.bincount(np.append(END, own)[:len(own)] * SIDES + own, minlength=SIDES * SIDES)
+
+    return _summed(blocks, SIDES * SIDES, count).reshape(SIDES, SIDES)
 
 
 def affinity(pairs: np.ndarray) -> np.ndarray:
@@ -165,98 +233,64 @@ def exchange_classes(follows: np.ndarray, classes: int = CLASSES, sweeps: int =
     return own[:-1], pairs
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
-    """``blocks`` with what the buckets said about their words."""
-    given = answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "counts", "classes")).alias("answers"))
-    return blocks.join(given, "block")
-
-
-def _class_pairs(blocks: DataFrame, buckets: int) -> np.ndarray:
-    """How often each class follows each other one in training, by the classes in ``answers``."""
-    size = END + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for packed, answer in zip(batch.column("texts").to_pylist(), batch.column("answers").to_pylist(), strict=True):
-                block = Block(packed, buckets)
-                classes = block.told(answer)[1][block.tokens[block.trained]]
-                total += np.bincount(np.append(END, classes[:-1])[:len(classes)] * size + classes, minlength=size * size)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total)], names=["step", "n"])
-
-    total = np.zeros(size * size)
-    for row in blocks.select("texts", "answers").mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).collect():
-        total[row["step"]] = row["n"]
-    return total.reshape(size, size)
-
-
-def _classify(blocks: DataFrame, known: dict[bytes, int], fit: np.ndarray, buckets: int) -> DataFrame:
-    """Total count and class of every word, by bucket and block in the order of ``Block.by_bucket``.
+def _classify(blocks: DataFrame, fit: np.ndarray, buckets: int, words: np.ndarray, classes: np.ndarray) -> DataFrame:
+    """The class of every word that has one of its own, as ``block`` and ``classes``.
 
-    ``known`` words keep their class and all others join them. If ``blocks`` have answers,
-    every word is exchanged, by the classes in these.
-
-    Rows without a block hold what a bucket's words come to: training tokens, words, rare
-    words and the tokens of each class.
+    Each word gets the class that fits its neighbours' classes: those in ``blocks``, or at
+    first those of the given ``words`` (sorted), which then keep theirs.
     """
-    sides, again = len(fit), "answers" in blocks.columns
+    first = "classes" not in blocks.columns
+    known = np.append(words, _END_HASH)
+    order = np.argsort(known)
+    known, given = known[order], np.append(classes, END)[order]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answers = batch.column("answers").to_pylist() if again else [None] * batch.num_rows
-            for number, packed, answer in zip(batch.column("block").to_pylist(), batch.column("texts").to_pylist(), answers, strict=True):
-                block = Block(packed, buckets)
-                tokens = block.tokens[block.trained]
-                count = np.bincount(tokens, minlength=len(block.words))
-                set_class = block.told(answer)[1] if again else np.array([known.get(w, -1) for w in block.words], np.int64)
-                near = set_class[tokens]
-                # Neighbours with a class: 0 to sides - 1 behind the word, then those in front of it.
-                keys = [tokens[:-1] * 2 * sides + near[1:], tokens[1:] * 2 * sides + sides + near[:-1]]
-                open_ = near < (CLASSES if again else 0)
-                keys = np.concatenate([keys[0][open_[:-1] & (near[1:] >= 0)], keys[1][open_[1:] & (near[:-1] >= 0)]])
-                keys, times = np.unique(keys, return_counts=True)
-                first = np.searchsorted(keys, np.arange(len(block.words) + 1) * 2 * sides)
-                sent = []
-                for _, words in block.by_bucket():
-                    size = first[words + 1] - first[words]
-                    at = np.arange(size.sum()) + np.repeat(first[words] - (np.cumsum(size) - size), size)
-                    sent.append(to_block(pa.record_batch({
-                        "word": pa.array([block.words[i] for i in words.tolist()], pa.binary()), "n": pa.array(count[words]),
-                        "near": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), pa.array((keys[at] % (2 * sides)).astype(np.int16))),
-                        "times": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), pa.array(times[at].astype(np.int32)))})))
-                yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in block.by_bucket()], pa.int32()), pa.array([number] * len(sent), pa.int64()),
-                                                  pa.array(sent, pa.binary())], names=["bucket", "block", "words"])
+        for block in Block.each(batches):
+            set_class = _numbers_of(block.words, known, given) if first else block.classes
+            place = np.where(block.open, np.cumsum(block.open) - 1, -1)
+            own, near = place[block.trained], set_class[block.trained]
+            # The classes behind a word are 0 to SIDES - 1, those in front of it follow.
+            keys = np.concatenate([k[good] for k, good in (
+                (own[:-1] * 2 * SIDES + near[1:], (own[:-1] >= 0) & (near[1:] >= 0)),
+                (own[1:] * 2 * SIDES + SIDES + near[:-1], (own[1:] >= 0) & (near[:-1] >= 0)))])
+            asked = block.words[block.open]
+            keys, times = np.unique(keys, return_counts=True)
+            start = np.searchsorted(keys, np.arange(len(asked) + 1) * 2 * SIDES)
+            sent = _by_bucket(asked, buckets)
+            # The bytes of the numbers stand apart, lowest first: most are 0 and take next to no room when compressed.
+            planes = lambda v: v.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([b for b, *_ in sent], pa.int32()), pa.array([block.number] * len(sent), pa.int64()),
+                 pa.array([asked[a:b].tobytes() for _, a, b in sent], pa.binary()), pa.array([planes(np.diff(start[a:b + 1])) for _, a, b in sent], pa.binary()),
+                 pa.array([(keys[start[a]:start[b]] % (2 * SIDES)).astype(np.uint8).tobytes() for _, a, b in sent], pa.binary()),
+                 pa.array([planes(times[start[a]:start[b]]) for _, a, b in sent], pa.binary())], names=["bucket", "block", "words", "sizes", "near", "times"])
 
     def choose(rows: pa.Table) -> pa.Table:
-        numbers, parts = _Numbers(), [from_blocks([b]) for b in rows.column("words").to_pylist()]
-        places = [np.fromiter(map(numbers.__getitem__, p.column("word").to_pylist()), np.int64, len(p)) for p in parts]
-        total, near = np.zeros(len(numbers), np.int64), np.zeros((len(numbers), 2 * sides), np.float32)
-        for place, part in zip(places, parts, strict=True):
-            total[place] += part.column("n").to_numpy()
-            lists = part.column("near").combine_chunks()
-            size = np.diff(lists.offsets.to_numpy())
-            np.add.at(near, (np.repeat(place, size), lists.flatten().to_numpy()), part.column("times").combine_chunks().flatten().to_numpy())
-        after, before = near[:, :sides], near[:, sides:]
-        own = np.argmax((after @ fit.T + before @ fit)[:, :CLASSES], axis=1)
-        alone = ~near.any(axis=1)
-        for word, number in numbers.items():
-            if word == _END_WORD:
-                own[number] = END
-            elif word in known:
-                own[number] = known[word]
-            elif alone[number]:
-                # Nothing tells yet where it belongs; in one class, such words could never be told apart.
-                own[number] = xxhash.xxh3_64_intdigest(word, 1) % CLASSES
-        own[(total <= 1) & (own != END)] = RARE
-        summary = np.concatenate([[total.sum(), np.count_nonzero(total), np.count_nonzero((total == 1) & (own == RARE))],
-                                  np.bincount(own, total, END + 1).astype(np.int64)])
-        return pa.table({"bucket": pa.array([rows.column("bucket")[0].as_py()] * (len(parts) + 1), pa.int32()),
-                         "block": pa.array([*rows.column("block").to_pylist(), None], pa.int64()),
-                         "counts": pa.array([*(total[p].tobytes() for p in places), summary.tobytes()], pa.binary()),
-                         "classes": pa.array([*(own[p].astype(np.uint8).tobytes() for p in places), b""], pa.binary())})
-
-    return written(blocks.mapInArrow(send, "bucket int, block long, words binary").groupBy("bucket")
-                   .applyInArrow(choose, "bucket int, block long, counts binary, classes binary"), "word-classes")
+        whole = lambda packed: np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+        parts = [np.frombuffer(w, np.uint64) for w in rows.column("words").to_pylist()]
+        distinct, place = np.unique(np.concatenate(parts), return_inverse=True)
+        of = np.repeat(place, np.concatenate([whole(s) for s in rows.column("sizes").to_pylist()]))
+        near = np.frombuffer(b"".join(rows.column("near").to_pylist()), np.uint8)
+        times = np.concatenate([whole(t) for t in rows.column("times").to_pylist()])
+        turn = np.argsort(of, kind="stable")
+        of, near, times = of[turn], near[turn], times[turn]
+        # Words without neighbours that have a class yet are dealt out, so that they can be told apart later.
+        own = (mix(distinct) % np.uint64(CLASSES)).astype(np.int64)
+        for low in range(0, len(distinct), CHUNK_WORDS):
+            a, b = np.searchsorted(of, [low, low + CHUNK_WORDS])
+            n = min(CHUNK_WORDS, len(distinct) - low)
+            total = np.bincount((of[a:b] - low) * 2 * SIDES + near[a:b], times[a:b], n * 2 * SIDES).reshape(n, 2, SIDES)
+            best = np.argmax((total[:, 0] @ fit.T + total[:, 1] @ fit)[:, :CLASSES], axis=1)
+            own[low:low + n] = np.where(total.any(axis=(1, 2)), best, own[low:low + n])
+        if first:
+            kept = _numbers_of(distinct, known, given)
+            own = np.where(kept >= 0, kept, own)
+        reply, ends = own.astype(np.uint8)[place], np.cumsum([len(p) for p in parts])
+        return pa.table({"bucket": rows.column("bucket"), "block": rows.column("block"),
+                         "reply": pa.array([reply[e - len(p):e].tobytes() for e, p in zip(ends.tolist(), parts, strict=True)], pa.binary())})
+
+    replies = blocks.mapInArrow(send, "bucket int, block long, words binary, sizes binary, near binary, times binary").groupBy("bucket")
+    return _replies(replies.applyInArrow(choose, "bucket int, block long, reply binary"), "classes")
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -265,78 +299,41 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     Words are separated by ASCII white space, with A-Z in lower case; the end of a text
     counts as a token. Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (single words with one added to each
-    count) and ``score``. A null or blank text is just its end.
+    count) and ``score``. A null or blank text is just its end. Repeated rows are counted and
+    scored one by one. Words are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
-    buckets = max(text_bytes(docs, text) // BUCKET_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    blocks = pack_blocks(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training")))
-    words = _frequent_words(blocks)
+    buckets = int(max(text_bytes(docs, text) // BUCKET_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    parsed = written(given.mapInArrow(partial(_parse, buckets=buckets), _BLOCKS), "parsed-texts")
+    blocks, (n, vocabulary, once), words = _count_words(parsed, buckets)
     own, pairs = exchange_classes(_neighbour_counts(blocks, words))
-    known = dict(zip(words, own.tolist(), strict=True)) | {_END_WORD: END}
     # No word is known to be rare yet.
     fit = np.insert(np.insert(affinity(pairs), RARE, 0, axis=0), RARE, 0, axis=1)
-    answers = _classify(blocks, known, fit, buckets)
+    classes = _classify(blocks, fit, buckets, words, own)
     for _ in range(ROUNDS):
-        told = _with_answers(blocks, answers)
-        answers = _classify(told, {}, affinity(_class_pairs(told, buckets)), buckets)
-    # One short row per bucket.
-    summary = answers.where("block is null").select("counts").toLocalIterator()
-    total = sum((np.frombuffer(bytes(r["counts"]), np.int64) for r in summary), np.zeros(3 + END + 1, np.int64))
-    n, vocabulary, once, in_class = int(total[0]), int(total[1]), int(total[2]), np.maximum(total[3:], 1)
+        told = blocks.join(classes, "block", "left")
+        classes = _classify(told, affinity(_class_pairs(told)), buckets, words, own)
+    told = blocks.join(classes, "block", "left")
+    pairs = _class_pairs(told)
+    in_class, share = np.maximum(pairs.sum(0), 1), (pairs.sum(0) + 1) / (pairs.sum() + SIDES)
+    follow = np.log10((pairs + SIDES * share) / (pairs.sum(1)[:, None] + SIDES))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed, answer in zip(batch.column("texts").to_pylist(), batch.column("answers").to_pylist(), strict=True):
-                block = Block(packed, buckets)
-                count, own = block.told(answer)
-                base = np.log10((count + 1) / (n + vocabulary + 1))
-                # As many rare words again are taken to be unseen.
-                within = np.where(own == RARE, -np.log10(2 * once + 1), np.where(own == END, 0.0, np.log10(np.maximum(count, 1) / in_class[own])))
-                classes = own[block.tokens]
-                before = np.concatenate([[END], classes[:-1]])
-                steps = before * (END + 1) + classes
-                cells = [np.unique(steps[a:a + m], return_counts=True) for a, m in zip(block.start.tolist(), block.lengths.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block.ids, pa.int64()), pa.array(block.training), pa.array(block.lengths.astype(np.int64)),
-                     pa.array(np.add.reduceat(count[block.tokens] > 0, block.start, dtype=np.int64)),
-                     pa.array(np.add.reduceat(base[block.tokens], block.start)), pa.array(np.add.reduceat(within[block.tokens], block.start)),
-                     pa.array([c.astype(np.uint16).tobytes() for c, _ in cells], pa.binary()), pa.array([t.astype(np.uint32).tobytes() for _, t in cells], pa.binary())],
-                    names=["doc_id", "training", "n_tokens", "n_known", "base_score", "within", "steps", "times"])
-
-    parts = written(_with_answers(blocks, answers).select("texts", "answers").mapInArrow(
-        score, "doc_id long, training boolean, n_tokens long, n_known long, base_score double, within double, steps binary, times binary"), "class-steps")
-    follow = _step_probabilities(parts.where("training"))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            between = [float(follow[np.frombuffer(s, np.uint16)] @ np.frombuffer(t, np.uint32))
-                       for s, t in zip(batch.column("steps").to_pylist(), batch.column("times").to_pylist(), strict=True)]
+        for block in Block.each(batches):
+            count, own = block.totals, block.classes
+            base = np.log10((count + 1) / (n + vocabulary + 1))
+            # As many rare words again are taken to be unseen.
+            within = np.where(own == RARE, -np.log10(2 * once + 1), np.where(own == END, 0.0, np.log10(np.maximum(count, 1) / in_class[own])))
+            steps = own[block.tokens]
+            whole = within[block.tokens] + follow[np.append(END, steps)[:len(steps)], steps]
+            start = np.cumsum(block.lengths) - block.lengths
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("doc_id", "training", "n_tokens", "n_known")], pa.array(np.full(len(between), n)),
-                 batch.column("base_score"), pa.array(batch.column("within").to_numpy() + np.array(between, float))],
+                [pa.array(block.ids, pa.int64()), pa.array(block.training), pa.array(block.lengths), pa.array(np.add.reduceat(count[block.tokens] > 0, start, dtype=np.int64)),
+                 pa.array(np.full(len(start), n)), pa.array(np.add.reduceat(base[block.tokens], start)), pa.array(np.add.reduceat(whole, start))],
                 names=["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return parts.mapInArrow(finish, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-
-
-def _step_probabilities(parts: DataFrame) -> np.ndarray:
-    """Log10 probability of each class after each other one, from all training texts."""
-    size = END + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for steps, times in zip(batch.column("steps").to_pylist(), batch.column("times").to_pylist(), strict=True):
-                total[np.frombuffer(steps, np.uint16)] += np.frombuffer(times, np.uint32)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["step", "n"])
-
-    total = np.zeros(size * size)
-    for row in parts.select("steps", "times").mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).collect():
-        total[row["step"]] = row["n"]
-    pairs = total.reshape(size, size)
-    share = (pairs.sum(0) + 1) / (pairs.sum() + size)
-    return np.log10((pairs + size * share) / (pairs.sum(1)[:, None] + size)).ravel()
+    return told.mapInArrow(score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def run_class_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:

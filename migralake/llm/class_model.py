@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import as_bytes, documents, lower_ascii, mix, slices, text_bytes, written
+from .texts import as_bytes, documents, forget_finished_steps, lower_ascii, mix, slices, text_bytes, written, written_meanwhile
 
 CLASSES = 40
 # Words that start the classes, moved one at a time.
@@ -50,6 +50,15 @@ CHUNK_WORDS = 1 << 15
 _BLOCKS = "block long, ids array<long>, training binary, lengths binary, words binary, tokens binary"
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers below 2**32 with their lowest bytes first, then the next ones: bytes that are mostly 0 take next to no room when compressed."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _whole(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they come."""
 
@@ -70,28 +79,31 @@ def _parse(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
         tokens = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
         order = np.lexsort((words, words % np.uint64(buckets)))
-        place = np.empty(len(order), np.min_scalar_type(max(0, len(order) - 1)))
+        place = np.empty(len(order), np.uint32)
         place[order] = np.arange(len(order))
         yield pa.RecordBatch.from_arrays(
             [pa.array([(TaskContext.get().partitionId() << 32) + i]), pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-             *[pa.array([a.tobytes()], pa.binary()) for a in (part.column("training").to_numpy(zero_copy_only=False), np.array(lengths), words[order], place[tokens])]],
+             *[pa.array([a], pa.binary()) for a in (part.column("training").to_numpy(zero_copy_only=False).tobytes(), np.array(lengths).tobytes(),
+                                                    words[order].tobytes(), _planes(place[tokens]))]],
             names=["block", "ids", "training", "lengths", "words", "tokens"])
 
 
 class Block:
-    """The texts of one block, with what the buckets have said about their words so far."""
+    """The texts of one block, with what the buckets have said about their words so far. Columns that a step doesn't need may be absent."""
 
     def __init__(self, row: dict):
-        self.number, self.ids = row["block"], row["ids"]
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.min_scalar_type(max(0, len(self.words) - 1)))
-        self.training, self.lengths = np.frombuffer(row["training"], bool), np.frombuffer(row["lengths"], np.int64)
+        self.number, self.ids = row["block"], row.get("ids")
+        self.tokens, self.lengths = _whole(row["tokens"]).astype(np.int64), np.frombuffer(row["lengths"], np.int64)
+        self.training = np.frombuffer(row["training"], bool)
         self.trained = self.tokens[np.repeat(self.training, self.lengths)]
+        if "words" in row:
+            self.words = np.frombuffer(row["words"], np.uint64)
         if "totals" in row:
-            self.totals = np.frombuffer(b"".join(row["totals"]), np.int64)
-            # The words that have a class of their own; the buckets are asked about no others.
-            self.open = (self.totals > 1) & (self.words != _END_HASH)
-            self.classes = np.where(self.words == _END_HASH, END, RARE)
+            self.totals = np.frombuffer(row["totals"], np.int64)
+        if "kinds" in row:
+            # RARE, END, or 0 for words that have a class of their own; the buckets are asked about no others.
+            self.classes = np.frombuffer(row["kinds"], np.uint8).astype(np.int64)
+            self.open = self.classes == 0
         if "classes" in row:
             self.classes[self.open] = np.frombuffer(b"".join(row["classes"] or []), np.uint8)
 
@@ -145,7 +157,15 @@ def _count_words(blocks: DataFrame, buckets: int) -> tuple[DataFrame, tuple[int,
     summaries = replies.where("block is null")
     sizes = summaries.agg(*[F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)) for i in range(3)]).first()
     best = summaries.select(F.explode(F.arrays_zip("words", "n")).alias("w")).orderBy(F.desc("w.n"), "w.words").limit(FIRST_WORDS).collect()
-    counted = written(blocks.join(_replies(replies, "totals"), "block"), "counted-texts")
+
+    def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [np.frombuffer(w, np.uint64) for w in batch.column("words").to_pylist()]
+            totals = [b"".join(t) for t in batch.column("said").to_pylist()]
+            kinds = [np.where(w == _END_HASH, END, np.where(np.frombuffer(t, np.int64) > 1, 0, RARE)).astype(np.uint8).tobytes() for w, t in zip(words, totals, strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(totals, pa.binary()), pa.array(kinds, pa.binary())], names=[*batch.schema.names[:-1], "totals", "kinds"])
+
+    counted = written(blocks.join(_replies(replies, "said"), "block").mapInArrow(sort_out, f"{_BLOCKS}, totals binary, kinds binary"), "counted-texts")
     return counted, tuple(sizes), np.array([r["w"]["words"] for r in best], np.int64).view(np.uint64)
 
 
@@ -257,21 +277,18 @@ def _classify(blocks: DataFrame, fit: np.ndarray, buckets: int, words: np.ndarra
             keys, times = np.unique(keys, return_counts=True)
             start = np.searchsorted(keys, np.arange(len(asked) + 1) * 2 * SIDES)
             sent = _by_bucket(asked, buckets)
-            # The bytes of the numbers stand apart, lowest first: most are 0 and take next to no room when compressed.
-            planes = lambda v: v.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b for b, *_ in sent], pa.int32()), pa.array([block.number] * len(sent), pa.int64()),
-                 pa.array([asked[a:b].tobytes() for _, a, b in sent], pa.binary()), pa.array([planes(np.diff(start[a:b + 1])) for _, a, b in sent], pa.binary()),
+                 pa.array([asked[a:b].tobytes() for _, a, b in sent], pa.binary()), pa.array([_planes(np.diff(start[a:b + 1])) for _, a, b in sent], pa.binary()),
                  pa.array([(keys[start[a]:start[b]] % (2 * SIDES)).astype(np.uint8).tobytes() for _, a, b in sent], pa.binary()),
-                 pa.array([planes(times[start[a]:start[b]]) for _, a, b in sent], pa.binary())], names=["bucket", "block", "words", "sizes", "near", "times"])
+                 pa.array([_planes(times[start[a]:start[b]]) for _, a, b in sent], pa.binary())], names=["bucket", "block", "words", "sizes", "near", "times"])
 
     def choose(rows: pa.Table) -> pa.Table:
-        whole = lambda packed: np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
         parts = [np.frombuffer(w, np.uint64) for w in rows.column("words").to_pylist()]
         distinct, place = np.unique(np.concatenate(parts), return_inverse=True)
-        of = np.repeat(place, np.concatenate([whole(s) for s in rows.column("sizes").to_pylist()]))
+        of = np.repeat(place, np.concatenate([_whole(s) for s in rows.column("sizes").to_pylist()]))
         near = np.frombuffer(b"".join(rows.column("near").to_pylist()), np.uint8)
-        times = np.concatenate([whole(t) for t in rows.column("times").to_pylist()])
+        times = np.concatenate([_whole(t) for t in rows.column("times").to_pylist()])
         turn = np.argsort(of, kind="stable")
         of, near, times = of[turn], near[turn], times[turn]
         # Words without neighbours that have a class yet are dealt out, so that they can be told apart later.
@@ -305,17 +322,21 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     spark = docs.sparkSession
     buckets = int(max(text_bytes(docs, text) // BUCKET_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    parsed = written(given.mapInArrow(partial(_parse, buckets=buckets), _BLOCKS), "parsed-texts")
-    blocks, (n, vocabulary, once), words = _count_words(parsed, buckets)
+    with written_meanwhile(given.mapInArrow(partial(_parse, buckets=buckets), _BLOCKS), "parsed-texts") as parsed:
+        blocks, (n, vocabulary, once), words = _count_words(parsed, buckets)
+    forget_finished_steps(spark)
     own, pairs = exchange_classes(_neighbour_counts(blocks, words))
     # No word is known to be rare yet.
     fit = np.insert(np.insert(affinity(pairs), RARE, 0, axis=0), RARE, 0, axis=1)
-    classes = _classify(blocks, fit, buckets, words, own)
+    # Each pass reads only what it needs of the blocks.
+    counted, asking = blocks.drop("ids", "words", "totals"), blocks.drop("ids", "totals")
+    classes = _classify(asking, fit, buckets, words, own)
     for _ in range(ROUNDS):
-        told = blocks.join(classes, "block", "left")
-        classes = _classify(told, affinity(_class_pairs(told)), buckets, words, own)
-    told = blocks.join(classes, "block", "left")
-    pairs = _class_pairs(told)
+        pairs = _class_pairs(counted.join(classes, "block", "left"))
+        forget_finished_steps(spark)
+        classes = _classify(asking.join(classes, "block", "left"), affinity(pairs), buckets, words, own)
+        forget_finished_steps(spark)
+    pairs = _class_pairs(counted.join(classes, "block", "left"))
     in_class, share = np.maximum(pairs.sum(0), 1), (pairs.sum(0) + 1) / (pairs.sum() + SIDES)
     follow = np.log10((pairs + SIDES * share) / (pairs.sum(1)[:, None] + SIDES))
 
@@ -333,7 +354,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                  pa.array(np.full(len(start), n)), pa.array(np.add.reduceat(base[block.tokens], start)), pa.array(np.add.reduceat(whole, start))],
                 names=["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return told.mapInArrow(score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return blocks.drop("words").join(classes, "block", "left").mapInArrow(score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def run_class_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,27 @@ def written(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def written_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``written``, but the files go when the block ends. What is built on them must be written by then."""
+    spark, path = df.sparkSession, scratch_dir(df.sparkSession, name)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def forget_finished_steps(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished jobs now, as it does once nothing refers to their plans any more.
+
+    Without it, the rounds of a long computation keep theirs until the driver happens to collect garbage.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each part holds about ``limit`` bytes of text at most."""
     for batch in batches:

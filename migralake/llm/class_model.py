@@ -44,6 +44,8 @@ RARE, END = CLASSES, CLASSES + 1
 SIDES = END + 1
 _END_WORD = b"\n"  # never part of a word
 _END_HASH = np.uint64(xxhash.xxh3_64_intdigest(_END_WORD))
+# Bytes of a word's hash that are sent to ask for its class. Counts go by the whole hash.
+MARK_BYTES = 5
 # Words of a bucket whose neighbours are added up at a time.
 CHUNK_WORDS = 1 << 15
 
@@ -59,6 +61,18 @@ def _whole(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def _shortened(hashes: np.ndarray) -> np.ndarray:
+    """The lowest ``MARK_BYTES`` bytes of each hash. Within a bucket they still tell words apart well enough to choose classes."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :MARK_BYTES]
+
+
+def _marks(packed: bytes) -> np.ndarray:
+    short = np.frombuffer(packed, np.uint8).reshape(-1, MARK_BYTES)
+    whole = np.zeros((len(short), 8), np.uint8)
+    whole[:, :MARK_BYTES] = short
+    return whole.view("<u8").ravel()
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they come."""
 
@@ -104,6 +118,8 @@ class Block:
             # RARE, END, or 0 for words that have a class of their own; the buckets are asked about no others.
             self.classes = np.frombuffer(row["kinds"], np.uint8).astype(np.int64)
             self.open = self.classes == 0
+        if "marks" in row:
+            self.marks, self.ends = _marks(row["marks"]), np.cumsum(_whole(row["shares"])).tolist()
         if "classes" in row:
             self.classes[self.open] = np.frombuffer(b"".join(row["classes"] or []), np.uint8)
 
@@ -163,9 +179,12 @@ def _count_words(blocks: DataFrame, buckets: int) -> tuple[DataFrame, tuple[int,
             words = [np.frombuffer(w, np.uint64) for w in batch.column("words").to_pylist()]
             totals = [b"".join(t) for t in batch.column("said").to_pylist()]
             kinds = [np.where(w == _END_HASH, END, np.where(np.frombuffer(t, np.int64) > 1, 0, RARE)).astype(np.uint8).tobytes() for w, t in zip(words, totals, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(totals, pa.binary()), pa.array(kinds, pa.binary())], names=[*batch.schema.names[:-1], "totals", "kinds"])
+            own = [w[np.frombuffer(k, np.uint8) == 0] for w, k in zip(words, kinds, strict=True)]
+            made = {"totals": totals, "kinds": kinds, "marks": [_shortened(w).tobytes() for w in own],
+                    "shares": [_planes(np.bincount((w % np.uint64(buckets)).astype(np.int64), minlength=buckets)) for w in own]}
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *[pa.array(v, pa.binary()) for v in made.values()]], names=[*batch.schema.names[:-1], *made])
 
-    counted = written(blocks.join(_replies(replies, "said"), "block").mapInArrow(sort_out, f"{_BLOCKS}, totals binary, kinds binary"), "counted-texts")
+    counted = written(blocks.join(_replies(replies, "said"), "block").mapInArrow(sort_out, f"{_BLOCKS}, totals binary, kinds binary, marks binary, shares binary"), "counted-texts")
     return counted, tuple(sizes), np.array([r["w"]["words"] for r in best], np.int64).view(np.uint64)
 
 
@@ -253,38 +272,40 @@ def exchange_classes(follows: np.ndarray, classes: int = CLASSES, sweeps: int =
     return own[:-1], pairs
 
 
-def _classify(blocks: DataFrame, fit: np.ndarray, buckets: int, words: np.ndarray, classes: np.ndarray) -> DataFrame:
+def _classify(blocks: DataFrame, fit: np.ndarray, words: np.ndarray, classes: np.ndarray) -> DataFrame:
     """The class of every word that has one of its own, as ``block`` and ``classes``.
 
     Each word gets the class that fits its neighbours' classes: those in ``blocks``, or at
-    first those of the given ``words`` (sorted), which then keep theirs.
+    first those of the given ``words``, which then keep theirs.
     """
     first = "classes" not in blocks.columns
-    known = np.append(words, _END_HASH)
+    known = _marks(_shortened(words).tobytes())
     order = np.argsort(known)
-    known, given = known[order], np.append(classes, END)[order]
+    known, given = known[order], classes[order]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in Block.each(batches):
-            set_class = _numbers_of(block.words, known, given) if first else block.classes
+            set_class = block.classes
+            if first:
+                set_class = np.where(set_class == END, END, -1)
+                set_class[block.open] = _numbers_of(block.marks, known, given)
             place = np.where(block.open, np.cumsum(block.open) - 1, -1)
             own, near = place[block.trained], set_class[block.trained]
             # The classes behind a word are 0 to SIDES - 1, those in front of it follow.
             keys = np.concatenate([k[good] for k, good in (
                 (own[:-1] * 2 * SIDES + near[1:], (own[:-1] >= 0) & (near[1:] >= 0)),
                 (own[1:] * 2 * SIDES + SIDES + near[:-1], (own[1:] >= 0) & (near[:-1] >= 0)))])
-            asked = block.words[block.open]
             keys, times = np.unique(keys, return_counts=True)
-            start = np.searchsorted(keys, np.arange(len(asked) + 1) * 2 * SIDES)
-            sent = _by_bucket(asked, buckets)
+            start = np.searchsorted(keys, np.arange(len(block.marks) + 1) * 2 * SIDES)
+            sent = [(bucket, a, b) for bucket, (a, b) in enumerate(zip([0, *block.ends], block.ends)) if b > a]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b for b, *_ in sent], pa.int32()), pa.array([block.number] * len(sent), pa.int64()),
-                 pa.array([asked[a:b].tobytes() for _, a, b in sent], pa.binary()), pa.array([_planes(np.diff(start[a:b + 1])) for _, a, b in sent], pa.binary()),
+                 pa.array([_shortened(block.marks[a:b]).tobytes() for _, a, b in sent], pa.binary()), pa.array([_planes(np.diff(start[a:b + 1])) for _, a, b in sent], pa.binary()),
                  pa.array([(keys[start[a]:start[b]] % (2 * SIDES)).astype(np.uint8).tobytes() for _, a, b in sent], pa.binary()),
                  pa.array([_planes(times[start[a]:start[b]]) for _, a, b in sent], pa.binary())], names=["bucket", "block", "words", "sizes", "near", "times"])
 
     def choose(rows: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(w, np.uint64) for w in rows.column("words").to_pylist()]
+        parts = [_marks(w) for w in rows.column("words").to_pylist()]
         distinct, place = np.unique(np.concatenate(parts), return_inverse=True)
         of = np.repeat(place, np.concatenate([_whole(s) for s in rows.column("sizes").to_pylist()]))
         near = np.frombuffer(b"".join(rows.column("near").to_pylist()), np.uint8)
@@ -329,12 +350,12 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     # No word is known to be rare yet.
     fit = np.insert(np.insert(affinity(pairs), RARE, 0, axis=0), RARE, 0, axis=1)
     # Each pass reads only what it needs of the blocks.
-    counted, asking = blocks.drop("ids", "words", "totals"), blocks.drop("ids", "totals")
-    classes = _classify(asking, fit, buckets, words, own)
+    counted, asking = blocks.select("block", "training", "lengths", "tokens", "kinds"), blocks.drop("ids", "words", "totals")
+    classes = _classify(asking, fit, words, own)
     for _ in range(ROUNDS):
         pairs = _class_pairs(counted.join(classes, "block", "left"))
         forget_finished_steps(spark)
-        classes = _classify(asking.join(classes, "block", "left"), affinity(pairs), buckets, words, own)
+        classes = _classify(asking.join(classes, "block", "left"), affinity(pairs), words, own)
         forget_finished_steps(spark)
     pairs = _class_pairs(counted.join(classes, "block", "left"))
     in_class, share = np.maximum(pairs.sum(0), 1), (pairs.sum(0) + 1) / (pairs.sum() + SIDES)
@@ -354,7 +375,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                  pa.array(np.full(len(start), n)), pa.array(np.add.reduceat(base[block.tokens], start)), pa.array(np.add.reduceat(whole, start))],
                 names=["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return blocks.drop("words").join(classes, "block", "left").mapInArrow(score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return blocks.drop("words", "marks", "shares").join(classes, "block", "left").mapInArrow(score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def run_class_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:

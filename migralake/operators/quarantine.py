@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.session import scratch_dir
+from ..sources.session import stored
 
 REASON = "reason"
 
@@ -36,12 +36,6 @@ def split_by_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tuple[
     return good, bad
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                 reason: str = "duplicate_key", null_reason: str | None = "null_key",
                 materialize: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +57,7 @@ def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     input plan and the ranking run once however often kept rows and rejects are read.
     """
     if materialize:
-        df = _stored(df, "candidates")
+        df = stored(df, "candidates")
     if null_reason is not None:
         has_null = F.lit(False)
         for k in keys:
@@ -79,7 +73,7 @@ def keep_unique(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     good = (cand.withColumn("__rank", F.row_number().over(window))
             .where(F.col("__rank") == 1).drop("__rank"))
     if materialize:
-        good = _stored(good, "kept-rows")
+        good = stored(good, "kept-rows")
     dups = cand.exceptAll(good).withColumn(REASON, F.lit(reason))
     rejects = dups if nulls is None else nulls.unionByName(dups)
     return good, rejects

@@ -12,8 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..streaming import jobs
-from . import (assets, awards, catalog, centres, integrity, orders, parties, quotations, registers, requests, runs, stock,
-               suggestions, suppliers, tenders)
+from . import (assets, awards, catalog, centres, deliveries, integrity, inventory, orders, parties, prices, quotations,
+               registers, requests, runs, stock, suggestions, suppliers, tenders, valuation)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "account_reclassifications": assets.run_account_reclassifications,
@@ -40,6 +40,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "asset_transfers": assets.run_asset_transfers,
     "asset_types": registers.run_asset_types,
     "asset_units": centres.run_asset_units,
+    "asset_yearly_inventory": inventory.run_asset_yearly_inventory,
     "award_allocations": awards.run_award_allocations,
     "award_vs_estimate": awards.run_award_vs_estimate,
     "awards": awards.run_awards,
@@ -67,11 +68,13 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "material_subgroups": catalog.run_material_subgroups,
     "order_consumption": orders.run_order_consumption,
     "order_cost_centre_repair": orders.run_order_cost_centre_repair,
+    "order_deliveries": deliveries.run_order_deliveries,
     "order_headers": orders.run_order_headers,
     "order_items": orders.run_order_items,
     "order_overruns": orders.run_order_overruns,
     "placeholder_supplier": suppliers.run_placeholder_supplier,
     "price_quantiles_by_material": quotations.run_price_quantiles_by_material,
+    "price_reference_audit": prices.run_price_reference_audit,
     "price_registry": awards.run_price_registry,
     "price_spread_by_material": quotations.run_price_spread_by_material,
     "procurement_migration_run": runs.run_procurement_migration_run,
@@ -89,6 +92,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "request_line_stream_dedup": jobs.run_request_line_stream_dedup,
     "request_to_tender_lag": awards.run_request_to_tender_lag,
     "revaluation_amount_rejects": assets.run_revaluation_amount_rejects,
+    "stock_average_cost": valuation.run_stock_average_cost,
     "stock_balances": stock.run_stock_balances,
     "stock_documents": stock.run_stock_documents,
     "stock_lines": stock.run_stock_lines,

@@ -12,12 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..streaming import jobs
-from . import (assets, awards, catalog, centres, deliveries, integrity, inventory, orders, parties, prices, quotations,
-               registers, requests, runs, stock, suggestions, suppliers, tenders, valuation)
+from . import (assets, awards, catalog, centres, deliveries, integrity, inventory, orders, parties, prices,
+               purchase_plan, quotations, registers, requests, runs, stock, suggestions, suppliers, tenders, valuation)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "account_reclassifications": assets.run_account_reclassifications,
     "amendments": awards.run_amendments,
+    "annual_purchase_plan": purchase_plan.run_annual_purchase_plan,
     "approx_suppliers_per_material": quotations.run_approx_suppliers_per_material,
     "asset_acquisitions": assets.run_asset_acquisitions,
     "asset_book_value_stream": jobs.run_asset_book_value_stream,

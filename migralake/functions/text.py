@@ -77,3 +77,19 @@ def fold_name(col: Column | str) -> Column:
 
     udf = pandas_udf(_fold_batch, "string")
     return udf(F.col(col) if isinstance(col, str) else col)
+
+
+def _plain_batch(texts):
+    import unicodedata
+
+    def plain(value):
+        return "".join(ch for ch in unicodedata.normalize("NFD", value) if not unicodedata.combining(ch)).lower() if isinstance(value, str) else None
+
+    return texts.map(plain)
+
+
+def plain_letters(col: Column | str) -> Column:
+    """Text in lower case without accents, everything else as it was; NULL stays NULL."""
+    from pyspark.sql.functions import pandas_udf
+
+    return pandas_udf(_plain_batch, "string")(F.col(col) if isinstance(col, str) else col)

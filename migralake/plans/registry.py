@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..streaming import jobs
-from . import (assets, awards, catalog, centres, deliveries, integrity, inventory, orders, parties, prices,
+from . import (assets, awards, catalog, centres, deliveries, duplicates, integrity, inventory, orders, parties, prices,
                purchase_plan, quotations, registers, requests, runs, stock, suggestions, suppliers, tenders, valuation)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -63,6 +63,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "material_catalog": catalog.run_material_catalog,
     "material_code_lookup": catalog.run_material_code_lookup,
     "material_demand_by_year": quotations.run_material_demand_by_year,
+    "material_duplicates": duplicates.run_material_duplicates,
     "material_group_suggestion": suggestions.run_material_group_suggestion,
     "material_groups": catalog.run_material_groups,
     "material_quarantine": catalog.run_material_quarantine,

@@ -4,6 +4,7 @@ import random
 import re
 import unicodedata
 
+from migralake.plans import duplicates
 from migralake.plans.duplicates import material_duplicates
 
 from .builders import sources
@@ -39,3 +40,18 @@ def test_groups_match_comparing_every_pair(spark):
     names |= {100 + i: " ".join(f"w{k}" for k in range(i, i + 8)) for i in range(12)}  # a chain: only neighbours are alike
     expected = every_pair(names)
     assert grouped(spark, names) == expected and expected[111] == (100, 12, 0)
+
+
+def test_longer_descriptions_match_comparing_every_pair(spark):
+    r, names = random.Random(7), {}
+    for i in range(0, 240, 4):
+        words = [f"w{k}" for k in r.sample(range(90), r.choice((9, 12, 15, 20, 26, 31, 33, 40)))]
+        for j in range(4):  # variants with some words left out and others added
+            names[i + j] = " ".join(r.sample(words, len(words) - r.randint(0, len(words) // 6)) + [f"x{r.randint(0, 40)}" for _ in range(r.randint(0, len(words) // 8))])
+    expected = every_pair(names)
+    assert len(expected) > 100 and grouped(spark, names) == expected
+
+
+def test_many_variants_of_one_description_take_few_links(spark):
+    sets = spark.range(300).selectExpr("id", "7 as n", "array(concat('no', id), 'a', 'b', 'c', 'd', 'e', 'f') as words")
+    assert duplicates._links(sets).count() == 299

@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.session import stored
 from ..sources.tables import SourceTables
 from .quotations import material_demand_by_year
 
@@ -63,7 +64,8 @@ def forecast(pairs: DataFrame, year: int, name: str) -> DataFrame:
 
 def annual_purchase_plan(src: SourceTables) -> DataFrame:
     """Expected demand of the year after the last one, and what the same method would have said a year ago."""
-    pairs = yearly_demand(src)
+    # Each fit and forecast reads the pairs again, so the request lines behind them are summed up once.
+    pairs = stored(yearly_demand(src), "yearly-demand")
     latest = F.aggregate(F.filter("years", lambda y: y["year"] == LAST_YEAR), F.lit(0).cast("decimal(38,4)"), lambda s, y: y["quantity"])
     return forecast(forecast(pairs, LAST_YEAR, "backtest_2024"), LAST_YEAR + 1, "forecast_2025").select(
         *PAIR, F.size("years").cast("long").alias("n_years"), latest.alias("demand_2024"), "backtest_2024", "forecast_2025")

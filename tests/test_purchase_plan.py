@@ -45,3 +45,8 @@ def test_without_history_nothing_is_expected(spark):
     assert purchase_plan.annual_purchase_plan(sources(spark)).count() == 0
     [row] = purchase_plan.annual_purchase_plan(sources(spark, **requested([(1, 2024, -5)]))).collect()
     assert (row.n_years, row.demand_2024, row.backtest_2024) == (1, 0, 0.0) and row.forecast_2025 == 0
+
+
+def test_request_lines_are_summed_up_once(spark):
+    files = purchase_plan.annual_purchase_plan(sources(spark, **requested([(1, 2023, 5), (1, 2024, 6)]))).inputFiles()
+    assert files and all("/yearly-demand-" in f for f in files)

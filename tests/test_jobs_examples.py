@@ -145,3 +145,14 @@ def test_quote_offers_copy_the_flagged_winner_to_every_offer(spark):
     assert by_line[10] == {(7, D("7"))}
     assert by_line[11] == {(5, D("4"))}
     assert by_line[12] == {(None, None)}
+
+
+def test_request_lines_are_not_gathered_before_their_proposals_are_found(spark):
+    inputs = _tender_inputs([])
+    inputs["itemcompraproposta"] = [{"itemcompraid": 10, "itemcompraversao": 1, "itemcomprapropfornecedorid": 7,
+                                     "itemcomprapropvalorunitario": D("2"), "itemcomprapropvalortotal": D("20")}]
+    before = tenders.tender_items(sources(spark, **inputs)).collect()
+    inputs["itemcompra"] = inputs["itemcompra"] * 2
+    src = sources(spark, **inputs)
+    assert tenders.tender_items(src).collect() == before and len(before) == 1
+    assert "Aggregate" not in tenders._proposal_lines(src)._jdf.queryExecution().optimizedPlan().toString()

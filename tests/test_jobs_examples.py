@@ -156,3 +156,12 @@ def test_request_lines_are_not_gathered_before_their_proposals_are_found(spark):
     src = sources(spark, **inputs)
     assert tenders.tender_items(src).collect() == before and len(before) == 1
     assert "Aggregate" not in tenders._proposal_lines(src)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_request_lines_are_checked_once(spark):
+    from migralake.plans import requests
+
+    src = sources(spark, itemcompra=[{"itemcompraid": 1, "itemcompraversao": 1}] * 3)
+    checks = requests.request_line_checks(src)
+    assert checks.inputFiles() and all("/line-verdicts-" in f for f in checks.inputFiles())
+    assert [r.reason for r in checks.collect()] == ["orphan_request"] * 3

@@ -165,3 +165,11 @@ def test_request_lines_are_checked_once(spark):
     checks = requests.request_line_checks(src)
     assert checks.inputFiles() and all("/line-verdicts-" in f for f in checks.inputFiles())
     assert [r.reason for r in checks.collect()] == ["orphan_request"] * 3
+
+
+def test_shared_offers_and_proposals_are_read_from_their_written_copies(spark):
+    src = sources(spark, **_tender_inputs([]))
+    quotations.share_offers(src)
+    tenders.share_proposals(src)
+    assert any("/priced-offers-" in f for f in quotations.quote_offers(src).inputFiles())
+    assert any("/proposal-lines-" in f for f in tenders.tender_lots(src).inputFiles())

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .texts import RollingHash, WordHashes, as_bytes, documents, lower_ascii, map_texts, mix, slices, written
+from .texts import STEP_BYTES, RollingHash, WordHashes, as_bytes, documents, lower_ascii, map_texts, mix, slices, small_batches, written
 
 SHINGLE_WORDS = 5
 # Two sets are linked from this similarity on, in percent, unless the caller says otherwise.
@@ -123,25 +123,24 @@ def _prints(texts: list[bytes | None]) -> dict:
 
 def _band_rows(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     n, size = band_shape(similarity)
-    for batch in batches:
-        if batch.num_rows:
-            signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            bands = signatures[:, :n * size].reshape(-1, n, size)
-            keys = mix((bands.astype(np.uint64) * _BAND_FACTORS[:size]).sum(2, dtype=np.uint64) + np.arange(n, dtype=np.uint64) * np.uint64(0x51ED270B))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), *[pa.array(np.repeat(batch.column(c).to_numpy(), n)) for c in ("id", "n")]],
-                names=["band", "id", "n"])
+    for part in slices(batches, "signature", STEP_BYTES):
+        signatures = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        bands = signatures[:, :n * size].reshape(-1, n, size)
+        keys = mix((bands.astype(np.uint64) * _BAND_FACTORS[:size]).sum(2, dtype=np.uint64) + np.arange(n, dtype=np.uint64) * np.uint64(0x51ED270B))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys.ravel().view(np.int64)), *[pa.array(np.repeat(part.column(c).to_numpy(), n)) for c in ("id", "n")]],
+            names=["band", "id", "n"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", STEP_BYTES):
         sets = shingle_sets(as_bytes(part.column("text")))
         yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([s.tobytes() for s in sets], pa.binary()),
                                           pa.array([registers(s).tobytes() for s in sets], pa.binary())], names=["id", "shingles", "signature"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "shingles_a"):
+    for batch in slices(batches, "shingles_a", STEP_BYTES):
         columns = [batch.column(c).to_pylist() for c in ("shingles_a", "shingles_b", "signature_a", "signature_b")]
         good = []
         for a, b, sign_a, sign_b in zip(*columns, strict=True):
@@ -208,15 +207,16 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     component is null and which are kept. Rows with the same id count as one document.
     """
     given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    prints = written(map_texts(given, _prints, "n_shingles long, print_a long, print_b long, signature binary, parity array<long>"), "shingle-prints")
     same = ["n_shingles", "print_a", "print_b"]
-    stand_in = written(prints.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("parity").alias("parity")), "distinct-sets")
-    bands = stand_in.select("id", F.col("n_shingles").alias("n"), "signature").mapInArrow(partial(_band_rows, similarity=similarity), "band long, id long, n long")
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
-    members = written(bands.join(shared, "band"), "band-members")
-    sets = written(given.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id")
-                   .mapInArrow(_full_sets, "id long, shingles binary, signature binary"), "full-sets")
-    found = _components_of_bands(members, sets, stand_in.select("id", "parity"), similarity)
+    with small_batches(docs.sparkSession):
+        prints = written(map_texts(given, _prints, "n_shingles long, print_a long, print_b long, signature binary, parity array<long>"), "shingle-prints")
+        stand_in = written(prints.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("parity").alias("parity")), "distinct-sets")
+        bands = stand_in.select("id", F.col("n_shingles").alias("n"), "signature").mapInArrow(partial(_band_rows, similarity=similarity), "band long, id long, n long")
+        shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
+        members = written(bands.join(shared, "band"), "band-members")
+        sets = written(given.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id")
+                       .mapInArrow(_full_sets, "id long, shingles binary, signature binary"), "full-sets")
+        found = _components_of_bands(members, sets, stand_in.select("id", "parity"), similarity)
     groups = stand_in.select(*same, "id").join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return prints.drop("signature", "parity").join(groups, same, "left").select(

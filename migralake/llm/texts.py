@@ -18,8 +18,13 @@ from pyspark.sql.types import StructType
 
 from ..sources.session import scratch_dir
 
-# Bytes of text that one step handles at a time inside a task; a longer text is a slice of its own.
+# Bytes of text that a block or a count holds; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
+# Bytes of text that a step looks at together when it treats each row alone. What it makes of them
+# takes some 40 times as much memory, and a Python worker keeps it for the steps that follow.
+STEP_BYTES = 1 << 20
+# Bytes of rows that Spark hands to a Python worker at once within ``small_batches``.
+BATCH_BYTES = 4 << 20
 
 # Words ASCII white space separates. bytes.split() without arguments splits on exactly
 # blank, tab, newline, vertical tab, form feed and carriage return.
@@ -55,6 +60,22 @@ def written_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
         made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Plans that run within the block hand rows to Python workers in batches of about ``BATCH_BYTES``.
+
+    Spark otherwise counts rows up to a much higher limit. Both the executor and the worker hold
+    a batch outside the heap, so wide rows take much memory there.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def forget_finished_steps(spark: SparkSession) -> None:
     """Let Spark remove the shuffle files of finished jobs now, as it does once nothing refers to their plans any more.
 
@@ -66,6 +87,8 @@ def forget_finished_steps(spark: SparkSession) -> None:
 
 def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each part holds about ``limit`` bytes of text at most."""
+    # What earlier tasks of this worker left unused goes back to the system first.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // limit
@@ -94,7 +117,7 @@ def map_texts(docs: DataFrame, fn: Callable[..., dict], fields: str, keep: Seque
     arrow = to_arrow_schema(made)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
+        for part in slices(batches, text, STEP_BYTES):
             out = fn(as_bytes(part.column(text)), *[part.column(c).to_pylist() for c in extra])
             yield pa.RecordBatch.from_arrays(
                 [part.column(c) for c in keep] + [pa.array(out[f.name], f.type) for f in arrow],
@@ -114,7 +137,7 @@ def text_column(fn: Callable[..., list], kind: str) -> Callable[..., Column]:
 
     def run(texts: pa.Array, *more: pa.Array) -> pa.Array:
         given = pa.RecordBatch.from_arrays([texts, *more], names=["text", *map(str, range(len(more)))])
-        made = [pa.array(fn(as_bytes(part.column(0)), *[c.to_pylist() for c in part.columns[1:]]), arrow) for part in slices([given], "text")]
+        made = [pa.array(fn(as_bytes(part.column(0)), *[c.to_pylist() for c in part.columns[1:]]), arrow) for part in slices([given], "text", STEP_BYTES)]
         return pa.concat_arrays(made) if made else pa.array([], arrow)
 
     # A value that is used several times is still made once.

@@ -24,7 +24,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import as_bytes, documents, lower_ascii, slices, text_column, written
+from .texts import STEP_BYTES, as_bytes, documents, lower_ascii, slices, text_column, written
 
 # Labelled rows that the model is fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -97,7 +97,7 @@ class Lexicon(dict):
 def _term_counts(rows: DataFrame) -> DataFrame:
     """For each term and half of the labelled rows, how many toxic and other texts hold it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", STEP_BYTES):
             held: Counter = Counter()
             for text, toxic, half in zip(as_bytes(part.column("text")), part.column("toxic").to_pylist(), part.column("half").to_pylist(), strict=True):
                 words = {plain(w) for w in set(lower_ascii(text or b"").translate(_STOPS).split())}
